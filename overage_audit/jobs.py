@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from overage_audit.operators import accounts, approx, classify, feed, ingest, quality, reports
+from overage_audit.config import input_tag, job_root
+from overage_audit.operators import accounts, approx, classify, feed, ingest, model, quality, reports
+from overage_audit.plans import audit, load
 from overage_audit.sources import tables
+from overage_audit.streaming import feed_stream
 
 
 # Charges and labels -------------------------------------------------------
@@ -231,3 +234,117 @@ def dispute_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
 def merged_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Disputes with the change feed applied (lazy, not persisted)."""
     return feed.merge_updates(tables.claims(spark, folder), tables.updates(spark, folder))
+
+
+# Jobs that persist results -------------------------------------------------
+# Each keeps its committed tables under the shared checkpoint folder, in a
+# place derived from the job and its input folder, so reruns over the same
+# input find their earlier state.
+
+def _root(spark: SparkSession, job: str, folder: str) -> str:
+    return job_root(spark, job, input_tag(folder))
+
+
+def _loaded(store) -> DataFrame:
+    return store.read(load.OVERAGES).join(store.read(load.CREDITS), on="overage_id", how="inner")
+
+
+def export_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load in quarantine mode; returns the loaded rows (charge columns
+    then dispute columns)."""
+    store = load.full_load(spark, tables.export(spark, folder), _root(spark, "export_load", folder))
+    return _loaded(store)
+
+
+def export_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild both tables from the full export, replacing any earlier load."""
+    store = load.reload(spark, tables.export(spark, folder), _root(spark, "export_reload", folder))
+    return _loaded(store)
+
+
+def export_append_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the export to the stored tables; returns overages with is_new."""
+    store = load.append_load(
+        spark,
+        tables.export(spark, folder),
+        _root(spark, "export_append_load", folder),
+        tables.charges(spark, folder),
+        tables.claims(spark, folder),
+    )
+    return load.overages_with_is_new(store)
+
+
+def category_write_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Write usage labels back to the disputes as a new snapshot."""
+    return audit.write_back(
+        spark, tables.charges(spark, folder), tables.claims(spark, folder), _root(spark, "category_write_back", folder)
+    )
+
+
+def dispute_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the change feed into the disputes; returns the merged snapshot."""
+    store = audit.merge_feed(
+        spark, tables.claims(spark, folder), tables.updates(spark, folder), _root(spark, "dispute_updates_merge", folder)
+    )
+    return store.read(load.CREDITS)
+
+
+def current_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.current_success_rate(
+        spark,
+        tables.charges(spark, folder),
+        tables.claims(spark, folder),
+        tables.updates(spark, folder),
+        _root(spark, "current_success_rate", folder),
+    )
+
+
+def end_to_end_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.end_to_end_audit(spark, tables.export(spark, folder), _root(spark, "end_to_end_audit", folder))
+
+
+# Streaming jobs ---------------------------------------------------------------
+# The feed folder is read as a stream; with the table layout of one Parquet
+# file per table, a glob names the feed's files.
+
+def _feed_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/{tables.UPDATES}*.parquet"
+
+
+def dispute_update_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.deduplicated_feed(spark, _feed_path(folder), _root(spark, "feed_intake", folder))
+
+
+def late_dispute_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.late_feed_changes(spark, _feed_path(folder), _root(spark, "feed_intake", folder))
+
+
+def daily_dispute_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.daily_feed_activity(spark, _feed_path(folder), _root(spark, "feed_intake", folder))
+
+
+def dispute_updates_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.merged_disputes(
+        spark, tables.charges(spark, folder), tables.claims(spark, folder), _feed_path(folder),
+        _root(spark, "feed_merge", folder),
+    )
+
+
+def streaming_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.streaming_recovery_report(
+        spark, tables.charges(spark, folder), tables.claims(spark, folder), _feed_path(folder),
+        _root(spark, "feed_merge", folder),
+    )
+
+
+def credit_recovery_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on settled disputes, report held-out ROC AUC, score open ones.
+    The fitted model and its metrics are saved under the job's folder."""
+    feats = model.features(tables.charges(spark, folder), tables.claims(spark, folder))
+    fitted = model.train(feats)
+    root = _root(spark, "credit_recovery_model", folder)
+    fitted.model.write().overwrite().save(f"{root}/model")
+    spark.createDataFrame([(float(fitted.holdout_auc),)], "holdout_auc double").write.mode("overwrite").json(
+        f"{root}/metrics"
+    )
+    return model.score_open(fitted.model, feats)

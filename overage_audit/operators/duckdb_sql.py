@@ -564,7 +564,7 @@ LATE_DISPUTE_UPDATES_SQL = "WITH" + _DISTINCT_UPDATES + """
 SELECT update_id, overage_id, updated_at, received_at,
        CAST(floor((epoch_us(received_at) - epoch_us(updated_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM distinct_updates
-WHERE epoch_us(received_at) - epoch_us(updated_at) > 72 * 3600 * 1000000"""
+WHERE epoch_us(received_at) - epoch_us(updated_at) > CAST(259200000000 AS BIGINT)"""
 
 DISPUTE_UPDATE_DEDUP_SQL = "WITH" + _DISTINCT_UPDATES + """
 SELECT update_id, overage_id, updated_at, received_at, status_type, negotiated_cred, note FROM distinct_updates"""
@@ -575,7 +575,7 @@ SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, count(*) AS changes,
        count(*) FILTER (WHERE upper(rtrim(status_type)) = 'COMPLETED') AS completed,
        CAST(sum(negotiated_cred) AS DECIMAL(20,2)) AS credit_stated
 FROM distinct_updates
-WHERE epoch_us(received_at) - epoch_us(updated_at) <= 72 * 3600 * 1000000
+WHERE epoch_us(received_at) - epoch_us(updated_at) <= CAST(259200000000 AS BIGINT)
 GROUP BY 1"""
 
 DISPUTE_RESOLUTION_TIME_SQL = """

@@ -67,10 +67,13 @@ def orphan_updates(updates: DataFrame, credits: DataFrame) -> DataFrame:
     return dedupe_updates(orphans).select("update_id", "overage_id", "updated_at", "received_at")
 
 
-def late_updates(updates: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Distinct changes that arrived more than ``hours`` after they were made."""
+def late_updates(updates: DataFrame, hours: int = LATE_AFTER_HOURS, deduplicated: bool = False) -> DataFrame:
+    """Distinct changes that arrived more than ``hours`` after they were made.
+    Pass ``deduplicated=True`` when the feed already holds one row per id."""
     late = updates.where(is_late(F.col("updated_at"), F.col("received_at"), hours))
-    return dedupe_updates(late).select(
+    if not deduplicated:
+        late = dedupe_updates(late)
+    return late.select(
         "update_id",
         "overage_id",
         "updated_at",
