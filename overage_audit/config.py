@@ -36,6 +36,11 @@ NOTES_WIDTH = 500
 LATE_AFTER_HOURS = 72
 
 
+# Optional session setting that separates the state of independent runs
+# (for example benchmark runs) under the same checkpoint folder.
+NAMESPACE_CONF = "spark.overage_audit.namespace"
+
+
 def job_root(spark: SparkSession, *parts: str) -> str:
     """Folder for a job's durable outputs (snapshots, stream checkpoints).
 
@@ -50,7 +55,9 @@ def job_root(spark: SparkSession, *parts: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
-    return "/".join([base.rstrip("/"), "overage_audit", *parts])
+    namespace = spark.conf.get(NAMESPACE_CONF, "") or ""
+    prefix = [base.rstrip("/"), "overage_audit"] + ([namespace] if namespace else [])
+    return "/".join([*prefix, *parts])
 
 
 def input_tag(*paths: str) -> str:

@@ -95,9 +95,13 @@ def typed_cells(export: DataFrame) -> DataFrame:
 def check_column_types(export: DataFrame) -> DataFrame:
     """One row per (export row, column) that breaks its type, width or
     precision rule, with the reason."""
+    # explode_outer plus a filter on the generated column: a plain explode
+    # makes Catalyst add a size(violations) > 0 filter below it, evaluating
+    # every cell rule twice.
     return (
         with_violations(export)
-        .select("source_file", "row_num", F.explode("violations").alias("v"))
+        .select("source_file", "row_num", F.explode_outer("violations").alias("v"))
+        .where(F.col("v").isNotNull())
         .select("source_file", "row_num", F.col("v.column_name").alias("column_name"), F.col("v.reason").alias("reason"))
     )
 
