@@ -40,9 +40,9 @@ DISPUTES = "disputes"
 
 
 def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
-    """The change feed as a stream; ``feed_path`` is a folder or glob of
-    Parquet files."""
-    return spark.readStream.schema(UPDATES_SCHEMA).parquet(feed_path)
+    """The change feed as a stream; ``feed_path`` is a folder (searched
+    recursively) or a glob of Parquet files."""
+    return spark.readStream.schema(UPDATES_SCHEMA).option("recursiveFileLookup", "true").parquet(feed_path)
 
 
 def _committed_batches(store: SnapshotStore) -> set[int]:
@@ -73,17 +73,24 @@ def feed_intake(spark: SparkSession, feed_path: str, root: str) -> SnapshotStore
     return store
 
 
+def _changes(store: SnapshotStore) -> DataFrame:
+    if store.has(CHANGES):
+        return store.read(CHANGES)
+    return store.spark.createDataFrame([], UPDATES_SCHEMA)
+
+
 def deduplicated_feed(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
-    return feed_intake(spark, feed_path, root).read(CHANGES)
+    return _changes(feed_intake(spark, feed_path, root))
 
 
 def late_feed_changes(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
-    return feed_intake(spark, feed_path, root).read(LATE)
+    store = feed_intake(spark, feed_path, root)
+    return store.read(LATE) if store.has(LATE) else feed.late_updates(_changes(store), deduplicated=True)
 
 
 def daily_feed_activity(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
     """Daily activity over the exactly-once feed, leaving out late changes."""
-    changes = feed_intake(spark, feed_path, root).read(CHANGES)
+    changes = _changes(feed_intake(spark, feed_path, root))
     on_time = changes.where(~feed.is_late(F.col("updated_at"), F.col("received_at")))
     return feed.daily_activity(on_time)
 
@@ -173,6 +180,9 @@ def merged_disputes(spark: SparkSession, charges: DataFrame, claims: DataFrame,
 
 
 def orphan_feed_changes(store: SnapshotStore) -> DataFrame:
+    if not store.has(ORPHANS):
+        return feed.orphan_updates(store.spark.createDataFrame([], UPDATES_SCHEMA), store.spark.createDataFrame(
+            [], "overage_id string"))
     return store.read(ORPHANS).dropDuplicates(["update_id"])
 
 
