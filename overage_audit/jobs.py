@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from overage_audit.config import input_tag, job_root
-from overage_audit.operators import accounts, approx, classify, feed, ingest, model, quality, reports
+from overage_audit.operators import accounts, approx, classify, feed, ingest, model, quality, reports, sql_views
 from overage_audit.plans import audit, load
 from overage_audit.sources import tables
 from overage_audit.streaming import feed_stream
@@ -45,6 +45,11 @@ def classify_by_claim(spark: SparkSession, folder: str) -> DataFrame:
     return classify.classify_charges(tables.charges(spark, folder), tables.claims(spark, folder), basis="claim")
 
 
+def classify_cte(spark: SparkSession, folder: str) -> DataFrame:
+    """The usage-rule listing written as Spark SQL with CTEs."""
+    return sql_views.classify_cte(spark, tables.charges(spark, folder), tables.claims(spark, folder))
+
+
 def flag_invalid(spark: SparkSession, folder: str) -> DataFrame:
     return classify.flag_invalid(tables.charges(spark, folder), tables.claims(spark, folder))
 
