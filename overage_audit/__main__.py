@@ -27,7 +27,7 @@ def main() -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")
-    parser.add_argument("--out", help="write the result here as Parquet (default: show 20 rows)")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet (default: show 20 rows)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args()
     names = available()
@@ -39,7 +39,7 @@ def main() -> None:
     spark = SparkSession.builder.appName(f"overage-audit-{args.job}").getOrCreate()
     result = names[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
 

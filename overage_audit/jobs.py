@@ -10,6 +10,8 @@ merges, streams) live in :mod:`overage_audit.plans` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from overage_audit.config import input_tag, job_root
@@ -347,9 +349,7 @@ def credit_recovery_model(spark: SparkSession, folder: str) -> DataFrame:
     The fitted model and its metrics are saved under the job's folder."""
     feats = model.features(tables.charges(spark, folder), tables.claims(spark, folder))
     fitted = model.train(feats)
-    root = _root(spark, "credit_recovery_model", folder)
-    fitted.model.write().overwrite().save(f"{root}/model")
-    spark.createDataFrame([(float(fitted.holdout_auc),)], "holdout_auc double").write.mode("overwrite").json(
-        f"{root}/metrics"
-    )
+    run = f"{_root(spark, 'credit_recovery_model', folder)}/runs/{uuid.uuid4().hex[:12]}"
+    fitted.model.write().save(f"{run}/model")
+    spark.createDataFrame([(float(fitted.holdout_auc),)], "holdout_auc double").write.json(f"{run}/metrics")
     return model.score_open(fitted.model, feats)

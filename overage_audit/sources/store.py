@@ -4,14 +4,15 @@ Plain Parquet has no transactions, yet a load must change the charges and
 disputes tables together or not at all, and an append must be safe to
 restart. A :class:`SnapshotStore` gives that with a commit marker:
 
-    <root>/<table>/v=<n>/part-*.parquet   rows written by version n
-    <root>/_commits/<n>.json             written last; version n exists once it does
+    <root>/<table>/v=<n>-<attempt>/part-*.parquet   rows written by version n
+    <root>/_commits/<n>.json                       written last; names the folders
 
 Each table in a commit is either replaced (``overwrite``: readers start at
 this version) or extended (``append``: readers add this version's rows).
-Data of a version without a marker (a crashed run) is never read and is
-rewritten by the next attempt. Versions are never rewritten after commit, so
-a job never overwrites the table it is reading. All file access goes
+Every attempt writes to folders of its own, so nothing is ever overwritten
+or deleted: data of an attempt without a marker (a crashed run) is simply
+never read, and a job never overwrites the table it is reading. If two
+writers race for one version, the second marker fails to commit. All file access goes
 through the cluster's Hadoop file system, so the root can be any shared
 folder the executors see.
 """
@@ -19,6 +20,7 @@ folder the executors see.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +41,15 @@ class SnapshotStore:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _write_text(self, p: str, text: str) -> None:
+        """Write a new file atomically: a uniquely named temporary file, then a
+        rename that fails when ``p`` already exists."""
         fs, final = self._path(p)
-        _, tmp = self._path(p + ".tmp")
-        out = fs.create(tmp, True)
+        _, tmp = self._path(f"{p}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        fs.delete(final, False)
-        if not fs.rename(tmp, final):
-            raise OSError(f"could not commit {p}")
+        if fs.exists(final) or not fs.rename(tmp, final):
+            raise OSError(f"could not commit {p}: another writer committed it first")
 
     def _read_text(self, p: str) -> str:
         fs, path = self._path(p)
@@ -63,53 +66,61 @@ class SnapshotStore:
         if not fs.exists(path):
             return []
         names = [s.getPath().getName() for s in fs.listStatus(path)]
-        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json"))
+        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
         return [json.loads(self._read_text(f"{self.root}/_commits/{v}.json")) for v in versions]
 
     def latest_version(self) -> int:
         c = self.commits()
         return c[-1]["version"] if c else -1
 
-    def table_dir(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version}"
+    def new_table_dir(self, table: str, version: int) -> str:
+        """A folder no earlier attempt used, for ``table`` at ``version``."""
+        return f"{self.root}/{table}/v={version}-{uuid.uuid4().hex[:12]}"
 
     def commit(self, tables: dict[str, DataFrame], modes: dict[str, str] | None = None,
                info: dict | None = None) -> int:
         """Write every table of a new version, then its marker. Returns the version."""
         version = self.latest_version() + 1
         modes = modes or {}
+        paths = {}
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.table_dir(name, version))
+            paths[name] = self.new_table_dir(name, version)
+            df.write.mode("errorifexists").parquet(paths[name])
         entry = {
             "version": version,
             "tables": {name: modes.get(name, OVERWRITE) for name in tables},
+            "paths": paths,
             "info": info or {},
         }
         self._write_text(f"{self.root}/_commits/{version}.json", json.dumps(entry, sort_keys=True))
         return version
 
-    def versions_of(self, table: str) -> list[int]:
-        """Committed versions a reader of ``table`` must union, oldest first."""
-        picked: list[int] = []
+    def _committed_paths(self, table: str) -> list[tuple[int, str]]:
+        """(version, folder) a reader of ``table`` must union, oldest first."""
+        picked: list[tuple[int, str]] = []
         for c in self.commits():
             mode = c["tables"].get(table)
             if mode == OVERWRITE:
-                picked = [c["version"]]
+                picked = [(c["version"], c["paths"][table])]
             elif mode == APPEND:
-                picked.append(c["version"])
+                picked.append((c["version"], c["paths"][table]))
         return picked
 
+    def versions_of(self, table: str) -> list[int]:
+        """Committed versions a reader of ``table`` must union, oldest first."""
+        return [v for v, _ in self._committed_paths(table)]
+
     def has(self, table: str) -> bool:
         return bool(self.versions_of(table))
 
     def read(self, table: str, with_version: bool = False) -> DataFrame:
         """The current rows of ``table``; ``with_version`` adds ``_version``."""
-        versions = self.versions_of(table)
-        if not versions:
+        committed = self._committed_paths(table)
+        if not committed:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
         frames = []
-        for v in versions:
-            df = self.spark.read.parquet(self.table_dir(table, v))
+        for v, path in committed:
+            df = self.spark.read.parquet(path)
             frames.append(df.withColumn("_version", F.lit(v)) if with_version else df)
         out = frames[0]
         for f in frames[1:]:

@@ -77,7 +77,7 @@ def test_uncommitted_version_is_ignored(spark, odd, tmp_path):
     load.ensure_base(store, args[2], args[3])
     # A run that wrote its rows but died before its commit marker.
     junk = spark.createDataFrame([("ZZZ", None, None, None, None, None, None)], tables.charges(spark, odd).schema)
-    junk.write.parquet(store.table_dir(load.OVERAGES, store.latest_version() + 1))
+    junk.write.parquet(store.new_table_dir(load.OVERAGES, store.latest_version() + 1))
     assert "ZZZ" not in {r["overage_id"] for r in store.read(load.OVERAGES).collect()}
     after = load.overages_with_is_new(load.append_load(spark, *args)).collect()
     assert "ZZZ" not in {r["overage_id"] for r in after}
