@@ -347,7 +347,7 @@ def streaming_success_rate(spark: SparkSession, folder: str) -> DataFrame:
 def credit_recovery_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on settled disputes, report held-out ROC AUC, score open ones.
     The fitted model and its metrics are saved under the job's folder."""
-    feats = model.features(tables.charges(spark, folder), tables.claims(spark, folder))
+    feats = model.prepare(model.features(tables.charges(spark, folder), tables.claims(spark, folder)))
     fitted = model.train(feats)
     run = f"{_root(spark, 'credit_recovery_model', folder)}/runs/{uuid.uuid4().hex[:12]}"
     fitted.model.write().save(f"{run}/model")

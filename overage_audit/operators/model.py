@@ -85,6 +85,15 @@ def features(charges: DataFrame, credits: DataFrame, rate: int = RATE) -> DataFr
     )
 
 
+def prepare(feats: DataFrame) -> DataFrame:
+    """Persist the features (fitting, evaluation and scoring all reread
+    them), spread over all cores first when the input is a few partitions."""
+    cores = feats.sparkSession.sparkContext.defaultParallelism
+    if feats.rdd.getNumPartitions() < cores:
+        feats = feats.repartition(cores)
+    return feats.persist()
+
+
 def _pipeline() -> Pipeline:
     return Pipeline(
         stages=[
@@ -94,7 +103,7 @@ def _pipeline() -> Pipeline:
             HashingTF(inputCol="note_tokens", outputCol="note_vec", numFeatures=NOTE_FEATURES),
             VectorAssembler(inputCols=[*NUMERIC, "label_vec", "note_vec"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="won", regParam=0.01, elasticNetParam=0.0,
-                               maxIter=100),
+                               maxIter=30),
         ]
     )
 

@@ -59,9 +59,22 @@ def with_record_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("_rid", F.monotonically_increasing_id())
 
 
+# Most files for which the per-file first-id table is broadcast; it has one
+# row per input file, a count the driver knows from the scan's file list.
+BROADCAST_MAX_FILES = 100_000
+
+
 def with_row_numbers(df: DataFrame) -> DataFrame:
-    """Turn ``_rid`` into ``row_num`` (header = row 1) per source file."""
+    """Turn ``_rid`` into ``row_num`` (header = row 1) per source file.
+
+    The per-file first ids are broadcast when the scan's file count (known on
+    the driver) is within :data:`BROADCAST_MAX_FILES`, so the rows are never
+    shuffled by file (one file may hold a large share of them); beyond that
+    the join is left to AQE.
+    """
     first = df.groupBy("source_file").agg(F.min("_rid").alias("_first_rid"))
+    if len(df.inputFiles()) <= BROADCAST_MAX_FILES:
+        first = F.broadcast(first)
     return (
         df.join(first, on="source_file", how="inner")
         .withColumn("row_num", F.col("_rid") - F.col("_first_rid") + 2)
@@ -75,7 +88,7 @@ def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
     return with_row_numbers(with_file_columns(raw, root))
 
 
-def stream_export_csv(spark: SparkSession, root: str, files_per_batch: int = 16) -> DataFrame:
+def stream_export_csv(spark: SparkSession, root: str, files_per_batch: int = 64) -> DataFrame:
     """Streaming staging rows of CSV files landing under ``root``; files are
     picked up in order of modification time. Record ids (for row numbers) are
     added per micro-batch with :func:`with_record_ids`."""

@@ -60,7 +60,7 @@ def assess_batch(rows: DataFrame, accepted_keys: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.size("reasons") == 0)
 
 
-def export_stream_load(spark: SparkSession, csv_root: str, root: str, files_per_batch: int = 16) -> SnapshotStore:
+def export_stream_load(spark: SparkSession, csv_root: str, root: str, files_per_batch: int = 64) -> SnapshotStore:
     """Run the loader over every file available under ``csv_root``."""
     store = SnapshotStore(spark, f"{root}/tables")
     done = {c["info"]["batch_id"] for c in store.commits() if "batch_id" in c["info"]}

@@ -173,8 +173,15 @@ def merged_disputes(spark: SparkSession, charges: DataFrame, claims: DataFrame,
     """Run the merge stream, then compact the upsert log into a new disputes
     snapshot and return it."""
     store = feed_merge(spark, charges, claims, feed_path, root)
-    latest = _max_latest(store.read(LATEST)) if store.has(LATEST) else None
-    disputes = feed.apply_latest(claims, latest) if latest is not None else claims
+    if not store.has(LATEST):
+        store.commit({DISPUTES: claims}, {DISPUTES: OVERWRITE}, {"step": "compact"})
+        return store.read(DISPUTES)
+    # Compact the upsert log to one row per dispute, so later micro-batches
+    # look up touched disputes in a table that does not grow with the feed's
+    # history, and publish the disputes table from it.
+    latest = _max_latest(store.read(LATEST))
+    store.commit({LATEST: latest}, {LATEST: OVERWRITE}, {"step": "compact_log"})
+    disputes = feed.apply_latest(claims, store.read(LATEST))
     store.commit({DISPUTES: disputes}, {DISPUTES: OVERWRITE}, {"step": "compact"})
     return store.read(DISPUTES)
 
