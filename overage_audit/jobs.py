@@ -24,26 +24,32 @@ from overage_audit.streaming import feed_stream
 # Charges and labels -------------------------------------------------------
 
 def charge_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored charge: whole GB billed, GB that should have been billed, dollars that should have been charged."""
     return classify.charge_measures(tables.charges(spark, folder))
 
 
 def claim_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per disputed charge: the earlier claim-based true GB and true charge (zero when fully claimed back)."""
     return classify.claim_measures(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def charge_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored charge: dollars billed minus the recomputed charge (positive = overbilled)."""
     return classify.charge_difference(tables.charges(spark, folder))
 
 
 def usage_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored charge: GB the carrier billed minus GB the analyst counted."""
     return classify.usage_difference(tables.charges(spark, folder))
 
 
 def classify_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing of every disputed charge with its usage label (INVALID, OVERCHARGE, VALID or NULL)."""
     return classify.classify_charges(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def classify_by_claim(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing of every disputed charge with the earlier claim-rule label."""
     return classify.classify_charges(tables.charges(spark, folder), tables.claims(spark, folder), basis="claim")
 
 
@@ -53,14 +59,17 @@ def classify_cte(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_invalid(spark: SparkSession, folder: str) -> DataFrame:
+    """First-pass listing: INVALID when the allowance covers the analyst's usage, else NULL."""
     return classify.flag_invalid(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def listing_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The usage-label listing ordered by label (unlabelled first), then key."""
     return classify.sort_category_asc(classify_charges(spark, folder))
 
 
 def invalid_listing_desc(spark: SparkSession, folder: str) -> DataFrame:
+    """The first-pass INVALID listing with flagged charges first."""
     return classify.sort_category_desc(flag_invalid(spark, folder))
 
 
@@ -78,148 +87,184 @@ def success_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def success_rate_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """Total billed, total credits won and the recovery rate over settled disputes (one row)."""
     return reports.success_rate_overall(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Disputed charges per freshly computed usage label, pending included."""
     return reports.category_counts(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def claim_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-NULL claim-rule labels per label; the unlabelled group counts 0."""
     return reports.claim_category_counts(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usage label's share of disputed charges by count and by billed dollars."""
     return reports.category_share(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def recovery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard table: billed, credited and recovery rate per label plus a total row."""
     return reports.recovery_summary(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def recovery_worklist(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The k disputed charges most worth pursuing: INVALID first, then most overbilled."""
     return reports.recovery_worklist(tables.charges(spark, folder), tables.claims(spark, folder), k)
 
 
 def credit_shortfall_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per usage label on settled disputes: credit asked against obtained, full recoveries."""
     return reports.credit_shortfall_by_category(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Disputes, billed dollars and credits per normalized status and usage label."""
     return reports.status_breakdown(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def monthly_recovery_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovery per bill cycle and usage label over settled disputes."""
     return reports.monthly_recovery_trend(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def pending_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Open disputes (pending or not started) per usage label and bill cycle, with dollars at stake."""
     return reports.pending_backlog(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def overbilled_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollars billed beyond and short of the recomputed charge per usage label."""
     return reports.overbilled_by_category(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def null_label_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Disputed charges without a usage label and the missing input that caused it."""
     return reports.null_label_diagnostics(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def stale_category_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored labels that a write-back would change."""
     return reports.stale_category_changes(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def classifier_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Disputed charges on which the usage rule and the claim rule disagree."""
     return reports.classifier_disagreement(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def unclaimed_disputable_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """INVALID or OVERCHARGE charges with no credit request yet."""
     return reports.unclaimed_disputable_charges(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def account_recovery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account over settled disputes: billed, credits, rate, invalid and overcharged counts."""
     return accounts.account_recovery_summary(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def account_category_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: disputed charges under each usage label side by side."""
     return accounts.account_category_matrix(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def account_cycle_overbilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and bill cycle: billed against recomputed dollars and the overbilled part."""
     return accounts.account_cycle_overbilling(tables.charges(spark, folder))
 
 
 def usage_discrepancy_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: carrier GB against analyst GB, and how often the carrier reported more."""
     return accounts.usage_discrepancy_by_account(tables.charges(spark, folder))
 
 
 def worklist_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: its five most overbilled disputable charges."""
     return accounts.worklist_per_account(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def approx_distinct_accounts_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct accounts per usage label (HyperLogLog++)."""
     return approx.approx_distinct_accounts_by_category(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def approx_charge_difference_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the charge difference per label."""
     return approx.approx_charge_difference_quantiles(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 def approx_top_overcharged_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty accounts most overbilled on disputable charges."""
     return approx.top_overcharged_accounts(tables.charges(spark, folder), tables.claims(spark, folder))
 
 
 # Checks on the export and the stored tables --------------------------------
 
 def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export cell that breaks its type, width or precision rule, with the reason."""
     return quality.check_column_types(tables.export(spark, folder))
 
 
 def check_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows whose label is neither empty nor an allowed label."""
     return quality.check_category(tables.export(spark, folder))
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Export keys held by several rows (with counts), plus the count of rows without a key."""
     return quality.check_primary_key(tables.export(spark, folder))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored disputes that point at no stored charge."""
     return quality.check_foreign_key(tables.claims(spark, folder), tables.charges(spark, folder))
 
 
 def integer_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Export keys that would not convert to a 32-bit integer key."""
     return quality.integer_key_check(tables.export(spark, folder))
 
 
 def money_text_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """The three currency cells of every export row as exact amounts, and how many are not money."""
     return quality.money_text_parse(tables.export(spark, folder))
 
 
 def export_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of keys in several export rows: rows, files, distinct versions, time span."""
     return quality.export_duplicate_keys(tables.export(spark, folder))
 
 
 def stored_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows whose key is already stored."""
     return quality.stored_key_conflicts(tables.export(spark, folder), tables.charges(spark, folder))
 
 
 def stored_charge_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """For re-exported stored charges, which charge fields the new export changes."""
     return quality.stored_charge_corrections(tables.export(spark, folder), tables.charges(spark, folder))
 
 
 def load_overages(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed charge rows of every export row with clean charge cells (no dedup)."""
     return ingest.load_overages(tables.export(spark, folder))
 
 
 def load_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed dispute rows of every export row with clean dispute cells (no dedup)."""
     return ingest.load_credits(tables.export(spark, folder))
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected export rows per file and reason."""
     return ingest.quarantine_summary(ingest.assess(tables.export(spark, folder)))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals per export file: rows read, accepted, rejected, dollars accepted."""
     return ingest.load_reconciliation(ingest.assess(tables.export(spark, folder)))
 
 
@@ -231,10 +276,12 @@ def accepted_export_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Change feed (batch views) ---------------------------------------------------
 
 def orphan_dispute_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed changes naming a dispute that is not stored."""
     return feed.orphan_updates(tables.updates(spark, folder), tables.claims(spark, folder))
 
 
 def dispute_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per completed dispute: first change, completion and hours between them."""
     return feed.resolution_time(tables.updates(spark, folder), tables.claims(spark, folder))
 
 
@@ -297,6 +344,7 @@ def dispute_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovery rate per label after merging the change feed and writing labels back."""
     return audit.current_success_rate(
         spark,
         tables.charges(spark, folder),
@@ -307,6 +355,7 @@ def current_success_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def end_to_end_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw export rows to the recovery rate per label: load, write back, report."""
     return audit.end_to_end_audit(spark, tables.export(spark, folder), _root(spark, "end_to_end_audit", folder))
 
 
@@ -319,18 +368,22 @@ def _feed_path(folder: str) -> str:
 
 
 def dispute_update_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed as an exactly-once stream (one row per change)."""
     return feed_stream.deduplicated_feed(spark, _feed_path(folder), _root(spark, "feed_intake", folder))
 
 
 def late_dispute_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed changes that arrived more than 72 hours after they were made."""
     return feed_stream.late_feed_changes(spark, _feed_path(folder), _root(spark, "feed_intake", folder))
 
 
 def daily_dispute_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of the feed: changes, disputes touched, completions and credit stated."""
     return feed_stream.daily_feed_activity(spark, _feed_path(folder), _root(spark, "feed_intake", folder))
 
 
 def dispute_updates_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The disputes kept current by the change feed read as a stream."""
     return feed_stream.merged_disputes(
         spark, tables.charges(spark, folder), tables.claims(spark, folder), _feed_path(folder),
         _root(spark, "feed_merge", folder),
@@ -338,6 +391,7 @@ def dispute_updates_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-label recovery report kept current while changes stream in."""
     return feed_stream.streaming_recovery_report(
         spark, tables.charges(spark, folder), tables.claims(spark, folder), _feed_path(folder),
         _root(spark, "feed_merge", folder),

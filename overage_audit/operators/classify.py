@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overage_audit.config import INVALID, RATE
+from overage_audit.config import INVALID, OVERCHARGE, RATE
 from overage_audit.functions import rules
 
 LISTING_COLUMNS = (
@@ -134,6 +134,13 @@ def flag_invalid(charges: DataFrame, credits: DataFrame) -> DataFrame:
     return j.withColumn("category", cat).select(*FLAG_COLUMNS)
 
 
+def display_labels(df: DataFrame, overcharge: str = "OVERCHARGED", column: str = "category") -> DataFrame:
+    """Show OVERCHARGE under another spelling (older listings and counts said
+    OVERCHARGED); stored labels and comparisons always use OVERCHARGE."""
+    c = F.col(column)
+    return df.withColumn(column, F.when(c == OVERCHARGE, F.lit(overcharge)).otherwise(c))
+
+
 def sort_category_asc(listing: DataFrame) -> DataFrame:
     """Label ascending with unlabelled rows first, then key: a total order.
 

@@ -155,3 +155,9 @@ def test_worklist_order_and_rank(edge):
     rows = reports.recovery_worklist(charges, credits, k=5).collect()
     assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5]
     assert [r["overage_id"] for r in rows] == ["E06", "E01", "E12", "E13", "E02"]
+
+
+def test_display_spelling(edge):
+    charges, credits = edge
+    shown = classify.display_labels(reports.category_counts(charges, credits))
+    assert {r["category"] for r in shown.collect()} == {"INVALID", "OVERCHARGED", "VALID", None}
