@@ -33,6 +33,8 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Committed markers never change, so each is read from storage once.
+        self._markers: dict[int, dict] = {}
 
     # Hadoop file system helpers ------------------------------------------
     def _path(self, p: str):
@@ -67,7 +69,10 @@ class SnapshotStore:
             return []
         names = [s.getPath().getName() for s in fs.listStatus(path)]
         versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-        return [json.loads(self._read_text(f"{self.root}/_commits/{v}.json")) for v in versions]
+        for v in versions:
+            if v not in self._markers:
+                self._markers[v] = json.loads(self._read_text(f"{self.root}/_commits/{v}.json"))
+        return [self._markers[v] for v in versions]
 
     def latest_version(self) -> int:
         c = self.commits()
@@ -126,3 +131,9 @@ class SnapshotStore:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
+
+    def compact(self, *tables: str) -> int:
+        """Rewrite the current rows of ``tables`` as one overwrite version, so
+        readers of long-lived append tables read one folder per table again.
+        Earlier versions stay on storage untouched."""
+        return self.commit({t: self.read(t) for t in tables}, {t: OVERWRITE for t in tables}, {"step": "compact"})

@@ -107,3 +107,15 @@ def test_merge_feed_is_repeatable(spark, odd, tmp_path):
     # Arrival order does not matter.
     shuffled = updates.orderBy(F.rand(7)).repartition(5)
     assert_same_rows(feed.merge_updates(claims, shuffled).collect(), a)
+
+
+def test_compaction_keeps_rows(spark, odd, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "compact"))
+    charges = tables.charges(spark, odd)
+    store.commit({"t": charges.limit(10)}, {"t": "overwrite"})
+    store.commit({"t": charges.limit(20)}, {"t": "append"})
+    before = store.read("t").collect()
+    store.compact("t")
+    assert len(store.versions_of("t")) == 1
+    assert_same_rows(store.read("t").collect(), before)
+    assert SnapshotStore(spark, str(tmp_path / "compact")).latest_version() == store.latest_version()
