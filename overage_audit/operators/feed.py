@@ -31,6 +31,11 @@ def delay_seconds(updated_at: Column, received_at: Column) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_SECOND)).cast("bigint")
 
 
+def utc_day(ts: Column) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+
+
 def is_late(updated_at: Column, received_at: Column, hours: int = LATE_AFTER_HOURS) -> Column:
     """True when the change reached the feed more than ``hours`` after it was made."""
     return (F.unix_micros(received_at) - F.unix_micros(updated_at)) > F.lit(hours * 3600 * MICROS_PER_SECOND)
@@ -87,7 +92,7 @@ def daily_activity(kept: DataFrame) -> DataFrame:
     on-time changes: changes,
     disputes touched, completions and credit stated."""
     completed = normalized(F.col("status_type")) == COMPLETED
-    return kept.groupBy(F.to_date("updated_at").alias("day")).agg(
+    return kept.groupBy(utc_day(F.col("updated_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_distinct("overage_id").alias("disputes"),
         F.count_if(completed).alias("completed"),

@@ -109,3 +109,24 @@ def test_export_stream_accepts_each_key_once(spark, tmp_path):
         ("team-1/b.csv", 3): ["bad_category"],
     }
     assert store.read(OVERAGES).count() == store.read(CREDITS).count() == 3
+
+
+def test_activity_days_are_utc_days(spark):
+    # Made-up changes one minute either side of midnight UTC.
+    rows = spark.createDataFrame(
+        [(1, "K1", "2026-03-01 23:59:00", "2026-03-02 00:01:00", "Completed", None, None),
+         (2, "K2", "2026-03-02 00:01:00", "2026-03-02 00:02:00", "PENDING", None, None)],
+        "update_id bigint, overage_id string, updated_at string, received_at string, status_type string,"
+        " negotiated_cred decimal(10,2), note string",
+    ).selectExpr("update_id", "overage_id", "to_timestamp(updated_at) AS updated_at",
+                 "to_timestamp(received_at) AS received_at", "status_type", "negotiated_cred", "note")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        instants = rows.collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = spark.createDataFrame(instants, rows.schema)
+        days = sorted(str(r["day"]) for r in feed.daily_activity(shifted).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == ["2026-03-01", "2026-03-02"]
