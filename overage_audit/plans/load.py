@@ -43,11 +43,12 @@ def full_load(spark: SparkSession, export: DataFrame, root: str, strict: bool =
     quarantine are committed in one version: both or neither.
     """
     store = SnapshotStore(spark, root)
-    staged = _stage(store, ingest.assess(export))
-    if strict:
-        rejected = staged.where(~F.col("accepted")).limit(1).count()
-        if rejected:
-            raise RejectedRows("strict load: export rows were rejected; nothing was written")
+    assessed = ingest.assess(export)
+    if strict and assessed.where(~F.col("accepted")).limit(1).count():
+        # Checked before any write: a failed strict load leaves no trace,
+        # not even a staging table. The check stops at the first rejection.
+        raise RejectedRows("strict load: export rows were rejected; nothing was written")
+    staged = _stage(store, assessed)
     accepted = ingest.accepted_rows(staged)
     store.commit(
         {

@@ -103,18 +103,27 @@ def _max_latest(latest: DataFrame) -> DataFrame:
     )
 
 
-def _contribution(labelled_charges: DataFrame, disputes: DataFrame, sign: int) -> DataFrame:
+def _contribution(labelled_charges: DataFrame, disputes: DataFrame, sign: int | None = None) -> DataFrame:
     """Per usage label, what settled disputes add to the recovery report
-    (row count, sums and non-NULL counts), multiplied by ``sign``."""
-    j = settled(labelled_charges.join(disputes.select("overage_id", "status_type", "negotiated_cred"),
-                                      on="overage_id", how="inner"))
-    s = F.lit(sign)
+    (row count, sums and non-NULL counts), each row weighted by ``sign`` (or
+    by the disputes' ``_sign`` column when ``sign`` is None)."""
+    weight = F.lit(sign) if sign is not None else F.col("_sign")
+    cols = ["overage_id", "status_type", "negotiated_cred"] + ([] if sign is not None else ["_sign"])
+    j = settled(labelled_charges.join(disputes.select(*cols), on="overage_id", how="inner"))
+    j = j.withColumn("_w", weight)
+
+    def wsum(c: str) -> F.Column:
+        return F.sum(F.col(c) * F.col("_w")).cast("decimal(38,2)")
+
+    def wcount(c: str) -> F.Column:
+        return F.sum(F.when(F.col(c).isNotNull(), F.col("_w")).otherwise(0)).cast("bigint")
+
     return j.groupBy(F.col("usage_category").alias("category")).agg(
-        (F.count(F.lit(1)) * s).alias("n_rows"),
-        (F.sum("data_overage") * s).cast("decimal(38,2)").alias("overages"),
-        (F.count("data_overage") * s).alias("n_overages"),
-        (F.sum("negotiated_cred") * s).cast("decimal(38,2)").alias("credits"),
-        (F.count("negotiated_cred") * s).alias("n_credits"),
+        F.sum("_w").cast("bigint").alias("n_rows"),
+        wsum("data_overage").alias("overages"),
+        wcount("data_overage").alias("n_overages"),
+        wsum("negotiated_cred").alias("credits"),
+        wcount("negotiated_cred").alias("n_credits"),
     )
 
 
@@ -150,13 +159,14 @@ def feed_merge(spark: SparkSession, charges: DataFrame, claims: DataFrame, feed_
             earlier = store.read(LATEST).join(touched, on="overage_id", how="left_semi")
         else:
             earlier = batch_latest.limit(0)
-        before = feed.apply_latest(touched_claims, _max_latest(earlier))
-        after = feed.apply_latest(touched_claims, _max_latest(earlier.unionByName(batch_latest)))
-        report = _add_contributions(
-            store.read(REPORT_STATE)
-            .unionByName(_contribution(labelled_charges, before, -1))
-            .unionByName(_contribution(labelled_charges, after, 1))
+        before = feed.apply_latest(touched_claims, _max_latest(earlier)).withColumn("_sign", F.lit(-1))
+        after = feed.apply_latest(touched_claims, _max_latest(earlier.unionByName(batch_latest))).withColumn(
+            "_sign", F.lit(1)
         )
+        # One join of the charge labels with the touched disputes, old state
+        # weighted -1 and new state +1.
+        delta = _contribution(labelled_charges, before.unionByName(after))
+        report = _add_contributions(store.read(REPORT_STATE).unionByName(delta))
         store.commit(
             {LATEST: batch_latest, ORPHANS: feed.orphan_updates(batch, claims), REPORT_STATE: report},
             {LATEST: APPEND, ORPHANS: APPEND, REPORT_STATE: OVERWRITE},

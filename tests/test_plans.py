@@ -25,7 +25,8 @@ def test_strict_load_writes_nothing(spark, odd, tmp_path):
     with pytest.raises(load.RejectedRows):
         load.full_load(spark, tables.export(spark, odd), root, strict=True)
     store = SnapshotStore(spark, root)
-    assert not store.has(load.OVERAGES) and not store.has(load.CREDITS) and not store.has(load.QUARANTINE)
+    assert store.commits() == []
+    assert not (tmp_path / "strict").exists()
 
 
 def test_strict_load_of_clean_rows_commits(spark, odd, tmp_path):
