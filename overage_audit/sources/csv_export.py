@@ -96,6 +96,8 @@ def stream_export_csv(spark: SparkSession, root: str, files_per_batch: int = 64)
         spark.readStream.schema(CSV_CELLS_SCHEMA)
         .options(**CSV_OPTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
+        # Exports can land with old modification times; never skip them.
+        .option("maxFileAge", "36500d")
         .csv(root)
     )
     return with_file_columns(raw, root, record_ids=False)

@@ -137,3 +137,11 @@ class SnapshotStore:
         readers of long-lived append tables read one folder per table again.
         Earlier versions stay on storage untouched."""
         return self.commit({t: self.read(t) for t in tables}, {t: OVERWRITE for t in tables}, {"step": "compact"})
+
+    def read_committed(self, table: str, **info) -> DataFrame | None:
+        """Rows ``table`` received in the commit whose info matches ``info``
+        (for example one micro-batch), or None when no such commit exists."""
+        for c in self.commits():
+            if table in c["paths"] and all(c["info"].get(k) == v for k, v in info.items()):
+                return self.spark.read.parquet(c["paths"][table])
+        return None

@@ -3,20 +3,31 @@
 Files are taken in order of arrival (modification time, then path) and rows
 in file order. A row is accepted when its cells and label pass the checks
 and its key was not accepted from any earlier row; later rows with an
-accepted key go to the quarantine as 'duplicate_key'. Each micro-batch
-commits its accepted charges, disputes and quarantine rows together under
-its batch id, and the stream's checkpoint records which files were read, so
-every file is applied exactly once across restarts.
-
-Within a batch the first clean row of each key is found with a ``min`` over
-the row's position, an aggregate Spark combines map-side, rather than a
-window that would gather a hot key into one task.
+accepted key go to the quarantine as 'duplicate_key'.
+
+Two streaming stages keep each micro-batch's work proportional to the batch:
+
+1. *Assess*: each micro-batch of CSV files gets row numbers and cell checks,
+   is committed to the staging store under its batch id, and publishes one
+   candidate row per distinct key: the position ``(batch, file time, file,
+   row)`` of the key's first clean row in the batch, or NULL.
+2. *Decide*: a streaming aggregation keeps, per key in checkpointed state,
+   the earliest clean position ever seen (``min``), and in update mode
+   emits it for the keys a batch touches. A row is accepted when it sits at
+   its key's earliest clean position and is a duplicate when it comes after
+   it. No stage rescans the keys accepted so far, and a key held by many
+   rows reaches the state as one row per batch.
+
+Each stage commits its outputs under its batch id and skips batch ids it
+has already committed, so every file is applied exactly once across
+restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from overage_audit.operators import ingest
 from overage_audit.operators.quality import REASON_BAD_CATEGORY, REASON_DUPLICATE_KEY, category_ok, with_violations
@@ -24,72 +35,158 @@ from overage_audit.plans.load import CREDITS, OVERAGES, QUARANTINE
 from overage_audit.schemas import CELL_COLUMNS, CREDIT_COLUMNS, OVERAGE_COLUMNS
 from overage_audit.sources.csv_export import stream_export_csv, with_record_ids, with_row_numbers
 from overage_audit.sources.store import APPEND, SnapshotStore
-from overage_audit.streaming.runner import run_available
-
-
-def assess_batch(rows: DataFrame, accepted_keys: DataFrame) -> DataFrame:
-    """Assessed rows of one batch given the keys accepted by earlier batches."""
-    pos = F.struct("file_modified_at", "source_file", "row_num")
-    v = with_violations(rows).withColumn("_pos", pos)
-    clean = (F.size("violations") == 0) & category_ok(F.col("category"))
-    seen = accepted_keys.select("overage_id", F.lit(True).alias("_seen")).distinct()
-    v = v.join(seen, on="overage_id", how="left").withColumn("_seen", F.coalesce("_seen", F.lit(False)))
-    first = (
-        v.where(clean & ~F.col("_seen"))
-        .groupBy("overage_id")
-        .agg(F.min("_pos").alias("_first_pos"))
-    )
-    v = v.join(first, on="overage_id", how="left")
-    duplicate = F.col("overage_id").isNotNull() & (
-        F.col("_seen") | (F.col("_first_pos").isNotNull() & (F.col("_pos") > F.col("_first_pos")))
-    )
-    reasons = F.array_distinct(
-        F.concat(
-            F.transform(F.col("violations"), lambda x: x["reason"]),
-            F.array_compact(
-                F.array(
-                    F.when(~category_ok(F.col("category")), F.lit(REASON_BAD_CATEGORY)),
-                    F.when(duplicate, F.lit(REASON_DUPLICATE_KEY)),
-                )
-            ),
-        )
+from overage_audit.streaming.runner import prefer_rocksdb_state, run_available
+
+STAGED = "rows"
+POSITION = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("file_modified_at", T.TimestampType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("row_num", T.LongType()),
+    ]
+)
+CANDIDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("overage_id", T.StringType()),
+        T.StructField("batch", T.LongType()),
+        T.StructField("first_clean", POSITION),
+    ]
+)
+
+
+def _committed_batches(store: SnapshotStore) -> set[int]:
+    return {c["info"]["batch_id"] for c in store.commits() if "batch_id" in c["info"]}
+
+
+def assess_rows(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Cell and label checks of one batch's rows, with each row's position."""
+    pos = F.struct(
+        F.lit(batch_id).cast("bigint").alias("batch"), "file_modified_at", "source_file", "row_num"
     )
+    v = with_violations(rows)
     return v.select(
         "source_file", "row_num", F.col("file_modified_at").alias("exported_at"), *CELL_COLUMNS,
-        reasons.alias("reasons"),
-    ).withColumn("accepted", F.size("reasons") == 0)
+        "violations",
+        ((F.size("violations") == 0) & category_ok(F.col("category"))).alias("clean"),
+        pos.alias("pos"),
+    )
 
 
-def export_stream_load(spark: SparkSession, csv_root: str, root: str, files_per_batch: int = 64) -> SnapshotStore:
-    """Run the loader over every file available under ``csv_root``."""
-    store = SnapshotStore(spark, f"{root}/tables")
-    done = {c["info"]["batch_id"] for c in store.commits() if "batch_id" in c["info"]}
+def candidates(assessed: DataFrame, batch_id: int) -> DataFrame:
+    """One row per distinct non-NULL key of the batch with its first clean
+    position (a map-side-combined ``min``, so a hot key costs one row)."""
+    return (
+        assessed.where(F.col("overage_id").isNotNull())
+        .groupBy("overage_id")
+        .agg(F.min(F.when(F.col("clean"), F.col("pos"))).alias("first_clean"))
+        .select("overage_id", F.lit(batch_id).cast("bigint").alias("batch"), "first_clean")
+    )
+
+
+def _publish(spark: SparkSession, df: DataFrame, folder: str, batch_id: int, attempt_root: str) -> None:
+    """Make one batch's candidates visible to the decide stage atomically:
+    write a single file to a fresh folder of this attempt, then rename it
+    into the published folder (skipped when an earlier attempt did)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch-{batch_id:012d}.parquet")
+    fs = target.getFileSystem(conf)
+    if fs.exists(target):
+        return
+    import uuid
+
+    attempt = f"{attempt_root}/publish-{batch_id}-{uuid.uuid4().hex[:12]}"
+    df.coalesce(1).write.mode("errorifexists").parquet(attempt)
+    parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(attempt))
+             if s.getPath().getName().startswith("part-")]
+    fs.mkdirs(target.getParent())
+    if not fs.rename(parts[0], target) and not fs.exists(target):
+        raise OSError(f"could not publish {target}")
+
+
+def stage_exports(spark: SparkSession, csv_root: str, root: str, files_per_batch: int = 64) -> SnapshotStore:
+    """Stage 1: assess every CSV file available under ``csv_root``."""
+    staged = SnapshotStore(spark, f"{root}/staged")
+    done = _committed_batches(staged)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id in done:
             return
-        rows = with_row_numbers(with_record_ids(batch))
-        if store.has(OVERAGES):
-            accepted_keys = store.read(OVERAGES).select("overage_id")
-        else:
-            accepted_keys = spark.createDataFrame([], "overage_id string")
-        assessed = assess_batch(rows, accepted_keys).persist()
-        accepted = ingest.accepted_rows(assessed)
-        store.commit(
-            {
-                OVERAGES: accepted.select(*OVERAGE_COLUMNS),
-                CREDITS: accepted.select(*CREDIT_COLUMNS),
-                QUARANTINE: ingest.quarantine_rows(assessed),
-            },
-            {OVERAGES: APPEND, CREDITS: APPEND, QUARANTINE: APPEND},
-            {"batch_id": batch_id},
-        )
+        assessed = assess_rows(with_row_numbers(with_record_ids(batch)), batch_id).persist()
+        _publish(spark, candidates(assessed, batch_id), f"{root}/candidates", batch_id, f"{root}/attempts")
+        staged.commit({STAGED: assessed}, {STAGED: APPEND}, {"batch_id": batch_id})
         assessed.unpersist()
 
-    run_available(stream_export_csv(spark, csv_root, files_per_batch), f"{root}/_checkpoint", apply)
+    run_available(stream_export_csv(spark, csv_root, files_per_batch), f"{root}/_checkpoint_stage", apply)
+    return staged
+
+
+def decide_exports(spark: SparkSession, root: str) -> SnapshotStore:
+    """Stage 2: accept each key's earliest clean row, in batch order."""
+    prefer_rocksdb_state(spark)
+    staged = SnapshotStore(spark, f"{root}/staged")
+    store = SnapshotStore(spark, f"{root}/tables")
+    done = _committed_batches(store)
+    earliest = (
+        spark.readStream.schema(CANDIDATE_SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", "36500d")
+        .parquet(f"{root}/candidates")
+        .groupBy("overage_id")
+        .agg(F.min("first_clean").alias("earliest"), F.max("batch").alias("batch"))
+    )
+
+    def apply(decisions: DataFrame, batch_id: int) -> None:
+        if batch_id in done:
+            return
+        stage_batches = [r[0] for r in decisions.select("batch").distinct().collect()]
+        for stage_batch in sorted(stage_batches):
+            rows = staged.read_committed(STAGED, batch_id=stage_batch)
+            if rows is None:
+                raise RuntimeError(f"staged rows of batch {stage_batch} are not committed yet")
+            d = decisions.where(F.col("batch") == stage_batch).select("overage_id", "earliest")
+            j = rows.join(d, on="overage_id", how="left")
+            duplicate = F.col("overage_id").isNotNull() & F.col("earliest").isNotNull() & (
+                F.col("pos") > F.col("earliest")
+            )
+            reasons = F.array_distinct(
+                F.concat(
+                    F.transform(F.col("violations"), lambda x: x["reason"]),
+                    F.array_compact(
+                        F.array(
+                            F.when(~category_ok(F.col("category")), F.lit(REASON_BAD_CATEGORY)),
+                            F.when(duplicate, F.lit(REASON_DUPLICATE_KEY)),
+                        )
+                    ),
+                )
+            )
+            assessed = j.select(
+                "source_file", "row_num", "exported_at", *CELL_COLUMNS, reasons.alias("reasons"),
+                (F.col("clean") & (F.col("pos") == F.col("earliest"))).alias("accepted"),
+            ).persist()
+            accepted = ingest.accepted_rows(assessed)
+            store.commit(
+                {
+                    OVERAGES: accepted.select(*OVERAGE_COLUMNS),
+                    CREDITS: accepted.select(*CREDIT_COLUMNS),
+                    QUARANTINE: ingest.quarantine_rows(assessed),
+                },
+                {OVERAGES: APPEND, CREDITS: APPEND, QUARANTINE: APPEND},
+                {"batch_id": batch_id, "stage_batch": stage_batch},
+            )
+            assessed.unpersist()
+
+    run_available(earliest, f"{root}/_checkpoint_decide", apply, output_mode="update")
     return store
 
 
+def export_stream_load(spark: SparkSession, csv_root: str, root: str, files_per_batch: int = 64) -> SnapshotStore:
+    """Run both stages over every file available under ``csv_root``."""
+    stage_exports(spark, csv_root, root, files_per_batch)
+    return decide_exports(spark, root)
+
+
 def loaded_rows(store: SnapshotStore) -> DataFrame:
     """Accepted rows so far: charge columns then dispute columns."""
     if not store.has(OVERAGES):
