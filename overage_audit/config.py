@@ -40,6 +40,10 @@ LATE_AFTER_HOURS = 72
 # (for example benchmark runs) under the same checkpoint folder.
 NAMESPACE_CONF = "spark.overage_audit.namespace"
 
+# Version of the on-storage layout of snapshots and stream state; a change
+# of layout gets a new folder, so state in an older layout is never misread.
+STATE_LAYOUT = "layout-2"
+
 
 def job_root(spark: SparkSession, *parts: str) -> str:
     """Folder for a job's durable outputs (snapshots, stream checkpoints).
@@ -56,7 +60,7 @@ def job_root(spark: SparkSession, *parts: str) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
     namespace = spark.conf.get(NAMESPACE_CONF, "") or ""
-    prefix = [base.rstrip("/"), "overage_audit"] + ([namespace] if namespace else [])
+    prefix = [base.rstrip("/"), "overage_audit", STATE_LAYOUT] + ([namespace] if namespace else [])
     return "/".join([*prefix, *parts])
 
 
