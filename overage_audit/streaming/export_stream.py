@@ -35,6 +35,7 @@ from overage_audit.plans.load import CREDITS, OVERAGES, QUARANTINE
 from overage_audit.schemas import CELL_COLUMNS, CREDIT_COLUMNS, OVERAGE_COLUMNS
 from overage_audit.sources.csv_export import stream_export_csv, with_record_ids, with_row_numbers
 from overage_audit.sources.store import APPEND, SnapshotStore
+from overage_audit.streaming.publish import publish_file
 from overage_audit.streaming.runner import prefer_rocksdb_state, run_available
 
 STAGED = "rows"
@@ -84,27 +85,6 @@ def candidates(assessed: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _publish(spark: SparkSession, df: DataFrame, folder: str, batch_id: int, attempt_root: str) -> None:
-    """Make one batch's candidates visible to the decide stage atomically:
-    write a single file to a fresh folder of this attempt, then rename it
-    into the published folder (skipped when an earlier attempt did)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch-{batch_id:012d}.parquet")
-    fs = target.getFileSystem(conf)
-    if fs.exists(target):
-        return
-    import uuid
-
-    attempt = f"{attempt_root}/publish-{batch_id}-{uuid.uuid4().hex[:12]}"
-    df.coalesce(1).write.mode("errorifexists").parquet(attempt)
-    parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(attempt))
-             if s.getPath().getName().startswith("part-")]
-    fs.mkdirs(target.getParent())
-    if not fs.rename(parts[0], target) and not fs.exists(target):
-        raise OSError(f"could not publish {target}")
-
-
 def stage_exports(spark: SparkSession, csv_root: str, root: str, files_per_batch: int = 64) -> SnapshotStore:
     """Stage 1: assess every CSV file available under ``csv_root``."""
     staged = SnapshotStore(spark, f"{root}/staged")
@@ -114,7 +94,7 @@ def stage_exports(spark: SparkSession, csv_root: str, root: str, files_per_batch
         if batch_id in done:
             return
         assessed = assess_rows(with_row_numbers(with_record_ids(batch)), batch_id).persist()
-        _publish(spark, candidates(assessed, batch_id), f"{root}/candidates", batch_id, f"{root}/attempts")
+        publish_file(spark, candidates(assessed, batch_id), f"{root}/candidates", batch_id, f"{root}/attempts")
         staged.commit({STAGED: assessed}, {STAGED: APPEND}, {"batch_id": batch_id})
         assessed.unpersist()
 

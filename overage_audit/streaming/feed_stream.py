@@ -29,6 +29,7 @@ from overage_audit.operators.classify import with_measures
 from overage_audit.operators.reports import settled
 from overage_audit.schemas import UPDATES_SCHEMA
 from overage_audit.sources.store import APPEND, OVERWRITE, SnapshotStore
+from overage_audit.streaming.publish import publish_folder
 from overage_audit.streaming.runner import prefer_rocksdb_state, run_available
 
 CHANGES = "changes"
@@ -53,8 +54,23 @@ def _committed_batches(store: SnapshotStore) -> set[int]:
 
 def feed_intake(spark: SparkSession, feed_path: str, root: str) -> SnapshotStore:
     """Deduplicate the feed as a stream into the ``changes`` table (one row per
-    update_id) and record late changes in ``late``."""
+    update_id) and record late changes in ``late``.
+
+    Stage 1 drops repeated deliveries inside each micro-batch with an
+    ordinary aggregate, which Spark combines map-side, so even an id whose
+    copies are a large share of the feed collapses before any shuffle; the
+    batch is then published. Stage 2 reads the published batches and keeps
+    the ids seen so far in checkpointed state (``dropDuplicates``), where each
+    id now arrives at most once per batch.
+    """
     prefer_rocksdb_state(spark)
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        publish_folder(spark, batch.dropDuplicates(["update_id"]), f"{root}/published", batch_id,
+                       f"{root}/attempts")
+
+    run_available(read_feed(spark, feed_path), f"{root}/_checkpoint_stage", stage)
+
     store = SnapshotStore(spark, f"{root}/tables")
     done = _committed_batches(store)
 
@@ -69,7 +85,13 @@ def feed_intake(spark: SparkSession, feed_path: str, root: str) -> SnapshotStore
         )
         batch.unpersist()
 
-    run_available(read_feed(spark, feed_path).dropDuplicates(["update_id"]), f"{root}/_checkpoint", apply)
+    published = (
+        spark.readStream.schema(UPDATES_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
+        .parquet(f"{root}/published")
+    )
+    run_available(published.dropDuplicates(["update_id"]), f"{root}/_checkpoint", apply)
     return store
 
 
