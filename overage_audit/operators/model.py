@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 SETTLED_OUTCOMES = (COMPLETED, DENIED)
 OPEN_STATUSES = (PENDING, NOT_STARTED, IN_PROGRESS)
-NOTE_FEATURES = 1 << 12
+NOTE_FEATURES = 1 << 10
 NUMERIC = (
     "data_overage_f",
     "allowance_f",
