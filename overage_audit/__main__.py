@@ -29,6 +29,7 @@ def main() -> None:
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="write the result to this new folder as Parquet (default: show 20 rows)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args()
     names = available()
     if args.list or not args.job:
@@ -36,7 +37,8 @@ def main() -> None:
             doc = (names[name].__doc__ or "").strip().splitlines()
             print(f"{name:40s} {doc[0] if doc else ''}")
         return
-    spark = SparkSession.builder.appName(f"overage-audit-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"overage-audit-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     result = names[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
