@@ -1,5 +1,6 @@
 """Properties of the audit rule against a brute-force Python statement of
-it, on generated inputs, plus invariants of the reports on real tables."""
+it, on generated inputs (made up for the test), plus invariants of the
+reports on the test tables."""
 
 from __future__ import annotations
 

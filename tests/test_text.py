@@ -1,5 +1,5 @@
 """Money, number, date and rate text rules on hand-picked cells, including
-malformed ones."""
+malformed ones. All cell values are made up for the test."""
 
 from __future__ import annotations
 
