@@ -86,6 +86,26 @@ def success_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.success_rate_by_category(tables.charges(spark, folder), written_back_credits(spark, folder))
 
 
+def join_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored charge joined to its dispute (charges without one drop out)."""
+    return classify.join_credits(tables.charges(spark, folder), tables.claims(spark, folder))
+
+
+def exclude_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined charges whose dispute is settled (neither NULL nor pending)."""
+    return reports.settled(join_credits(spark, folder))
+
+
+def category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollars billed and credits won per written-back label over settled disputes."""
+    return reports.category_totals(tables.charges(spark, folder), written_back_credits(spark, folder))
+
+
+def overall_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollars billed and credits won over all settled disputes (one row)."""
+    return reports.overall_totals(tables.charges(spark, folder), tables.claims(spark, folder))
+
+
 def success_rate_overall(spark: SparkSession, folder: str) -> DataFrame:
     """Total billed, total credits won and the recovery rate over settled disputes (one row)."""
     return reports.success_rate_overall(tables.charges(spark, folder), tables.claims(spark, folder))

@@ -588,3 +588,22 @@ FROM (
   WHERE EXISTS (SELECT 1 FROM credit_claims c WHERE c.overage_id = u.overage_id)
   GROUP BY 1
 ) WHERE completed_at IS NOT NULL"""
+
+JOIN_CREDITS_SQL = """
+SELECT o.overage_id, o.account_num, o.bill_cycle, o.data_overage, o.allowance, o.billed_usage, o.true_usage,
+       c.status_type, c.asking_cred, c.category, c.negotiated_cred, c.notes
+FROM overage_charges o JOIN credit_claims c ON o.overage_id = c.overage_id"""
+
+EXCLUDE_PENDING_SQL = JOIN_CREDITS_SQL + """
+WHERE upper(rtrim(c.status_type)) <> 'PENDING'"""
+
+CATEGORY_TOTALS_SQL = _JOINED + """
+SELECT usage_category AS category,
+       CAST(sum(data_overage) AS DECIMAL(20,2)) AS overages_by_cat,
+       CAST(sum(negotiated_cred) AS DECIMAL(20,2)) AS credits_by_cat
+FROM settled GROUP BY 1"""
+
+OVERALL_TOTALS_SQL = _JOINED + """
+SELECT CAST(sum(data_overage) AS DECIMAL(20,2)) AS total_overage_charges,
+       CAST(sum(negotiated_cred) AS DECIMAL(20,2)) AS total_credits_received
+FROM settled"""

@@ -32,30 +32,39 @@ def settled(df: DataFrame) -> DataFrame:
     return df.where(is_settled())
 
 
+def category_totals(charges: DataFrame, labelled_credits: DataFrame) -> DataFrame:
+    """Per stored label over settled disputes: dollars billed and credits won
+    (the sums behind the success rate)."""
+    j = settled(join_credits(charges.select("overage_id", "data_overage"), labelled_credits))
+    return j.groupBy("category").agg(
+        F.sum("data_overage").alias("overages_by_cat"),
+        F.sum("negotiated_cred").alias("credits_by_cat"),
+    )
+
+
+def overall_totals(charges: DataFrame, credits: DataFrame) -> DataFrame:
+    """Dollars billed and credits won over all settled disputes; one row."""
+    j = settled(join_credits(charges.select("overage_id", "data_overage"), credits))
+    return j.agg(
+        F.sum("data_overage").alias("total_overage_charges"),
+        F.sum("negotiated_cred").alias("total_credits_received"),
+    )
+
+
 def success_rate_by_category(charges: DataFrame, labelled_credits: DataFrame) -> DataFrame:
     """Per stored label: dollars billed, credits won and the share recovered,
     over settled disputes. Expects ``labelled_credits`` to be the disputes
     table after the write-back, so the stored category is the usage label.
     Credits are compared with dollars billed, not dollars asked."""
-    j = settled(join_credits(charges.select("overage_id", "data_overage"), labelled_credits))
-    return (
-        j.groupBy("category")
-        .agg(
-            F.sum("data_overage").alias("overages_by_cat"),
-            F.sum("negotiated_cred").alias("credits_by_cat"),
-        )
-        .withColumn("success_rate_by_cat", rate_text(F.col("credits_by_cat"), F.col("overages_by_cat")))
+    return category_totals(charges, labelled_credits).withColumn(
+        "success_rate_by_cat", rate_text(F.col("credits_by_cat"), F.col("overages_by_cat"))
     )
 
 
 def success_rate_overall(charges: DataFrame, credits: DataFrame) -> DataFrame:
     """Totals and overall recovery rate over settled disputes; a global
     aggregate, so exactly one row even when nothing qualifies."""
-    j = settled(join_credits(charges.select("overage_id", "data_overage"), credits))
-    return j.agg(
-        F.sum("data_overage").alias("total_overage_charges"),
-        F.sum("negotiated_cred").alias("total_credits_received"),
-    ).withColumn(
+    return overall_totals(charges, credits).withColumn(
         "total_success_rate", rate_text(F.col("total_credits_received"), F.col("total_overage_charges"))
     )
 

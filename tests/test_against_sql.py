@@ -23,6 +23,10 @@ PAIRS = {
     "claim_category_counts": (jobs.claim_category_counts, sql.CLAIM_CATEGORY_COUNTS_SQL),
     "success_rate_by_category": (jobs.success_rate_by_category, sql.SUCCESS_RATE_BY_CATEGORY_SQL),
     "success_rate_overall": (jobs.success_rate_overall, sql.SUCCESS_RATE_OVERALL_SQL),
+    "join_credits": (jobs.join_credits, sql.JOIN_CREDITS_SQL),
+    "exclude_pending": (jobs.exclude_pending, sql.EXCLUDE_PENDING_SQL),
+    "category_totals": (jobs.category_totals, sql.CATEGORY_TOTALS_SQL),
+    "overall_totals": (jobs.overall_totals, sql.OVERALL_TOTALS_SQL),
     "category_share": (jobs.category_share, sql.CATEGORY_SHARE_SQL),
     "recovery_summary": (jobs.recovery_summary, sql.RECOVERY_SUMMARY_SQL),
     "recovery_worklist": (jobs.recovery_worklist, sql.RECOVERY_WORKLIST_SQL),

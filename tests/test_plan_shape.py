@@ -24,7 +24,8 @@ LAZY_JOBS = [
     "check_foreign_key", "integer_key_check", "money_text_parse", "export_duplicate_keys",
     "stored_key_conflicts", "stored_charge_corrections", "load_overages", "load_credits",
     "quarantine_summary", "load_reconciliation", "accepted_export_rows", "orphan_dispute_updates",
-    "dispute_resolution_time", "merged_credits",
+    "dispute_resolution_time", "merged_credits", "join_credits", "exclude_pending", "category_totals",
+    "overall_totals", "classify_cte",
 ]
 
 
