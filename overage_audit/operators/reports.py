@@ -25,7 +25,8 @@ def is_settled(status: str = "status_type"):
     one that reads 'PENDING' ignoring case and trailing spaces is excluded
     ('Not Started' stays)."""
     s = normalized(F.col(status))
-    return s.isNotNull() & (s != PENDING)
+    # The plain NULL test is the part Parquet can evaluate at the scan.
+    return F.col(status).isNotNull() & (s != PENDING)
 
 
 def settled(df: DataFrame) -> DataFrame:
