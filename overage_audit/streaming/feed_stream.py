@@ -37,6 +37,7 @@ LATE = "late"
 LATEST = "latest"
 ORPHANS = "orphans"
 REPORT_STATE = "report_state"
+BASE = "base"
 DISPUTES = "disputes"
 
 
@@ -125,14 +126,11 @@ def _max_latest(latest: DataFrame) -> DataFrame:
     )
 
 
-def _contribution(labelled_charges: DataFrame, disputes: DataFrame, sign: int | None = None) -> DataFrame:
-    """Per usage label, what settled disputes add to the recovery report
-    (row count, sums and non-NULL counts), each row weighted by ``sign`` (or
-    by the disputes' ``_sign`` column when ``sign`` is None)."""
-    weight = F.lit(sign) if sign is not None else F.col("_sign")
-    cols = ["overage_id", "status_type", "negotiated_cred"] + ([] if sign is not None else ["_sign"])
-    j = settled(labelled_charges.join(disputes.select(*cols), on="overage_id", how="inner"))
-    j = j.withColumn("_w", weight)
+def _contribution(rows: DataFrame) -> DataFrame:
+    """Per usage label, what settled disputes with a charge add to the
+    recovery report (row count, sums and non-NULL counts), each row weighted
+    by its ``_sign``."""
+    j = settled(rows.where(F.col("has_charge"))).withColumn("_w", F.col("_sign"))
 
     def wsum(c: str) -> F.Column:
         return F.sum(F.col(c) * F.col("_w")).cast("decimal(38,2)")
@@ -162,12 +160,25 @@ def _add_contributions(df: DataFrame) -> DataFrame:
 def feed_merge(spark: SparkSession, charges: DataFrame, claims: DataFrame, feed_path: str,
                root: str) -> SnapshotStore:
     """Apply the change feed to the disputes as a stream; keep orphan changes
-    aside and the per-label recovery report current."""
+    aside and the per-label recovery report current.
+
+    On the first run the disputes are joined once with their charges' usage
+    labels and billed dollars into a ``base`` table, committed with the
+    initial report. Each micro-batch then reads only the base rows and the
+    compacted upsert log of the disputes it touches, and adjusts the report
+    by their old contribution (weight -1) and new one (+1).
+    """
     store = SnapshotStore(spark, f"{root}/tables")
-    labelled_charges = with_measures(charges).select("overage_id", "usage_category", "data_overage")
     if not store.has(REPORT_STATE):
-        store.commit({REPORT_STATE: _contribution(labelled_charges, claims, 1)}, {REPORT_STATE: OVERWRITE},
-                     {"step": "initial_report"})
+        labels = with_measures(charges).select(
+            "overage_id", "usage_category", "data_overage", F.lit(True).alias("has_charge")
+        )
+        base = claims.join(labels, on="overage_id", how="left").withColumn(
+            "has_charge", F.coalesce(F.col("has_charge"), F.lit(False))
+        )
+        store.commit({BASE: base}, {BASE: OVERWRITE}, {"step": "base"})
+        initial = _contribution(store.read(BASE).withColumn("_sign", F.lit(1)))
+        store.commit({REPORT_STATE: initial}, {REPORT_STATE: OVERWRITE}, {"step": "initial_report"})
     done = _committed_batches(store)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -176,21 +187,18 @@ def feed_merge(spark: SparkSession, charges: DataFrame, claims: DataFrame, feed_
         batch.persist()
         batch_latest = feed.latest_per_dispute(batch)
         touched = batch_latest.select("overage_id")
-        touched_claims = claims.join(touched, on="overage_id", how="left_semi")
+        touched_base = store.read(BASE).join(touched, on="overage_id", how="left_semi")
         if store.has(LATEST):
             earlier = store.read(LATEST).join(touched, on="overage_id", how="left_semi")
         else:
             earlier = batch_latest.limit(0)
-        before = feed.apply_latest(touched_claims, _max_latest(earlier)).withColumn("_sign", F.lit(-1))
-        after = feed.apply_latest(touched_claims, _max_latest(earlier.unionByName(batch_latest))).withColumn(
+        before = feed.apply_latest(touched_base, _max_latest(earlier)).withColumn("_sign", F.lit(-1))
+        after = feed.apply_latest(touched_base, _max_latest(earlier.unionByName(batch_latest))).withColumn(
             "_sign", F.lit(1)
         )
-        # One join of the charge labels with the touched disputes, old state
-        # weighted -1 and new state +1.
-        delta = _contribution(labelled_charges, before.unionByName(after))
-        report = _add_contributions(store.read(REPORT_STATE).unionByName(delta))
+        report = _add_contributions(store.read(REPORT_STATE).unionByName(_contribution(before.unionByName(after))))
         store.commit(
-            {LATEST: batch_latest, ORPHANS: feed.orphan_updates(batch, claims), REPORT_STATE: report},
+            {LATEST: batch_latest, ORPHANS: feed.orphan_updates(batch, store.read(BASE)), REPORT_STATE: report},
             {LATEST: APPEND, ORPHANS: APPEND, REPORT_STATE: OVERWRITE},
             {"batch_id": batch_id},
         )
