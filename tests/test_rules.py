@@ -161,3 +161,13 @@ def test_display_spelling(edge):
     charges, credits = edge
     shown = classify.display_labels(reports.category_counts(charges, credits))
     assert {r["category"] for r in shown.collect()} == {"INVALID", "OVERCHARGED", "VALID", None}
+
+
+def test_sql_classifier_agrees(edge, spark):
+    from overage_audit.operators import sql_views
+
+    charges, credits = edge
+    assert sorted(sql_views.classify_cte(spark, charges, credits).collect()) == sorted(
+        classify.classify_charges(charges, credits).collect())
+    counts = {r["category"]: r["category_count"] for r in sql_views.category_counts_cte(spark, charges, credits).collect()}
+    assert counts == {"INVALID": 8, "OVERCHARGE": 3, "VALID": 4, None: 2}
