@@ -196,6 +196,16 @@ def account_cycle_overbilling(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.account_cycle_overbilling(tables.charges(spark, folder))
 
 
+def carrier_overbilling_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bill cycle: charges, disputable charges and their share, billed and overbilled dollars."""
+    return accounts.carrier_overbilling_trend(tables.charges(spark, folder))
+
+
+def repeat_offender_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts overbilled in at least three consecutive bill cycles, with their longest run."""
+    return accounts.repeat_offender_accounts(tables.charges(spark, folder))
+
+
 def usage_discrepancy_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Per account: carrier GB against analyst GB, and how often the carrier reported more."""
     return accounts.usage_discrepancy_by_account(tables.charges(spark, folder))

@@ -113,3 +113,59 @@ def worklist_per_account(charges: DataFrame, credits: DataFrame, k: int = 5, rat
         .where(F.col("rank") <= k)
         .withColumn("rank", F.col("rank").cast("int"))
     )
+
+
+def carrier_overbilling_trend(charges: DataFrame, rate: int = RATE) -> DataFrame:
+    """Per bill cycle over every stored charge: how many charges there are, how
+    many are disputable (INVALID or OVERCHARGE) and their share, dollars
+    billed and dollars overbilled, to show whether the carrier's billing
+    improves."""
+    m = with_measures(charges, rate)
+    d = F.col("charge_difference")
+    per = m.groupBy("bill_cycle").agg(
+        F.count(F.lit(1)).alias("charges"),
+        F.count_if(F.col("usage_category").isin(*DISPUTABLE)).alias("disputable"),
+        F.sum("data_overage").alias("billed"),
+        F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0).cast("decimal(22,2)")).alias("overbilled"),
+    )
+    return per.select(
+        "bill_cycle", "charges", "disputable",
+        (F.col("disputable") * 100.0 / F.col("charges")).alias("disputable_pct"),
+        "billed", "overbilled",
+    )
+
+
+def repeat_offender_accounts(charges: DataFrame, min_run: int = 3, rate: int = RATE) -> DataFrame:
+    """Accounts overbilled in at least ``min_run`` consecutive bill cycles, with
+    their longest such run (the earliest on ties) and the dollars overbilled
+    in it, to escalate with the carrier.
+
+    Charges are first summed per account and cycle (map-side combined), so
+    the windows that find consecutive months see one row per account and
+    month, however many charges a large account has.
+    """
+    m = with_measures(charges, rate).where(F.col("account_num").isNotNull() & F.col("bill_cycle").isNotNull())
+    d = F.col("charge_difference")
+    per_month = (
+        m.groupBy("account_num", "bill_cycle")
+        .agg(F.sum(F.when(d > 0, d)).alias("overbilled"))
+        .where(F.col("overbilled") > 0)
+        .withColumn("month_index", F.year("bill_cycle") * 12 + F.month("bill_cycle"))
+    )
+    by_month = Window.partitionBy("account_num").orderBy("month_index")
+    runs = (
+        per_month.withColumn("run_id", F.col("month_index") - F.row_number().over(by_month))
+        .groupBy("account_num", "run_id")
+        .agg(
+            F.count(F.lit(1)).alias("run_length"),
+            F.min("bill_cycle").alias("run_start"),
+            F.max("bill_cycle").alias("run_end"),
+            F.sum("overbilled").cast("decimal(22,2)").alias("overbilled_in_run"),
+        )
+    )
+    longest = Window.partitionBy("account_num").orderBy(F.desc("run_length"), F.asc("run_start"))
+    return (
+        runs.withColumn("_rank", F.row_number().over(longest))
+        .where((F.col("_rank") == 1) & (F.col("run_length") >= min_run))
+        .select("account_num", "run_length", "run_start", "run_end", "overbilled_in_run")
+    )

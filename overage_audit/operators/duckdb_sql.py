@@ -607,3 +607,33 @@ OVERALL_TOTALS_SQL = _JOINED + """
 SELECT CAST(sum(data_overage) AS DECIMAL(20,2)) AS total_overage_charges,
        CAST(sum(negotiated_cred) AS DECIMAL(20,2)) AS total_credits_received
 FROM settled"""
+
+CARRIER_OVERBILLING_TREND_SQL = "WITH" + _MEASURED + """
+SELECT bill_cycle, count(*) AS charges,
+       count(*) FILTER (WHERE usage_category IN ('INVALID', 'OVERCHARGE')) AS disputable,
+       100.0 * count(*) FILTER (WHERE usage_category IN ('INVALID', 'OVERCHARGE')) / count(*) AS disputable_pct,
+       CAST(sum(data_overage) AS DECIMAL(20,2)) AS billed,
+       CAST(coalesce(sum(charge_difference) FILTER (WHERE charge_difference > 0), 0) AS DECIMAL(22,2)) AS overbilled
+FROM labelled_charges GROUP BY 1"""
+
+REPEAT_OFFENDER_ACCOUNTS_SQL = "WITH" + _MEASURED + """,
+per_month AS (
+  SELECT account_num, bill_cycle, sum(charge_difference) FILTER (WHERE charge_difference > 0) AS overbilled,
+         year(bill_cycle) * 12 + month(bill_cycle) AS month_index
+  FROM labelled_charges WHERE account_num IS NOT NULL AND bill_cycle IS NOT NULL
+  GROUP BY 1, 2
+  HAVING sum(charge_difference) FILTER (WHERE charge_difference > 0) > 0
+),
+runs AS (
+  SELECT account_num, month_index - row_number() OVER (PARTITION BY account_num ORDER BY month_index) AS run_id,
+         bill_cycle, overbilled
+  FROM per_month
+),
+grouped AS (
+  SELECT account_num, run_id, count(*) AS run_length, min(bill_cycle) AS run_start, max(bill_cycle) AS run_end,
+         CAST(sum(overbilled) AS DECIMAL(22,2)) AS overbilled_in_run
+  FROM runs GROUP BY 1, 2
+)
+SELECT account_num, run_length, run_start, run_end, overbilled_in_run FROM grouped
+QUALIFY row_number() OVER (PARTITION BY account_num ORDER BY run_length DESC, run_start) = 1
+    AND run_length >= 3"""

@@ -43,6 +43,8 @@ PAIRS = {
     "account_category_matrix": (jobs.account_category_matrix, sql.ACCOUNT_CATEGORY_MATRIX_SQL),
     "account_cycle_overbilling": (jobs.account_cycle_overbilling, sql.ACCOUNT_CYCLE_OVERBILLING_SQL),
     "usage_discrepancy_by_account": (jobs.usage_discrepancy_by_account, sql.USAGE_DISCREPANCY_BY_ACCOUNT_SQL),
+    "carrier_overbilling_trend": (jobs.carrier_overbilling_trend, sql.CARRIER_OVERBILLING_TREND_SQL),
+    "repeat_offender_accounts": (jobs.repeat_offender_accounts, sql.REPEAT_OFFENDER_ACCOUNTS_SQL),
     "worklist_per_account": (jobs.worklist_per_account, sql.WORKLIST_PER_ACCOUNT_SQL),
     "check_foreign_key": (jobs.check_foreign_key, sql.CHECK_FOREIGN_KEY_SQL),
     "check_primary_key": (jobs.check_primary_key, sql.CHECK_PRIMARY_KEY_SQL),

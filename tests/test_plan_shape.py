@@ -25,7 +25,7 @@ LAZY_JOBS = [
     "stored_key_conflicts", "stored_charge_corrections", "load_overages", "load_credits",
     "quarantine_summary", "load_reconciliation", "accepted_export_rows", "orphan_dispute_updates",
     "dispute_resolution_time", "merged_credits", "join_credits", "exclude_pending", "category_totals",
-    "overall_totals", "classify_cte",
+    "overall_totals", "classify_cte", "carrier_overbilling_trend", "repeat_offender_accounts",
 ]
 
 
