@@ -315,6 +315,11 @@ def dispute_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
     return feed.resolution_time(tables.updates(spark, folder), tables.claims(spark, folder))
 
 
+def stale_open_disputes(spark: SparkSession, folder: str) -> DataFrame:
+    """Open disputes with no feed change in the 30 days before the feed's latest arrival."""
+    return feed.stale_open_disputes(tables.claims(spark, folder), tables.updates(spark, folder))
+
+
 def merged_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Disputes with the change feed applied (lazy, not persisted)."""
     return feed.merge_updates(tables.claims(spark, folder), tables.updates(spark, folder))

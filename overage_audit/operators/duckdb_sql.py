@@ -637,3 +637,13 @@ grouped AS (
 SELECT account_num, run_length, run_start, run_end, overbilled_in_run FROM grouped
 QUALIFY row_number() OVER (PARTITION BY account_num ORDER BY run_length DESC, run_start) = 1
     AND run_length >= 3"""
+
+STALE_OPEN_DISPUTES_SQL = "WITH" + _MERGED + """,
+last AS (SELECT overage_id, max(updated_at) AS last_change_at FROM dispute_updates GROUP BY 1),
+as_of AS (SELECT max(received_at) AS t FROM dispute_updates)
+SELECT m.overage_id, m.status_type, l.last_change_at,
+       CAST(floor((epoch_us((SELECT t FROM as_of)) - epoch_us(l.last_change_at)) / 86400000000) AS BIGINT) AS days_idle
+FROM merged m LEFT JOIN last l ON m.overage_id = l.overage_id
+WHERE upper(rtrim(m.status_type)) IN ('PENDING', 'NOT STARTED', 'IN PROGRESS')
+  AND (l.last_change_at IS NULL
+       OR epoch_us((SELECT t FROM as_of)) - epoch_us(l.last_change_at) > CAST(2592000000000 AS BIGINT))"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overage_audit.config import COMPLETED, LATE_AFTER_HOURS
+from overage_audit.config import COMPLETED, IN_PROGRESS, LATE_AFTER_HOURS, NOT_STARTED, PENDING
 from overage_audit.functions.text import normalized
 
 MICROS_PER_SECOND = 1_000_000
@@ -112,3 +112,32 @@ def resolution_time(updates: DataFrame, credits: DataFrame) -> DataFrame:
     )
     hours = (F.unix_micros("completed_at") - F.unix_micros("first_change_at")) / F.lit(3600.0 * MICROS_PER_SECOND)
     return per.where(F.col("completed_at").isNotNull()).withColumn("hours_to_complete", hours)
+
+
+OPEN_STATUSES = (PENDING, NOT_STARTED, IN_PROGRESS)
+STALE_AFTER_DAYS = 30
+
+
+def stale_open_disputes(credits: DataFrame, updates: DataFrame, as_of=None,
+                        days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Open disputes (current status pending, not started or in progress, after
+    the feed is merged) with no change in the last ``days`` days before
+    ``as_of`` or no change at all, so none is forgotten.
+
+    ``as_of`` defaults to the feed's latest arrival. That is one scalar,
+    computed by a global aggregate and used as a literal, so no row is
+    joined against it.
+    """
+    if as_of is None:
+        as_of = updates.agg(F.max("received_at")).first()[0]
+    merged = merge_updates(credits, updates)
+    last = updates.groupBy("overage_id").agg(F.max("updated_at").alias("last_change_at"))
+    now = F.lit(as_of).cast("timestamp")
+    idle_micros = F.unix_micros(now) - F.unix_micros(F.col("last_change_at"))
+    j = merged.where(normalized(F.col("status_type")).isin(*OPEN_STATUSES)).join(last, "overage_id", "left")
+    return j.where(F.col("last_change_at").isNull() | (idle_micros > F.lit(days * 86_400 * MICROS_PER_SECOND))).select(
+        "overage_id",
+        "status_type",
+        "last_change_at",
+        F.floor(idle_micros / F.lit(86_400 * MICROS_PER_SECOND)).cast("bigint").alias("days_idle"),
+    )

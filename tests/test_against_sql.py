@@ -64,6 +64,7 @@ PAIRS = {
     "merged_credits": (jobs.merged_credits, sql.DISPUTE_UPDATES_MERGE_SQL),
     "orphan_dispute_updates": (jobs.orphan_dispute_updates, sql.ORPHAN_DISPUTE_UPDATES_SQL),
     "dispute_resolution_time": (jobs.dispute_resolution_time, sql.DISPUTE_RESOLUTION_TIME_SQL),
+    "stale_open_disputes": (jobs.stale_open_disputes, sql.STALE_OPEN_DISPUTES_SQL),
 }
 
 

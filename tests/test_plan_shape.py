@@ -26,6 +26,7 @@ LAZY_JOBS = [
     "quarantine_summary", "load_reconciliation", "accepted_export_rows", "orphan_dispute_updates",
     "dispute_resolution_time", "merged_credits", "join_credits", "exclude_pending", "category_totals",
     "overall_totals", "classify_cte", "carrier_overbilling_trend", "repeat_offender_accounts",
+    "stale_open_disputes",
 ]
 
 
