@@ -103,7 +103,7 @@ def _pipeline() -> Pipeline:
             HashingTF(inputCol="note_tokens", outputCol="note_vec", numFeatures=NOTE_FEATURES),
             VectorAssembler(inputCols=[*NUMERIC, "label_vec", "note_vec"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="won", regParam=0.01, elasticNetParam=0.0,
-                               maxIter=30),
+                               maxIter=20),
         ]
     )
 
