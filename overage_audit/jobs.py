@@ -442,3 +442,11 @@ def credit_recovery_model(spark: SparkSession, folder: str) -> DataFrame:
     fitted.model.write().save(f"{run}/model")
     spark.createDataFrame([(float(fitted.holdout_auc),)], "holdout_auc double").write.json(f"{run}/metrics")
     return model.score_open(fitted.model, feats)
+
+
+def dispute_priority_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Open disputes ordered by expected recovery (win chance times dollars overbilled)."""
+    charges = tables.charges(spark, folder)
+    feats = model.prepare(model.features(charges, tables.claims(spark, folder)))
+    fitted = model.train(feats)
+    return model.priority_queue(model.score_open(fitted.model, feats), charges)

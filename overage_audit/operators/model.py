@@ -129,3 +129,22 @@ def score_open(model: PipelineModel, feats: DataFrame) -> DataFrame:
     return model.transform(open_rows).select(
         "overage_id", vector_to_array("probability")[1].alias("score")
     )
+
+
+def priority_queue(scores: DataFrame, charges: DataFrame, rate: int = RATE) -> DataFrame:
+    """Open disputes ordered by expected recovery: the chance of winning any
+    credit times the dollars overbilled (0 when not overbilled). The full
+    order is a range-partitioned sort, so no single task ranks all rows."""
+    from overage_audit.operators.classify import with_measures
+
+    over = with_measures(charges, rate).select(
+        "overage_id",
+        F.when(F.col("charge_difference") > 0, F.col("charge_difference"))
+        .otherwise(F.lit(0).cast("decimal(12,2)"))
+        .alias("overbilled"),
+    )
+    return (
+        scores.join(over, on="overage_id", how="inner")
+        .withColumn("expected_recovery", F.col("score") * F.col("overbilled").cast("double"))
+        .orderBy(F.desc("expected_recovery"), F.asc("overage_id"))
+    )

@@ -75,3 +75,15 @@ def test_recovery_model(spark):
     open_rows = feats.where(F.col("status").isin(*model.OPEN_STATUSES)).count()
     assert scores.count() == open_rows
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1) | F.col("score").isNull()).count() == 0
+
+
+def test_priority_queue_orders_by_expected_recovery(spark):
+    from overage_audit import jobs
+
+    rows = jobs.dispute_priority_queue(spark, data_dir("odd")).collect()
+    assert rows
+    for r in rows:
+        assert r["overbilled"] >= 0
+        assert abs(r["expected_recovery"] - r["score"] * float(r["overbilled"])) < 1e-9
+    keys = [(-r["expected_recovery"], r["overage_id"]) for r in rows]
+    assert keys == sorted(keys)
