@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from overage_audit.llm.suffixes import SuffixMatcher, shared_prefix
+
 # Ends every word inside the automaton's input; control characters are mapped
 # to printable ones before, so it stands for nothing else.
 END = "\0"
@@ -58,14 +60,11 @@ class WordBpe:
         self.merged = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
         self.parts = {vocab[a + b]: (rank, vocab[a], vocab[b]) for rank, (a, b) in enumerate(merges)}
         self.fits: dict[tuple[int, int], bool] = {}
-        # Tokens by spelling, with END for the word end, and all their prefixes.
-        self.tokens = {
+        # Tokens by spelling, with END for the word end.
+        self.matcher = SuffixMatcher({
             t.removesuffix(end) + END if t.endswith(end) else t: i
             for t, i in vocab.items() if t not in self.special and self._stands(i)
-        }
-        self.prefixes = {"", *(t[:n] for t in self.tokens for n in range(1, len(t) + 1))}
-        self.moves: dict[str, str] = {}
-        self.endings: dict[str, list[tuple[int, int]]] = {}
+        })
         self.letters = {b: c for b, c in enumerate(byte_letters())}
         self.known: dict[str, str] = {}
         self.chunks: dict[str, str] = {}
@@ -93,39 +92,22 @@ class WordBpe:
             else:
                 return True
 
-    def _move(self, seen: str) -> str:
-        """The automaton's next state: the longest suffix of ``seen`` that some
-        token starts with. Its list in ``endings`` has the tokens that end
-        there, longest first."""
-        state = seen
-        while state not in self.prefixes:
-            state = state[1:]
-        self.moves[seen] = state
-        if state not in self.endings:
-            found = ((size, self.tokens.get(state[-size:])) for size in range(len(state), 0, -1))
-            self.endings[state] = [x for x in found if x[1] is not None]
-        return state
-
     def learn(self, words: list[str]) -> None:
         """Encode new ``words``. In sorted order, neighbours share prefixes,
         whose states and last tokens are kept."""
-        moves, endings, fits, parts = self.moves, self.endings, self.fits, []
+        moves, endings, fits, parts = self.matcher.moves, self.matcher.endings, self.fits, []
         for word in words:
             spelled = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
             parts.append((spelled + END, word))
         parts.sort()
         before, states, last, starts = "", [""], [-1], [0]
         for spelled, word in parts:
-            shared = 0
-            for a, b in zip(before, spelled):
-                if a != b:
-                    break
-                shared += 1
+            shared = shared_prefix(before, spelled)
             del states[shared + 1:], last[shared + 1:], starts[shared + 1:]
             state = states[shared]
             for at in range(shared, len(spelled)):
                 seen = state + spelled[at]
-                state = moves.get(seen) or self._move(seen)
+                state = moves.get(seen) or self.matcher.move(seen)
                 states.append(state)
                 for size, token in endings[state]:
                     pair = last[at + 1 - size] << 20 | token
@@ -158,7 +140,7 @@ class WordBpe:
 
     def encode(self, texts: list[str]) -> list[str]:
         """The decimal ids of each text, joined by blanks."""
-        for memory, most in ((self.known, 2 * MEMORY), (self.chunks, MEMORY), (self.fits, 4 * MEMORY), (self.moves, MEMORY)):
+        for memory, most in ((self.known, 2 * MEMORY), (self.chunks, MEMORY), (self.fits, 4 * MEMORY), (self.matcher.moves, MEMORY)):
             if len(memory) > most:
                 memory.clear()
         cut = [self._chunks(t) for t in texts]

@@ -22,6 +22,13 @@ def scratch(spark: SparkSession, name: str) -> str:
     return job_root(spark, "llm", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which libraries outside Spark understand."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back: later steps reuse it
     without recomputing, losing an executor loses none of it, and Spark knows

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from overage_audit.llm import bpe_codec, exact_dedup, source_mix, topk_search
+from overage_audit.llm import bpe_codec, exact_dedup, html_text, source_mix, token_counts, topk_search, warc
 from overage_audit.llm.common import table
 
 
@@ -30,3 +30,19 @@ def bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of each document's ids and decoded text."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe_codec.encode(table(spark, folder, "documents"), vocabulary)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives written from all pages hold when read back."""
+    return warc.archive_round_trip(table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return html_text.extract(table(spark, folder, "pages"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram pieces of each document."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary)
