@@ -6,8 +6,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from overage_audit.llm import bpe_codec, exact_dedup, html_text, source_mix, token_counts, topk_search, warc
+from overage_audit.llm import bpe_codec, exact_dedup, html_text, site_quality, source_mix, token_counts, topk_search, toxicity, warc
 from overage_audit.llm.common import table
 
 
@@ -46,3 +47,16 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and unigram pieces of each document."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary)
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from three quarters of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score_texts(docs, table(spark, folder, "labels")).select(
+        "doc_id", toxicity.held_out("doc_id").alias("held_out"), F.col("toxic_score").alias("score"),
+        F.col("toxic_predicted").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document from its text, its source and its language there."""
+    return site_quality.score_sites(table(spark, folder, "documents"), table(spark, folder, "labels"))
