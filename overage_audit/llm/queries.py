@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from overage_audit.llm import bpe_codec, exact_dedup, html_text, site_quality, source_mix, token_counts, topk_search, toxicity, warc
+from overage_audit.llm import bpe_codec, exact_dedup, html_text, ngram_join, site_quality, source_mix, token_counts, topk_search, toxicity, warc
 from overage_audit.llm.common import table
 
 
@@ -60,3 +60,8 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document from its text, its source and its language there."""
     return site_quality.score_sites(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to."""
+    return ngram_join.similar_groups(table(spark, folder, "documents"))
