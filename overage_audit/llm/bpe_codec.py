@@ -15,7 +15,6 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -23,13 +22,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from overage_audit.llm.common import resident
 from overage_audit.llm.suffixes import SuffixMatcher, shared_prefix
 
 # Ends every word inside the automaton's input; control characters are mapped
 # to printable ones before, so it stands for nothing else.
 END = "\0"
 # Words each worker remembers; a full memory starts afresh.
-MEMORY = 400_000
+MEMORY = 250_000
 # Python's str.split() also cuts at these, the vocabulary's pattern doesn't.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
@@ -156,11 +156,6 @@ class WordBpe:
         return " ".join(map(self.names.__getitem__, ids.split()))
 
 
-@lru_cache(maxsize=2)
-def _loaded(path: str) -> WordBpe:
-    return WordBpe(path)
-
-
 def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
            with_ids: bool = False) -> DataFrame:
     """One row per row of ``docs``: id, ``n_tokens``, ``ids_sha256`` (of the
@@ -174,7 +169,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     digest = lambda s: hashlib.sha256(s.encode("utf-8")).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(vocabulary)
+        bpe = resident(("bpe", vocabulary), lambda: WordBpe(vocabulary))
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)

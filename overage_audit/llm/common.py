@@ -4,6 +4,8 @@ and word splitting."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +38,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_resident: dict[object, Any] = {}
+
+
+def resident(key: object, load: Callable[[], Any]) -> Any:
+    """What ``load`` returns, kept in this Python worker for later tasks. A
+    worker serves many operators in turn and holds only the latest one's."""
+    if key not in _resident:
+        _resident.clear()
+        _resident[key] = load()
+    return _resident[key]

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -20,6 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from overage_audit.llm.common import resident
 from overage_audit.llm.suffixes import SuffixMatcher, shared_prefix
 
 # Marks the start of a pre-token in the vocabulary.
@@ -88,11 +88,6 @@ class UnigramCounter:
         return [(len(words), sum([known[w] for w in words])) for words in cut]
 
 
-@lru_cache(maxsize=2)
-def _loaded(path: str) -> UnigramCounter:
-    return UnigramCounter(piece_scores(path))
-
-
 def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``n_words`` and ``n_tokens`` of the whole
     text. Null and empty texts count 0; repeated rows are counted one by one;
@@ -100,7 +95,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     file that every executor can read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _loaded(vocabulary)
+        counter = resident(("unigram", vocabulary), lambda: UnigramCounter(piece_scores(vocabulary)))
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)

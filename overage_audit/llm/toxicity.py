@@ -22,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from overage_audit.llm.common import resident
+
 WINDOW, STRIDE = 32, 16
 BUCKETS, WORD_SIZE, CHAR_SIZE, HIDDEN = 1 << 14, 8, 12, 8
 # Words each worker remembers; a full memory starts afresh.
-MEMORY = 400_000
+MEMORY = 300_000
 # Bounds of the training sample: labelled texts of each kind, and windows a text.
 TOXIC_TEXTS, CLEAN_TEXTS, WINDOWS_PER_TEXT = 2000, 4000, 12
 
@@ -278,10 +280,6 @@ def training_windows(docs: DataFrame, labels: DataFrame, id_col: str, text_col:
     return [[w.split() for w in row.windows] for row in rows], np.array([row.toxic for row in rows], np.float32)
 
 
-# Scorers by the run that trained them, so that a worker's next task finds its own.
-_scorers: dict[str, Scorer] = {}
-
-
 def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 threshold: float = 0.3) -> DataFrame:
     """``docs`` with ``toxic_score`` (0 to 1) and ``toxic_predicted`` (1 from
@@ -292,17 +290,15 @@ def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """
     windows, toxic = training_windows(docs, labels, id_col, text_col)
     network = train(windows, toxic) if 0 < toxic.sum() < len(toxic) else None
-    run = uuid.uuid4().hex
+    run = uuid.uuid4().hex  # a worker's next task finds its scorer by it
     at = docs.columns.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if network is not None and run not in _scorers:
-            _scorers.clear()
-            _scorers[run] = Scorer(network)
+        scorer = resident(("toxicity", run), lambda: Scorer(network))
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 texts = [t or "" for t in part.column(at).to_pylist()]
-                scores = np.zeros(len(texts)) if network is None else sigmoid(_scorers[run].score(texts).astype(np.float64))
+                scores = np.zeros(len(texts)) if network is None else sigmoid(scorer.score(texts).astype(np.float64))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
                     [*part.schema.names, "toxic_score", "toxic_predicted"])
