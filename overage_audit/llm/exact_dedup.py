@@ -97,11 +97,11 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _look_up(digests, marked, filter_bits).filter("_maybe").groupBy("_digest").agg(F.max("_id").alias("_keep")),
         "duplicate-groups",
     )
-    rows = _look_up(docs.withColumn("_digest", _digest(text_col)), marked, filter_bits)
+    rows = _look_up(docs.select(F.struct("*").alias("_row"), _digest(text_col).alias("_digest")), marked, filter_bits)
     survivors = (
         rows.filter("_maybe")
         .join(groups.withColumnRenamed("_digest", "_group"),
-              (F.col("_digest") == F.col("_group")) & F.col(id_col).eqNullSafe(F.col("_keep")), "left_semi")
+              (F.col("_digest") == F.col("_group")) & F.col("_row")[id_col].eqNullSafe(F.col("_keep")), "left_semi")
         .dropDuplicates(["_digest"])
     )
-    return rows.filter("not _maybe").unionByName(survivors).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows.filter("not _maybe").unionByName(survivors).select("_row.*")

@@ -11,7 +11,8 @@ FILTER_BITS = 1 << 26
 
 
 def _flagged(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
-    """``rows`` with ``_maybe``: false where ``column`` is surely not a member."""
+    """Each of ``rows``, whole, as ``_row``, with ``_maybe``: false where
+    ``column`` is surely not a member."""
     position = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
     words = (
         members.select(position(F.col(members.columns[0])).alias("at"))
@@ -19,7 +20,7 @@ def _flagged(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("_mask"))
     )
     return (
-        rows.withColumn("_at", position(F.col(column)))
+        rows.select(F.struct("*").alias("_row"), position(F.col(column)).alias("_at"))
         .join(F.broadcast(words), F.expr("shiftright(_at, 6) = _word"), "left")
         .withColumn("_maybe", F.expr("coalesce((shiftright(_mask, cast(_at & 63 as int)) & 1) = 1, false)"))
         .drop("_at", "_word", "_mask")
@@ -29,7 +30,7 @@ def _flagged(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
 def keep_possible(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """``rows`` whose ``column`` may be among the only column of ``members``.
     Spares a later join from shuffling the others."""
-    return _flagged(rows, column, members).filter("_maybe").drop("_maybe")
+    return _flagged(rows, column, members).filter("_maybe").select("_row.*")
 
 
 def drop_members(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
@@ -37,5 +38,5 @@ def drop_members(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     only those that might be are shuffled."""
     flagged = _flagged(rows, column, members)
     doubtful = flagged.filter("_maybe").join(
-        members.toDF("_member"), F.col(column) == F.col("_member"), "left_anti")
-    return flagged.filter("not _maybe").unionByName(doubtful).drop("_maybe")
+        members.toDF("_member"), F.col("_row")[column] == F.col("_member"), "left_anti")
+    return flagged.filter("not _maybe").unionByName(doubtful).select("_row.*")

@@ -48,10 +48,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def _measured(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """``docs`` with its words and its seeded place in the order of its source."""
+    """Each row of ``docs`` (whole, as ``_row``) with its words and its seeded
+    place in the order of its source."""
     place = F.xxhash64(F.col(id_col), F.lit(seed))
     return docs.select(
-        "*",
+        F.struct("*").alias("_row"),
         F.col(id_col).alias("_id"),
         F.col(source_col).alias("_source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("_size"),
@@ -132,5 +133,5 @@ def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
         .withColumn("_times", times)
         .filter("_times > 0")
         .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+        .select("_row.*")
     )
