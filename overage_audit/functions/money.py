@@ -9,7 +9,7 @@ from overage_audit.functions.text import is_blank
 
 # What is left of a money cell after removing '$', ',' and surrounding
 # spaces must be a plain decimal numeral with an optional leading minus.
-MONEY_NUMERAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+MONEY_NUMERAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def money_core(c: Column) -> Column:

@@ -9,10 +9,10 @@ from overage_audit.functions.text import is_blank
 
 # A usage cell, after removing surrounding spaces, must be a signed decimal
 # numeral with an optional exponent; 'NaN', 'Infinity' and commas fail.
-NUMBER_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Accepted date texts: ISO 'yyyy-mm-dd' and month-first 'm/d/yyyy'.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def number_value(c: Column) -> Column:

@@ -46,8 +46,10 @@ def claim_true_gb(data_overage: Column, asking_cred: Column, allowance: Column,
 
 
 def true_charge(gb: Column, rate: int = RATE) -> Column:
-    """Dollars that should have been billed for ``gb`` started GB."""
-    return gb * F.lit(rate).cast("bigint")
+    """Dollars that should have been billed for ``gb`` started GB; NULL when no
+    64-bit number holds them, so one absurd usage leaves only its own row
+    unlabelled."""
+    return F.try_multiply(gb, F.lit(rate).cast("bigint"))
 
 
 def label(allowance: Column, true_usage: Column, data_overage: Column,
@@ -74,5 +76,6 @@ def claim_label(allowance: Column, true_usage: Column, data_overage: Column,
 
 
 def charge_difference(data_overage: Column, charge: Column) -> Column:
-    """Signed dollars billed beyond what should have been charged, exact in cents."""
-    return (data_overage - charge).cast("decimal(12,2)")
+    """Signed dollars billed beyond what should have been charged, exact in cents;
+    NULL when they don't fit twelve digits."""
+    return (data_overage - charge).try_cast("decimal(12,2)")

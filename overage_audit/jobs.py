@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from overage_audit.config import input_tag, job_root
-from overage_audit.operators import accounts, approx, classify, feed, ingest, model, quality, reports, sql_views
+from overage_audit.operators import accounts, approx, classify, feed, ingest, model, quality, reports
 from overage_audit.plans import audit, load
 from overage_audit.sources import tables
 from overage_audit.streaming import feed_stream
@@ -54,8 +54,9 @@ def classify_by_claim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_cte(spark: SparkSession, folder: str) -> DataFrame:
-    """The usage-rule listing written as Spark SQL with CTEs."""
-    return sql_views.classify_cte(spark, tables.charges(spark, folder), tables.claims(spark, folder))
+    """The usage-rule listing reached through Spark SQL, for teams that query
+    the labels in SQL; the rule itself stays in one place."""
+    return spark.sql("SELECT * FROM {labels}", labels=classify_charges(spark, folder))
 
 
 def flag_invalid(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,33 +396,39 @@ def end_to_end_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streaming jobs ---------------------------------------------------------------
-# The feed folder is read as a stream; with the table layout of one Parquet
-# file per table, a glob names the feed's files.
+# The feed is read as a stream. Its path is written as a glob, which file
+# streams need, but matches the feed's exact name only.
 
 def _feed_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/{tables.UPDATES}*.parquet"
+    return f"{folder.rstrip('/')}/{tables.UPDATES}.parque[t]"
+
+
+def _feed_root(spark: SparkSession, job: str, folder: str, *names: str) -> str:
+    """The job's state for the present files of the feed and of ``names``;
+    once one is replaced, the stream starts afresh."""
+    return job_root(spark, job, input_tag(folder, tables.modified_at(spark, folder, tables.UPDATES, *names)))
 
 
 def dispute_update_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed as an exactly-once stream (one row per change)."""
-    return feed_stream.deduplicated_feed(spark, _feed_path(folder), _root(spark, "feed_intake", folder))
+    return feed_stream.deduplicated_feed(spark, _feed_path(folder), _feed_root(spark, "feed_intake", folder))
 
 
 def late_dispute_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Feed changes that arrived more than 72 hours after they were made."""
-    return feed_stream.late_feed_changes(spark, _feed_path(folder), _root(spark, "feed_intake", folder))
+    return feed_stream.late_feed_changes(spark, _feed_path(folder), _feed_root(spark, "feed_intake", folder))
 
 
 def daily_dispute_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of the feed: changes, disputes touched, completions and credit stated."""
-    return feed_stream.daily_feed_activity(spark, _feed_path(folder), _root(spark, "feed_intake", folder))
+    return feed_stream.daily_feed_activity(spark, _feed_path(folder), _feed_root(spark, "feed_intake", folder))
 
 
 def dispute_updates_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The disputes kept current by the change feed read as a stream."""
     return feed_stream.merged_disputes(
         spark, tables.charges(spark, folder), tables.claims(spark, folder), _feed_path(folder),
-        _root(spark, "feed_merge", folder),
+        _feed_root(spark, "feed_merge", folder, tables.CHARGES, tables.CLAIMS),
     )
 
 
@@ -429,16 +436,16 @@ def streaming_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The per-label recovery report kept current while changes stream in."""
     return feed_stream.streaming_recovery_report(
         spark, tables.charges(spark, folder), tables.claims(spark, folder), _feed_path(folder),
-        _root(spark, "feed_merge", folder),
+        _feed_root(spark, "feed_merge", folder, tables.CHARGES, tables.CLAIMS),
     )
 
 
 def credit_recovery_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on settled disputes, report held-out ROC AUC, score open ones.
     The fitted model and its metrics are saved under the job's folder."""
-    feats = model.prepare(model.features(tables.charges(spark, folder), tables.claims(spark, folder)))
-    fitted = model.train(feats)
     run = f"{_root(spark, 'credit_recovery_model', folder)}/runs/{uuid.uuid4().hex[:12]}"
+    feats = model.prepare(model.features(tables.charges(spark, folder), tables.claims(spark, folder)), f"{run}/features")
+    fitted = model.train(feats)
     fitted.model.write().save(f"{run}/model")
     spark.createDataFrame([(float(fitted.holdout_auc),)], "holdout_auc double").write.json(f"{run}/metrics")
     return model.score_open(fitted.model, feats)
@@ -447,6 +454,7 @@ def credit_recovery_model(spark: SparkSession, folder: str) -> DataFrame:
 def dispute_priority_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Open disputes ordered by expected recovery (win chance times dollars overbilled)."""
     charges = tables.charges(spark, folder)
-    feats = model.prepare(model.features(charges, tables.claims(spark, folder)))
+    run = f"{_root(spark, 'dispute_priority_queue', folder)}/runs/{uuid.uuid4().hex[:12]}"
+    feats = model.prepare(model.features(charges, tables.claims(spark, folder)), f"{run}/features")
     fitted = model.train(feats)
     return model.priority_queue(model.score_open(fitted.model, feats), charges)

@@ -68,11 +68,13 @@ def assess(export: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame
     another export row has the same non-NULL key (every copy is rejected),
     and, when ``stored_keys`` is given, 'stored_key' for keys already stored.
 
-    Duplicate keys are found with a partial aggregate and joined back; AQE
-    broadcasts that side when it is small at runtime and splits a hot key's
-    partition otherwise.
+    Duplicate keys are found with a partial aggregate and joined back. Rows
+    without a key can match nothing, and there may be many, so they are set
+    aside before the joins instead of meeting in one task.
     """
-    v = with_violations(export)
+    checked = with_violations(export)
+    keyless = checked.where(F.col("overage_id").isNull())
+    v = checked.where(F.col("overage_id").isNotNull())
     dups = duplicate_keys(export).select("overage_id", F.lit(True).alias("_dup"))
     v = v.join(dups, on="overage_id", how="left")
     extra = [
@@ -86,6 +88,8 @@ def assess(export: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame
     reasons = F.array_distinct(
         F.concat(F.transform(F.col("violations"), lambda x: x["reason"]), F.array_compact(F.array(*extra)))
     )
+    keyless = keyless.withColumns({"_dup": F.lit(None).cast("boolean"), "_stored": F.lit(None).cast("boolean")})
+    v = v.unionByName(keyless, allowMissingColumns=True)
     cols = [c for c in v.columns if c not in ("_dup", "_stored")]
     return v.select(*cols, reasons.alias("reasons")).withColumn("accepted", F.size("reasons") == 0)
 

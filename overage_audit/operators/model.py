@@ -85,13 +85,11 @@ def features(charges: DataFrame, credits: DataFrame, rate: int = RATE) -> DataFr
     )
 
 
-def prepare(feats: DataFrame) -> DataFrame:
-    """Persist the features (fitting, evaluation and scoring all reread
-    them), spread over all cores first when the input is a few partitions."""
-    cores = feats.sparkSession.sparkContext.defaultParallelism
-    if feats.rdd.getNumPartitions() < cores:
-        feats = feats.repartition(cores)
-    return feats.persist()
+def prepare(feats: DataFrame, path: str) -> DataFrame:
+    """Write the features to ``path`` and read them back: fitting, evaluation
+    and scoring all reread them."""
+    feats.write.parquet(path)
+    return feats.sparkSession.read.schema(feats.schema).parquet(path)
 
 
 def _pipeline() -> Pipeline:

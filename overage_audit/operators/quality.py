@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from overage_audit.config import KEY_WIDTH, LABELS, NOTES_WIDTH, SHORT_TEXT_WIDTH
 from overage_audit.functions.money import is_bad_money, money_value
 from overage_audit.functions.parse import date_value, is_bad_date, is_bad_number, number_value
-from overage_audit.functions.text import is_blank, normalized, too_long
+from overage_audit.functions.text import normalized, too_long
 from overage_audit.schemas import CELL_COLUMNS, MONEY_CELLS, USAGE_CELLS
 
 CHARGE_CELLS = ("overage_id", "account_num", "bill_cycle", "data_overage", "allowance", "billed_usage", "true_usage")
@@ -40,7 +40,7 @@ def _cell_rules() -> list[tuple[str, Column]]:
         ("account_num", F.when(too_long(c("account_num"), SHORT_TEXT_WIDTH), REASON_TOO_LONG)),
         (
             "overage_id",
-            F.when(is_blank(key), REASON_MISSING).when(too_long(key, KEY_WIDTH), REASON_TOO_LONG),
+            F.when(key.isNull() | (key == ""), REASON_MISSING).when(too_long(key, KEY_WIDTH), REASON_TOO_LONG),
         ),
         ("status_type", F.when(too_long(c("status_type"), SHORT_TEXT_WIDTH), REASON_TOO_LONG)),
         ("bill_cycle", F.when(is_bad_date(c("bill_cycle")), REASON_NOT_DATE)),
@@ -163,7 +163,7 @@ def integer_key_check(export: DataFrame) -> DataFrame:
     """Non-NULL export keys that do not convert to a 32-bit integer (optional
     sign and ASCII digits after trimming spaces, within the int range)."""
     core = F.trim(F.col("overage_id"))
-    digits = core.rlike(r"^[+-]?[0-9]+$")
+    digits = core.rlike(r"^[+-]?[0-9]+\z")
     magnitude = F.regexp_replace(core, r"^[+-]?0*", "")
     value = F.when(digits & (F.char_length(magnitude) <= 10), core.try_cast("decimal(12,0)"))
     converts = value.isNotNull() & value.between(INT_MIN, INT_MAX)

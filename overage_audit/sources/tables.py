@@ -22,24 +22,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it yields fewer partitions than
-    the session has cores (a small file is one split). Large inputs already
-    split into many partitions and are left alone, so this never adds a
-    shuffle at scale; it only keeps CPU-heavy text checks off a single core.
-
-    The spread rows are persisted: otherwise Catalyst pushes filters on the
-    checks back below the exchange, onto the single-split scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores).persist()
-
-
 def export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export rows; their cell checks are CPU-bound, so the scan is spread."""
-    return spread(read_table(spark, folder, EXPORT))
+    return read_table(spark, folder, EXPORT)
+
+
+def modified_at(spark: SparkSession, folder: str, *names: str) -> str:
+    """When the files of tables were last written, as text. State built from
+    files that have been replaced since must not be used again."""
+    times = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        times.append(str(files.getFileStatus(path).getModificationTime() if files.exists(path) else 0))
+    return "-".join(times)
 
 
 def charges(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,8 +43,13 @@ DISPUTES = "disputes"
 
 def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
     """The change feed as a stream; ``feed_path`` is a folder (searched
-    recursively) or a glob of Parquet files."""
-    return spark.readStream.schema(UPDATES_SCHEMA).option("recursiveFileLookup", "true").parquet(feed_path)
+    recursively) or a glob of Parquet files. Files count however old they are."""
+    return (
+        spark.readStream.schema(UPDATES_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
+        .parquet(feed_path)
+    )
 
 
 def _committed_batches(store: SnapshotStore) -> set[int]:

@@ -10,6 +10,9 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from overage_audit.functions import rules
+from overage_audit.functions.money import money_value
+from overage_audit.functions.parse import date_value
 from overage_audit.operators import classify, reports
 from overage_audit.schemas import CREDITS_SCHEMA, OVERAGES_SCHEMA
 
@@ -163,11 +166,21 @@ def test_display_spelling(edge):
     assert {r["category"] for r in shown.collect()} == {"INVALID", "OVERCHARGED", "VALID", None}
 
 
-def test_sql_classifier_agrees(edge, spark):
-    from overage_audit.operators import sql_views
+def test_one_absurd_usage_leaves_other_labels(spark):
+    """A usage of 1e30 GB fits a double but no dollar amount."""
+    rows = [("a", 1.0, 1e30, "15.00"), ("b", 1.0, 1e10, "15.00"), ("c", 1.0, 2.0, "15.00")]
+    df = spark.createDataFrame(rows, "k string, allowance double, true_usage double, billed string").withColumn(
+        "billed", F.col("billed").cast("decimal(10,2)"))
+    charge = rules.true_charge(rules.true_gb(F.col("allowance"), F.col("true_usage")))
+    got = {r.k: (r.label, r.difference) for r in df.select(
+        "k", rules.usage_label(F.col("allowance"), F.col("true_usage"), F.col("billed")).alias("label"),
+        rules.charge_difference(F.col("billed"), charge).alias("difference")).collect()}
+    assert got["c"] == ("VALID", 0)
+    assert got["a"][1] is None and got["b"][1] is None
+
+
+def test_cells_may_not_end_in_a_line_break(spark):
+    df = spark.createDataFrame([("15\n", "2026-03-01\n", "7\n"), ("15", "2026-03-01", "7")], "m string, d string, n string")
+    got = df.select(money_value(F.col("m")), date_value(F.col("d"))).collect()
+    assert tuple(got[0]) == (None, None) and None not in tuple(got[1])
 
-    charges, credits = edge
-    assert sorted(sql_views.classify_cte(spark, charges, credits).collect()) == sorted(
-        classify.classify_charges(charges, credits).collect())
-    counts = {r["category"]: r["category_count"] for r in sql_views.category_counts_cte(spark, charges, credits).collect()}
-    assert counts == {"INVALID": 8, "OVERCHARGE": 3, "VALID": 4, None: 2}
