@@ -82,9 +82,12 @@ def written_back_credits(spark: SparkSession, folder: str) -> DataFrame:
 # Reports -------------------------------------------------------------------
 
 def success_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship report: labels are written back first, then the report reads
-    the written-back category of each settled dispute."""
-    return reports.success_rate_by_category(tables.charges(spark, folder), written_back_credits(spark, folder))
+    """Flagship report: labels are written back and committed first, then the
+    report reads the written-back category of each settled dispute."""
+    charges = tables.charges(spark, folder)
+    root = _root(spark, "success_rate_by_category", folder)
+    return reports.success_rate_by_category(
+        charges, audit.write_back(spark, charges, tables.claims(spark, folder), root))
 
 
 def join_credits(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,16 +342,23 @@ def _loaded(store) -> DataFrame:
     return store.read(load.OVERAGES).join(store.read(load.CREDITS), on="overage_id", how="inner")
 
 
-def export_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Full load in quarantine mode; returns the loaded rows (charge columns
-    then dispute columns)."""
-    store = load.full_load(spark, tables.export(spark, folder), _root(spark, "export_load", folder))
+def export_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Full load, with rejected rows set aside unless ``strict``; returns the
+    loaded rows (charge columns then dispute columns)."""
+    store = load.full_load(spark, tables.export(spark, folder), _root(spark, "export_load", folder), strict)
     return _loaded(store)
 
 
-def export_reload(spark: SparkSession, folder: str) -> DataFrame:
+def csv_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Load a folder of export CSV files into the two tables; returns the
+    loaded rows with their files. With ``strict``, one rejected row fails the
+    load and nothing is written."""
+    return load.loaded_with_files(load.csv_load(spark, folder, _root(spark, "csv_load", folder), strict))
+
+
+def export_reload(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Rebuild both tables from the full export, replacing any earlier load."""
-    store = load.reload(spark, tables.export(spark, folder), _root(spark, "export_reload", folder))
+    store = load.reload(spark, tables.export(spark, folder), _root(spark, "export_reload", folder), strict)
     return _loaded(store)
 
 

@@ -94,19 +94,19 @@ def assess(export: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame
     return v.select(*cols, reasons.alias("reasons")).withColumn("accepted", F.size("reasons") == 0)
 
 
-def accepted_rows(assessed: DataFrame) -> DataFrame:
-    """Typed rows of the accepted export rows: the overages columns followed by
-    the credits columns (key shared)."""
+def accepted_rows(assessed: DataFrame, *leading: str) -> DataFrame:
+    """Typed rows of the accepted export rows: any ``leading`` columns, the
+    overages columns, then the credits columns (key shared)."""
     rows = assessed.where(F.col("accepted"))
-    return _typed_with_default(rows).select(*LOADED_COLUMNS)
+    return _typed_with_default(rows).select(*leading, *LOADED_COLUMNS)
 
 
 def quarantine_rows(assessed: DataFrame) -> DataFrame:
     """Rejected export rows with every reason and their original cells, so
-    they can be sent back as they were."""
-    return assessed.where(~F.col("accepted")).select(
-        "source_file", "row_num", "exported_at", "reasons", *CELL_COLUMNS
-    )
+    they can be sent back as they were. Row number and export time are kept
+    where the input has them."""
+    known = [c for c in ("source_file", "row_num", "exported_at") if c in assessed.columns]
+    return assessed.where(~F.col("accepted")).select(*known, "reasons", *CELL_COLUMNS)
 
 
 def quarantine_summary(assessed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from overage_audit.operators import ingest
 from overage_audit.schemas import CREDIT_COLUMNS, OVERAGE_COLUMNS
+from overage_audit.sources.csv_export import read_export_csv
 from overage_audit.sources.store import APPEND, OVERWRITE, SnapshotStore
 
 OVERAGES = "overages"
@@ -62,6 +63,24 @@ def full_load(spark: SparkSession, export: DataFrame, root: str, strict: bool =
     return store
 
 
+def csv_load(spark: SparkSession, csv_root: str, root: str, strict: bool = False) -> SnapshotStore:
+    """A full load of every CSV file under ``csv_root``, taken as one batch.
+
+    The files' rows are kept for the length of the load, so that each file is
+    parsed once although the checks pass over its rows more than once.
+    """
+    rows = read_export_csv(spark, csv_root, row_numbers=False).drop("file_modified_at").persist()
+    try:
+        return full_load(spark, rows, root, strict)
+    finally:
+        rows.unpersist()
+
+
+def loaded_with_files(store: SnapshotStore) -> DataFrame:
+    """The rows of the last full load, each with the file it came from."""
+    return ingest.accepted_rows(store.read(STAGING), "source_file")
+
+
 def reload(spark: SparkSession, export: DataFrame, root: str, strict: bool = False) -> SnapshotStore:
     """Rebuild the tables from scratch from the full export.
 

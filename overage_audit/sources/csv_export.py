@@ -82,10 +82,12 @@ def with_row_numbers(df: DataFrame) -> DataFrame:
     )
 
 
-def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Staging rows of every CSV file under ``root`` (batch)."""
+def read_export_csv(spark: SparkSession, root: str, row_numbers: bool = True) -> DataFrame:
+    """Staging rows of every CSV file under ``root`` (batch). Row numbers cost
+    a second pass over the files; leave them out where nothing reads them."""
     raw = spark.read.schema(CSV_CELLS_SCHEMA).options(**CSV_OPTIONS).csv(root)
-    return with_row_numbers(with_file_columns(raw, root))
+    rows = with_file_columns(raw, root, record_ids=row_numbers)
+    return with_row_numbers(rows) if row_numbers else rows
 
 
 def stream_export_csv(spark: SparkSession, root: str, files_per_batch: int = 64) -> DataFrame:

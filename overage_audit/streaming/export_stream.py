@@ -75,11 +75,12 @@ def assess_rows(rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 def candidates(assessed: DataFrame, batch_id: int) -> DataFrame:
-    """One row per distinct non-NULL key of the batch with its first clean
-    position (a map-side-combined ``min``, so a hot key costs one row)."""
+    """One row per distinct key of the batch with its first clean position (a
+    map-side-combined ``min``, so a hot key costs one row). Rows without a key
+    are never clean; their one candidate brings the batch to the second stage
+    even when it holds nothing else."""
     return (
-        assessed.where(F.col("overage_id").isNotNull())
-        .groupBy("overage_id")
+        assessed.groupBy("overage_id")
         .agg(F.min(F.when(F.col("clean"), F.col("pos"))).alias("first_clean"))
         .select("overage_id", F.lit(batch_id).cast("bigint").alias("batch"), "first_clean")
     )
@@ -126,7 +127,10 @@ def decide_exports(spark: SparkSession, root: str) -> SnapshotStore:
             if rows is None:
                 raise RuntimeError(f"staged rows of batch {stage_batch} are not committed yet")
             d = decisions.where(F.col("batch") == stage_batch).select("overage_id", "earliest")
-            j = rows.join(d, on="overage_id", how="left")
+            # Rows without a key match nothing; kept out of the join, they
+            # don't meet in one task.
+            keyless = rows.where(F.col("overage_id").isNull()).withColumn("earliest", F.lit(None).cast(POSITION))
+            j = rows.where(F.col("overage_id").isNotNull()).join(d, on="overage_id", how="left").unionByName(keyless)
             duplicate = F.col("overage_id").isNotNull() & F.col("earliest").isNotNull() & (
                 F.col("pos") > F.col("earliest")
             )

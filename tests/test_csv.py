@@ -6,8 +6,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from overage_audit.operators.ingest import stage_typed
+from overage_audit.plans import load
 from overage_audit.sources.csv_export import read_export_csv
+from overage_audit.sources.store import SnapshotStore
 
 HEADER = (
     "account_num,overage_id,status_type,bill_cycle,data_overage,allowance,billed_usage,true_usage,"
@@ -42,3 +46,43 @@ def test_round_trip(spark, tmp_path):
     assert typed[" K2 "]["malformed"] is True and typed[" K2 "]["true_usage"] is None
     assert typed["K3"]["malformed"] is True and typed["K3"]["bill_cycle"] is None
     assert typed["K3"]["billed_usage"] == 100.0
+
+
+def _write(path, *rows):
+    path.write_bytes((HEADER + "".join(",".join(_csv_field(v) for v in row) + "\n" for row in rows)).encode("utf-8"))
+
+
+def _row(key, **changed):
+    """A clean export row, made up for the test."""
+    cells = dict(zip(HEADER.strip().split(","), [
+        "A1", key, "Completed", "2026-03-01", "$30.00", "10", "12", "9", "$30.00", None, None, "two\nlines, \"quoted\""]))
+    return list({**cells, **changed}.values())
+
+
+def test_folder_of_files_loads_as_one_batch(spark, tmp_path):
+    files = tmp_path / "in"
+    files.mkdir()
+    _write(files / "a.csv", _row("K1"), _row("K2"), _row(None), _row("K3", data_overage="n/a", category="OVERCHARGED"))
+    _write(files / "b.csv", _row("K2"), _row("K4", notes=""))
+    store = load.csv_load(spark, str(files), str(tmp_path / "out"))
+    loaded = {r["overage_id"]: r for r in load.loaded_with_files(store).collect()}
+    assert {k: r["source_file"] for k, r in loaded.items()} == {"K1": "a.csv", "K4": "b.csv"}
+    assert loaded["K1"]["notes"] == 'two\nlines, "quoted"' and loaded["K4"]["notes"] is None
+    assert str(loaded["K1"]["data_overage"]) == "30.00" and str(loaded["K1"]["negotiated_cred"]) == "0.00"
+    assert store.read(load.OVERAGES).count() == store.read(load.CREDITS).count() == 2
+    rejected = sorted((r["source_file"], r["overage_id"] or "", sorted(r["reasons"])) for r in store.read(load.QUARANTINE).collect())
+    assert rejected == [
+        ("a.csv", "", ["missing"]), ("a.csv", "K2", ["duplicate_key"]), ("a.csv", "K3", ["bad_category", "not_money"]),
+        ("b.csv", "K2", ["duplicate_key"]),
+    ]
+
+
+def test_strict_folder_load(spark, tmp_path):
+    files = tmp_path / "in"
+    files.mkdir()
+    _write(files / "a.csv", _row("K1"))
+    assert load.csv_load(spark, str(files), str(tmp_path / "clean"), strict=True).read(load.OVERAGES).count() == 1
+    _write(files / "b.csv", _row("K2", allowance="ten"))
+    with pytest.raises(load.RejectedRows):
+        load.csv_load(spark, str(files), str(tmp_path / "refused"), strict=True)
+    assert SnapshotStore(spark, str(tmp_path / "refused")).commits() == []

@@ -111,6 +111,20 @@ def test_export_stream_accepts_each_key_once(spark, tmp_path):
     assert store.read(OVERAGES).count() == store.read(CREDITS).count() == 3
 
 
+def test_export_file_without_any_key_reaches_the_quarantine(spark, tmp_path):
+    csv_root = tmp_path / "landing"
+    csv_root.mkdir()
+    header = FILE_A.split("\n", 1)[0]
+    # Two made-up rows that only name an account.
+    for i, name in enumerate(("a.csv", "b.csv")):
+        (csv_root / name).write_text(f"{header}\nA{i},,,,,,,,,,,\n")
+        os.utime(csv_root / name, (1_000_000 + i, 1_000_000 + i))
+        store = export_stream.export_stream_load(spark, str(csv_root), str(tmp_path / "state"))
+    rejected = store.read(QUARANTINE).collect()
+    assert sorted((r["source_file"], r["account_num"]) for r in rejected) == [("a.csv", "A0"), ("b.csv", "A1")]
+    assert store.read(OVERAGES).count() == 0
+
+
 def test_activity_days_are_utc_days(spark):
     # Made-up changes one minute either side of midnight UTC.
     rows = spark.createDataFrame(
