@@ -42,7 +42,7 @@ NAMESPACE_CONF = "spark.overage_audit.namespace"
 
 # Version of the on-storage layout of snapshots and stream state; a change
 # of layout gets a new folder, so state in an older layout is never misread.
-STATE_LAYOUT = "layout-8"
+STATE_LAYOUT = "layout-9"
 
 
 def job_root(spark: SparkSession, *parts: str) -> str:

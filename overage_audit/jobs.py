@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from overage_audit.config import input_tag, job_root
-from overage_audit.operators import accounts, approx, classify, feed, ingest, model, quality, reports
+from overage_audit.operators import accounts, approx, classify, feed, ingest, model, outcomes, quality, reports
 from overage_audit.plans import audit, load
 from overage_audit.sources import tables
 from overage_audit.streaming import feed_stream
@@ -324,6 +324,27 @@ def stale_open_disputes(spark: SparkSession, folder: str) -> DataFrame:
     return feed.stale_open_disputes(tables.claims(spark, folder), tables.updates(spark, folder))
 
 
+def negotiation_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dispute's change history split into negotiation attempts, with outcome and credit."""
+    return outcomes.negotiation_attempts(tables.updates(spark, folder))
+
+
+def note_word_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word in the notes of closed disputes: how often a credit was won with and without it."""
+    return outcomes.note_word_outcomes(tables.claims(spark, folder))
+
+
+def posted_credit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Negotiated credits against the credits posted on later invoices, to find money not received."""
+    return outcomes.posted_credit_reconciliation(tables.claims(spark, folder), tables.postings(spark, folder))
+
+
+def recovery_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    """The recovery report as it stood at each month end, from what was known then."""
+    return outcomes.recovery_by_month_end(
+        tables.charges(spark, folder), tables.claims(spark, folder), tables.updates(spark, folder))
+
+
 def merged_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Disputes with the change feed applied (lazy, not persisted)."""
     return feed.merge_updates(tables.claims(spark, folder), tables.updates(spark, folder))

@@ -647,3 +647,80 @@ FROM merged m LEFT JOIN last l ON m.overage_id = l.overage_id
 WHERE upper(rtrim(m.status_type)) IN ('PENDING', 'NOT STARTED', 'IN PROGRESS')
   AND (l.last_change_at IS NULL
        OR epoch_us((SELECT t FROM as_of)) - epoch_us(l.last_change_at) > CAST(2592000000000 AS BIGINT))"""
+
+
+# What became of disputes.
+NEGOTIATION_ATTEMPTS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM dispute_updates),
+s AS (
+  SELECT *, last_value(upper(rtrim(status_type)) IGNORE NULLS) OVER (
+    PARTITION BY overage_id ORDER BY updated_at, update_id ROWS UNBOUNDED PRECEDING) AS status FROM u
+),
+c AS (SELECT *, coalesce(status IN ('COMPLETED', 'DENIED'), false) AS closed FROM s),
+r AS (
+  SELECT *, CASE WHEN NOT closed AND lag(closed) OVER (PARTITION BY overage_id ORDER BY updated_at, update_id)
+            THEN 1 ELSE 0 END AS reopened FROM c
+),
+a AS (
+  SELECT *, CAST(1 + sum(reopened) OVER (
+    PARTITION BY overage_id ORDER BY updated_at, update_id ROWS UNBOUNDED PRECEDING) AS INT) AS attempt FROM r
+)
+SELECT overage_id, attempt, count(*) AS changes, min(updated_at) AS started_at, max(updated_at) AS last_change_at,
+       nullif(arg_max(CASE WHEN closed THEN status ELSE '' END, (updated_at, update_id)), '') AS outcome,
+       arg_max(negotiated_cred, (updated_at, update_id)) FILTER (WHERE negotiated_cred IS NOT NULL) AS credit
+FROM a GROUP BY 1, 2"""
+
+NOTE_WORD_OUTCOMES_SQL = r"""
+WITH d AS (
+  SELECT overage_id, notes, coalesce(negotiated_cred > 0, false) AS is_won FROM credit_claims
+  WHERE upper(rtrim(status_type)) IN ('COMPLETED', 'DENIED')
+),
+w AS (SELECT DISTINCT overage_id, is_won, unnest(regexp_extract_all(lower(notes), '[\p{L}\p{M}\p{Nd}]+')) AS word FROM d),
+g AS (SELECT word, count(*) AS disputes, count(*) FILTER (WHERE is_won) AS won FROM w GROUP BY 1),
+t AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_won) AS n_won FROM d)
+SELECT word, disputes, won, won / disputes AS win_rate,
+       CASE WHEN n > disputes THEN (n_won - won) / (n - disputes) END AS win_rate_without
+FROM g, t"""
+
+POSTED_CREDIT_RECONCILIATION_SQL = """
+WITH keys AS (
+  SELECT overage_id FROM invoice_credits
+  UNION SELECT overage_id FROM credit_claims WHERE negotiated_cred <> 0
+),
+r AS (
+  SELECT k.overage_id, coalesce(any_value(c.negotiated_cred), 0) AS negotiated, count(i.posting_id) AS postings,
+         coalesce(sum(i.amount), 0) AS posted, max(i.invoice_date) AS last_invoice_date, count(c.overage_id) > 0 AS disputed
+  FROM keys k LEFT JOIN invoice_credits i ON i.overage_id IS NOT DISTINCT FROM k.overage_id
+  LEFT JOIN credit_claims c ON c.overage_id = k.overage_id GROUP BY 1
+)
+SELECT overage_id, negotiated, postings, posted, posted - negotiated AS difference, last_invoice_date,
+       CASE WHEN NOT disputed THEN 'no_dispute' WHEN postings = 0 THEN 'not_posted'
+            WHEN posted < negotiated THEN 'short' WHEN posted > negotiated THEN 'over' ELSE 'matched' END AS finding
+FROM r"""
+
+# The report is computed anew for every month from the changes received by then.
+RECOVERY_BY_MONTH_END_SQL = "WITH" + _MEASURED + f""",
+u AS (SELECT *, make_timestamp(epoch_us(received_at)) AS received FROM dispute_updates),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(received))::TIMESTAMP, date_trunc('month', max(received))::TIMESTAMP,
+                                INTERVAL 1 MONTH)) AS m FROM u
+),
+known AS (
+  SELECT m, overage_id,
+         arg_max(status_type, (updated_at, update_id)) FILTER (WHERE status_type IS NOT NULL) AS new_status,
+         arg_max(negotiated_cred, (updated_at, update_id)) FILTER (WHERE negotiated_cred IS NOT NULL) AS new_cred
+  FROM months JOIN u ON received < m + INTERVAL 1 MONTH GROUP BY 1, 2
+),
+per AS (
+  SELECT last_day(months.m) AS month_end, l.usage_category AS category,
+         CAST(sum(l.data_overage) AS DECIMAL(20,2)) AS overages_by_cat,
+         CAST(sum(coalesce(k.new_cred, c.negotiated_cred)) AS DECIMAL(20,2)) AS credits_by_cat
+  FROM months CROSS JOIN credit_claims c
+  JOIN labelled_charges l ON l.overage_id = c.overage_id
+  JOIN overage_charges o ON o.overage_id = c.overage_id
+  LEFT JOIN known k ON k.m = months.m AND k.overage_id = c.overage_id
+  WHERE upper(rtrim(coalesce(k.new_status, c.status_type))) <> 'PENDING'
+    AND (o.bill_cycle IS NULL OR o.bill_cycle <= last_day(months.m))
+  GROUP BY 1, 2
+)
+SELECT *, {_rate('credits_by_cat', 'overages_by_cat')} AS success_rate_by_cat FROM per"""

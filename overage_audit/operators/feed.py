@@ -41,13 +41,13 @@ def is_late(updated_at: Column, received_at: Column, hours: int = LATE_AFTER_HOU
     return (F.unix_micros(received_at) - F.unix_micros(updated_at)) > F.lit(hours * 3600 * MICROS_PER_SECOND)
 
 
-def latest_per_dispute(updates: DataFrame) -> DataFrame:
-    """Per overage_id, the latest non-NULL status and credit with the
+def latest_per_dispute(updates: DataFrame, *also: Column) -> DataFrame:
+    """Per overage_id (and any other grouping given), the latest non-NULL status and credit with the
     ``(updated_at, update_id)`` position each came from."""
     pos = [F.col("updated_at"), F.col("update_id")]
     status = F.when(F.col("status_type").isNotNull(), F.struct(*pos, F.col("status_type").alias("v")))
     cred = F.when(F.col("negotiated_cred").isNotNull(), F.struct(*pos, F.col("negotiated_cred").alias("v")))
-    return updates.groupBy("overage_id").agg(F.max(status).alias("status_latest"), F.max(cred).alias("cred_latest"))
+    return updates.groupBy("overage_id", *also).agg(F.max(status).alias("status_latest"), F.max(cred).alias("cred_latest"))
 
 
 def apply_latest(credits: DataFrame, latest: DataFrame) -> DataFrame:

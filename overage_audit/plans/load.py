@@ -96,7 +96,7 @@ def ensure_base(store: SnapshotStore, charges: DataFrame, credits: DataFrame) ->
     if not store.has(OVERAGES):
         empty_files = charges.sparkSession.createDataFrame([], "source_file string")
         store.commit(
-            {OVERAGES: charges.select(*OVERAGE_COLUMNS), CREDITS: credits.select(*CREDIT_COLUMNS),
+            {OVERAGES: charges.select(*OVERAGE_COLUMNS, F.lit(False).alias("is_new")), CREDITS: credits.select(*CREDIT_COLUMNS),
              APPLIED_FILES: empty_files},
             {OVERAGES: OVERWRITE, CREDITS: OVERWRITE, APPLIED_FILES: OVERWRITE},
             {"step": "base"},
@@ -126,7 +126,7 @@ def append_load(spark: SparkSession, export: DataFrame, root: str,
     accepted = ingest.accepted_rows(staged)
     store.commit(
         {
-            OVERAGES: accepted.select(*OVERAGE_COLUMNS),
+            OVERAGES: accepted.select(*OVERAGE_COLUMNS, F.lit(True).alias("is_new")),
             CREDITS: accepted.select(*CREDIT_COLUMNS),
             QUARANTINE: ingest.quarantine_rows(staged),
             APPLIED_FILES: staged.select("source_file").distinct(),
@@ -138,9 +138,6 @@ def append_load(spark: SparkSession, export: DataFrame, root: str,
 
 
 def overages_with_is_new(store: SnapshotStore) -> DataFrame:
-    """The overages table after appends; ``is_new`` marks rows added after the
-    seeded base version."""
-    base = store.versions_of(OVERAGES)[0]
-    return store.read(OVERAGES, with_version=True).select(
-        *OVERAGE_COLUMNS, (F.col("_version") != base).alias("is_new")
-    )
+    """The overages table after appends; ``is_new`` marks rows added to the
+    seeded ones. It is stored with each row, so compaction keeps it."""
+    return store.read(OVERAGES).select(*OVERAGE_COLUMNS, "is_new")

@@ -23,7 +23,6 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OVERWRITE = "overwrite"
 APPEND = "append"
@@ -118,19 +117,13 @@ class SnapshotStore:
     def has(self, table: str) -> bool:
         return bool(self.versions_of(table))
 
-    def read(self, table: str, with_version: bool = False) -> DataFrame:
-        """The current rows of ``table``; ``with_version`` adds ``_version``."""
+    def read(self, table: str) -> DataFrame:
+        """The current rows of ``table``, in one scan however many commits
+        they came in."""
         committed = self._committed_paths(table)
         if not committed:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
-        frames = []
-        for v, path in committed:
-            df = self.spark.read.parquet(path)
-            frames.append(df.withColumn("_version", F.lit(v)) if with_version else df)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return self.spark.read.parquet(*[path for _, path in committed])
 
     def compact(self, *tables: str) -> int:
         """Rewrite the current rows of ``tables`` as one overwrite version, so

@@ -12,6 +12,7 @@ EXPORT = "overage_export"
 CHARGES = "overage_charges"
 CLAIMS = "credit_claims"
 UPDATES = "dispute_updates"
+POSTINGS = "invoice_credits"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,3 +48,7 @@ def claims(spark: SparkSession, folder: str) -> DataFrame:
 
 def updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, UPDATES)
+
+
+def postings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, POSTINGS)

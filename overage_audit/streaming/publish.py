@@ -26,7 +26,8 @@ def publish_file(spark: SparkSession, df: DataFrame, folder: str, batch_id: int,
     if fs.exists(target):
         return
     attempt = f"{attempts}/file-{batch_id}-{uuid.uuid4().hex[:12]}"
-    df.coalesce(1).write.mode("errorifexists").parquet(attempt)
+    # A shuffle, not a coalesce: only the write runs in one task.
+    df.repartition(1).write.mode("errorifexists").parquet(attempt)
     _, attempt_path = _fs(spark, attempt)
     part = [s.getPath() for s in fs.listStatus(attempt_path) if s.getPath().getName().startswith("part-")][0]
     fs.mkdirs(target.getParent())

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("overage_export", "overage_charges", "credit_claims", "dispute_updates")
+TABLES = ("overage_export", "overage_charges", "credit_claims", "dispute_updates", "invoice_credits")
 
 
 def data_dir(name: str) -> str:

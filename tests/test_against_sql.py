@@ -65,6 +65,10 @@ PAIRS = {
     "orphan_dispute_updates": (jobs.orphan_dispute_updates, sql.ORPHAN_DISPUTE_UPDATES_SQL),
     "dispute_resolution_time": (jobs.dispute_resolution_time, sql.DISPUTE_RESOLUTION_TIME_SQL),
     "stale_open_disputes": (jobs.stale_open_disputes, sql.STALE_OPEN_DISPUTES_SQL),
+    "negotiation_attempts": (jobs.negotiation_attempts, sql.NEGOTIATION_ATTEMPTS_SQL),
+    "note_word_outcomes": (jobs.note_word_outcomes, sql.NOTE_WORD_OUTCOMES_SQL),
+    "posted_credit_reconciliation": (jobs.posted_credit_reconciliation, sql.POSTED_CREDIT_RECONCILIATION_SQL),
+    "recovery_by_month_end": (jobs.recovery_by_month_end, sql.RECOVERY_BY_MONTH_END_SQL),
 }
 
 

@@ -67,6 +67,9 @@ def test_append_is_repeatable_and_skips_stored_keys(spark, odd, tmp_path):
     assert len({r["overage_id"] for r in first}) == len(first)
     want = duck_for(odd).execute(duckdb_sql.EXPORT_APPEND_LOAD_SQL).fetchall()
     assert_same_rows(first, want)
+    store = SnapshotStore(spark, root)
+    store.compact(load.OVERAGES)
+    assert_same_rows(load.overages_with_is_new(store).collect(), want)
     reasons = SnapshotStore(spark, root).read(load.QUARANTINE).select(F.explode("reasons").alias("r"))
     assert reasons.where("r = 'stored_key'").count() > 0
 
