@@ -395,6 +395,18 @@ def export_append_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.overages_with_is_new(store)
 
 
+def export_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct and extend the stored tables by the newest valid exports; returns every charge and how it changed."""
+    store = load.upsert_load(
+        spark,
+        tables.export(spark, folder),
+        _root(spark, "export_upsert_load", folder),
+        tables.charges(spark, folder),
+        tables.claims(spark, folder),
+    )
+    return load.upserted_charges(store)
+
+
 def category_write_back(spark: SparkSession, folder: str) -> DataFrame:
     """Write usage labels back to the disputes as a new snapshot."""
     return audit.write_back(

@@ -506,6 +506,47 @@ SELECT overage_id, account_num, bill_cycle, data_overage, allowance, billed_usag
 FROM clean
 QUALIFY row_number() OVER (PARTITION BY overage_id ORDER BY exported_at, source_file, row_num) = 1"""
 
+# Blank cells keep what is stored; a dispute or charge not stored yet takes the
+# exported values as they are.
+_CHARGE_TEXT, _DISPUTE_TEXT = ("account_num",), ("status_type", "category", "notes")
+
+
+def _updated(stored: str, column: str, text: tuple[str, ...]) -> str:
+    new = f"n.{column}"
+    if column in text:
+        new = f"CASE WHEN trim({new}) <> '' THEN {new} END"
+    elif column == "negotiated_cred":
+        new = f"CASE WHEN NOT n.no_credit THEN {new} END"
+    return f"CASE WHEN {stored}.overage_id IS NULL THEN n.{column} ELSE coalesce({new}, {stored}.{column}) END AS {column}"
+
+
+_CHARGE_VALUES = ("account_num", "bill_cycle", "data_overage", "allowance", "billed_usage", "true_usage")
+_DISPUTE_VALUES = ("status_type", "asking_cred", "category", "negotiated_cred", "notes")
+
+EXPORT_UPSERT_LOAD_SQL = "WITH" + _VIOLATIONS + "," + _TYPED + f""",
+newest AS (
+  SELECT t.*, EXISTS (SELECT 1 FROM overage_export e WHERE e.source_file = t.source_file AND e.row_num = t.row_num
+                      AND coalesce(trim(e.negotiated_cred), '') = '') AS no_credit
+  FROM typed t
+  WHERE category_ok AND NOT EXISTS (SELECT 1 FROM violations v WHERE v.source_file = t.source_file
+                                    AND v.row_num = t.row_num)
+  QUALIFY row_number() OVER (PARTITION BY overage_id ORDER BY exported_at DESC, source_file DESC, row_num DESC) = 1
+),
+keys AS (SELECT overage_id FROM overage_charges UNION SELECT overage_id FROM newest),
+updated AS (
+  SELECT k.overage_id, {', '.join(_updated('o', c, _CHARGE_TEXT) for c in _CHARGE_VALUES)},
+         {', '.join(_updated('c', c, _DISPUTE_TEXT) for c in _DISPUTE_VALUES)}
+  FROM keys k LEFT JOIN newest n ON n.overage_id = k.overage_id
+  LEFT JOIN overage_charges o ON o.overage_id = k.overage_id
+  LEFT JOIN credit_claims c ON c.overage_id = k.overage_id
+)
+SELECT u.*, CASE WHEN o.overage_id IS NULL THEN 'added'
+  WHEN {' OR '.join([f'u.{c} IS DISTINCT FROM o.{c}' for c in _CHARGE_VALUES]
+                    + [f'u.{c} IS DISTINCT FROM c.{c}' for c in _DISPUTE_VALUES])} THEN 'changed'
+  ELSE 'same' END AS change
+FROM updated u LEFT JOIN overage_charges o ON o.overage_id = u.overage_id
+LEFT JOIN credit_claims c ON c.overage_id = u.overage_id"""
+
 CSV_STAGE_LOAD_SQL = f"""
 SELECT source_file, NULLIF(account_num, '') AS account_num, NULLIF(overage_id, '') AS overage_id,
        NULLIF(status_type, '') AS status_type, {_f(_DATE, 'bill_cycle')} AS bill_cycle,

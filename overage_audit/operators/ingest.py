@@ -24,7 +24,7 @@ from overage_audit.operators.quality import (
     violates,
     with_violations,
 )
-from overage_audit.schemas import CELL_COLUMNS, LOADED_COLUMNS, USAGE_CELLS
+from overage_audit.schemas import CELL_COLUMNS, CREDIT_COLUMNS, LOADED_COLUMNS, OVERAGE_COLUMNS, TEXT_CELLS, USAGE_CELLS
 from overage_audit.functions.parse import date_value, number_value
 
 
@@ -94,6 +94,53 @@ def assess(export: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame
     return v.select(*cols, reasons.alias("reasons")).withColumn("accepted", F.size("reasons") == 0)
 
 
+def assess_cells(export: DataFrame) -> DataFrame:
+    """Like :func:`assess`, but by the cell and label rules alone: rows that
+    repeat a key are versions of one charge, not errors."""
+    bad_category = F.array_compact(F.array(F.when(~category_ok(F.col("category")), F.lit(REASON_BAD_CATEGORY))))
+    reasons = F.array_distinct(F.concat(F.transform(F.col("violations"), lambda x: x["reason"]), bad_category))
+    return with_violations(export).withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
+
+
+def newest_versions(assessed: DataFrame) -> DataFrame:
+    """The accepted row exported last for each key; of one export time, the
+    last file by name and its last row."""
+    cells = [c for c in CELL_COLUMNS if c != "overage_id"]
+    last = F.max(F.struct("exported_at", "source_file", "row_num", *cells))
+    return assessed.where("accepted").groupBy("overage_id").agg(last.alias("last")).select(
+        "overage_id", *[F.col(f"last.{c}").alias(c) for c in cells])
+
+
+def upsert(newest: DataFrame, charges: DataFrame, credits: DataFrame) -> DataFrame:
+    """Stored charges and disputes brought up to date by one ``newest`` row per key.
+
+    Filled cells replace stored values and blank ones keep them. What isn't
+    stored yet is added as a full load would. One row per key with the columns
+    of both tables, ``change`` ('added', 'changed' or 'same'), and ``in_overages``
+    and ``in_credits``, which tell the tables the key belongs to.
+    """
+    parts = {"charge": (charges, OVERAGE_COLUMNS), "dispute": (credits, CREDIT_COLUMNS),
+             "new": (typed_cells(newest), LOADED_COLUMNS)}
+    charge, dispute, new = (
+        rows.select("overage_id", F.struct(*columns[1:]).alias(name)) for name, (rows, columns) in parts.items())
+    joined = charge.join(dispute, "overage_id", "full").join(new, "overage_id", "full")
+
+    after, differs = [], F.lit(False)
+    for name in ("charge", "dispute"):
+        for c in parts[name][1][1:]:
+            cell, stored = F.col(f"new.{c}"), F.col(f"{name}.{c}")
+            filled = F.when(~is_blank(cell), cell) if c in TEXT_CELLS else cell
+            if c == "negotiated_cred":
+                cell = F.when(F.col("new").isNotNull(), F.coalesce(cell, F.lit(0).cast("decimal(10,2)")))
+            value = F.when(F.col(name).isNull(), cell).otherwise(F.coalesce(filled, stored))
+            after.append(value.alias(c))
+            differs |= ~value.eqNullSafe(stored)
+    change = F.when(F.col("charge").isNull(), "added").when(differs, "changed").otherwise("same")
+    known = lambda name: F.col(name).isNotNull() | F.col("new").isNotNull()
+    return joined.select("overage_id", *after, change.alias("change"), known("charge").alias("in_overages"),
+                         known("dispute").alias("in_credits"))
+
+
 def accepted_rows(assessed: DataFrame, *leading: str) -> DataFrame:
     """Typed rows of the accepted export rows: any ``leading`` columns, the
     overages columns, then the credits columns (key shared)."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overage_audit.operators import ingest
-from overage_audit.schemas import CREDIT_COLUMNS, OVERAGE_COLUMNS
+from overage_audit.schemas import CREDIT_COLUMNS, LOADED_COLUMNS, OVERAGE_COLUMNS
 from overage_audit.sources.csv_export import read_export_csv
 from overage_audit.sources.store import APPEND, OVERWRITE, SnapshotStore
 
@@ -137,6 +137,35 @@ def append_load(spark: SparkSession, export: DataFrame, root: str,
     return store
 
 
+def upsert_load(spark: SparkSession, export: DataFrame, root: str,
+                charges: DataFrame, credits: DataFrame) -> SnapshotStore:
+    """Write ``charges`` and ``credits`` as the newest valid exports correct and
+    extend them.
+
+    The merged rows are staged once; both tables and the quarantine are
+    committed from them in one version. Loading the same export onto the
+    result changes nothing.
+    """
+    store = SnapshotStore(spark, root)
+    assessed = ingest.assess_cells(export)
+    merged = _stage(store, ingest.upsert(ingest.newest_versions(assessed), charges, credits))
+    store.commit(
+        {
+            OVERAGES: merged.where("in_overages").select(*OVERAGE_COLUMNS),
+            CREDITS: merged.where("in_credits").select(*CREDIT_COLUMNS),
+            QUARANTINE: ingest.quarantine_rows(assessed),
+        },
+        {OVERAGES: OVERWRITE, CREDITS: OVERWRITE, QUARANTINE: OVERWRITE},
+        {"step": "upsert_load"},
+    )
+    return store
+
+
+def upserted_charges(store: SnapshotStore) -> DataFrame:
+    """Every charge after the last upsert with its dispute and its ``change``."""
+    return store.read(STAGING).where("in_overages").select(*LOADED_COLUMNS, "change")
+
+
 def overages_with_is_new(store: SnapshotStore) -> DataFrame:
     """The overages table after appends; ``is_new`` marks rows added to the
     seeded ones. It is stored with each row, so compaction keeps it."""

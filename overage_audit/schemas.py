@@ -22,6 +22,7 @@ CELL_COLUMNS = (
 
 MONEY_CELLS = ("data_overage", "asking_cred", "negotiated_cred")
 USAGE_CELLS = ("allowance", "billed_usage", "true_usage")
+TEXT_CELLS = ("account_num", "overage_id", "status_type", "category", "notes")
 
 # CSV files are bound by position against this schema; headers are ignored.
 CSV_CELLS_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in CELL_COLUMNS])

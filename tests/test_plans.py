@@ -123,3 +123,41 @@ def test_compaction_keeps_rows(spark, odd, tmp_path):
     assert len(store.versions_of("t")) == 1
     assert_same_rows(store.read("t").collect(), before)
     assert SnapshotStore(spark, str(tmp_path / "compact")).latest_version() == store.latest_version()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upsert_corrects_and_adds_then_rests(spark, folder, tmp_path):
+    path = data_dir(folder)
+    export = tables.export(spark, path)
+    store = load.upsert_load(spark, export, str(tmp_path / "first"), tables.charges(spark, path), tables.claims(spark, path))
+    want = duck_for(path).execute(duckdb_sql.EXPORT_UPSERT_LOAD_SQL).fetchall()
+    assert_same_rows(load.upserted_charges(store).collect(), want)
+    assert {row[-1] for row in want} == {"added", "changed", "same"}
+    rejected = ingest.assess_cells(export).where("not accepted").count()
+    assert store.read(load.QUARANTINE).count() == rejected > 0
+
+    again = load.upsert_load(spark, export, str(tmp_path / "again"), store.read(load.OVERAGES), store.read(load.CREDITS))
+    assert load.upserted_charges(again).where("change <> 'same'").isEmpty()
+    assert_same_rows(again.read(load.CREDITS).collect(), store.read(load.CREDITS).collect())
+
+
+def test_upsert_keeps_stored_values_where_cells_are_blank(spark, tmp_path):
+    # Made-up rows: one stored charge without a dispute, exported three times.
+    charges = spark.createDataFrame(
+        [("k1", "A", None, 15.0, 1.0, 2.0, 2.0)], "overage_id string, account_num string, bill_cycle date, "
+        "data_overage double, allowance double, billed_usage double, true_usage double",
+    ).withColumn("data_overage", F.col("data_overage").cast("decimal(10,2)"))
+    credits = spark.createDataFrame(
+        [], "overage_id string, status_type string, asking_cred decimal(10,2), category string, "
+        "negotiated_cred decimal(10,2), notes string")
+    cells = "account_num, overage_id, status_type, data_overage, true_usage, category".split(", ")
+    rows = [("f1", 2, 1, "B", "k1", "Pending", "$30.00", "3", None), ("f2", 2, 2, "  ", "k1", " ", "$45.00", None, "VALID"),
+            ("f3", 2, 3, "C", "k1", "Paid", "lots", "9", None)]
+    export = spark.createDataFrame(rows, "source_file string, row_num long, at long, " + ", ".join(f"{c} string" for c in cells))
+    export = export.withColumn("exported_at", F.timestamp_seconds("at")).drop("at").withColumns(
+        {c: F.lit(None).cast("string") for c in ("bill_cycle", "allowance", "billed_usage", "asking_cred", "negotiated_cred", "notes")})
+    store = load.upsert_load(spark, export, str(tmp_path / "blank"), charges, credits)
+    (row,) = load.upserted_charges(store).collect()
+    assert (row.account_num, float(row.data_overage), row.true_usage, row.change) == ("A", 45.0, 2.0, "changed")
+    assert (row.status_type, row.category, float(row.negotiated_cred)) == (" ", "VALID", 0.0)
+    assert [r.source_file for r in store.read(load.QUARANTINE).collect()] == ["f3"]
