@@ -136,21 +136,20 @@ def carrier_overbilling_trend(charges: DataFrame, rate: int = RATE) -> DataFrame
 
 
 def repeat_offender_accounts(charges: DataFrame, min_run: int = 3, rate: int = RATE) -> DataFrame:
-    """Accounts overbilled in at least ``min_run`` consecutive bill cycles, with
-    their longest such run (the earliest on ties) and the dollars overbilled
-    in it, to escalate with the carrier.
+    """Accounts overbilled in at least ``min_run`` consecutive months, with their
+    longest such run (the earliest on ties), its first and last bill cycle and
+    the dollars overbilled in it, to escalate with the carrier.
 
-    Charges are first summed per account and cycle (map-side combined), so
+    Charges are first summed per account and month (map-side combined), so
     the windows that find consecutive months see one row per account and
     month, however many charges a large account has.
     """
     m = with_measures(charges, rate).where(F.col("account_num").isNotNull() & F.col("bill_cycle").isNotNull())
     d = F.col("charge_difference")
     per_month = (
-        m.groupBy("account_num", "bill_cycle")
-        .agg(F.sum(F.when(d > 0, d)).alias("overbilled"))
-        .where(F.col("overbilled") > 0)
-        .withColumn("month_index", F.year("bill_cycle") * 12 + F.month("bill_cycle"))
+        m.where(d > 0)
+        .groupBy("account_num", (F.year("bill_cycle") * 12 + F.month("bill_cycle")).alias("month_index"))
+        .agg(F.sum(d).alias("overbilled"), F.min("bill_cycle").alias("first_cycle"), F.max("bill_cycle").alias("last_cycle"))
     )
     by_month = Window.partitionBy("account_num").orderBy("month_index")
     runs = (
@@ -158,8 +157,8 @@ def repeat_offender_accounts(charges: DataFrame, min_run: int = 3, rate: int = R
         .groupBy("account_num", "run_id")
         .agg(
             F.count(F.lit(1)).alias("run_length"),
-            F.min("bill_cycle").alias("run_start"),
-            F.max("bill_cycle").alias("run_end"),
+            F.min("first_cycle").alias("run_start"),
+            F.max("last_cycle").alias("run_end"),
             F.sum("overbilled").cast("decimal(22,2)").alias("overbilled_in_run"),
         )
     )

@@ -659,19 +659,18 @@ FROM labelled_charges GROUP BY 1"""
 
 REPEAT_OFFENDER_ACCOUNTS_SQL = "WITH" + _MEASURED + """,
 per_month AS (
-  SELECT account_num, bill_cycle, sum(charge_difference) FILTER (WHERE charge_difference > 0) AS overbilled,
-         year(bill_cycle) * 12 + month(bill_cycle) AS month_index
-  FROM labelled_charges WHERE account_num IS NOT NULL AND bill_cycle IS NOT NULL
+  SELECT account_num, year(bill_cycle) * 12 + month(bill_cycle) AS month_index, sum(charge_difference) AS overbilled,
+         min(bill_cycle) AS first_cycle, max(bill_cycle) AS last_cycle
+  FROM labelled_charges WHERE account_num IS NOT NULL AND bill_cycle IS NOT NULL AND charge_difference > 0
   GROUP BY 1, 2
-  HAVING sum(charge_difference) FILTER (WHERE charge_difference > 0) > 0
 ),
 runs AS (
   SELECT account_num, month_index - row_number() OVER (PARTITION BY account_num ORDER BY month_index) AS run_id,
-         bill_cycle, overbilled
+         first_cycle, last_cycle, overbilled
   FROM per_month
 ),
 grouped AS (
-  SELECT account_num, run_id, count(*) AS run_length, min(bill_cycle) AS run_start, max(bill_cycle) AS run_end,
+  SELECT account_num, run_id, count(*) AS run_length, min(first_cycle) AS run_start, max(last_cycle) AS run_end,
          CAST(sum(overbilled) AS DECIMAL(22,2)) AS overbilled_in_run
   FROM runs GROUP BY 1, 2
 )

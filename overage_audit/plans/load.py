@@ -22,6 +22,7 @@ CREDITS = "credits"
 QUARANTINE = "quarantine"
 STAGING = "staging"
 APPLIED_FILES = "applied_files"
+MERGED = "merged"
 
 
 class RejectedRows(ValueError):
@@ -142,13 +143,15 @@ def upsert_load(spark: SparkSession, export: DataFrame, root: str,
     """Write ``charges`` and ``credits`` as the newest valid exports correct and
     extend them.
 
-    The merged rows are staged once; both tables and the quarantine are
-    committed from them in one version. Loading the same export onto the
-    result changes nothing.
+    The checked export and the merged rows are each written once and read back;
+    both tables and the quarantine are committed in one version. Loading the
+    same export onto the result changes nothing.
     """
     store = SnapshotStore(spark, root)
-    assessed = ingest.assess_cells(export)
-    merged = _stage(store, ingest.upsert(ingest.newest_versions(assessed), charges, credits))
+    assessed = _stage(store, ingest.assess_cells(export))
+    merged = ingest.upsert(ingest.newest_versions(assessed), charges, credits)
+    store.commit({MERGED: merged}, {MERGED: OVERWRITE}, {"step": "merge"})
+    merged = store.read(MERGED)
     store.commit(
         {
             OVERAGES: merged.where("in_overages").select(*OVERAGE_COLUMNS),
@@ -163,7 +166,7 @@ def upsert_load(spark: SparkSession, export: DataFrame, root: str,
 
 def upserted_charges(store: SnapshotStore) -> DataFrame:
     """Every charge after the last upsert with its dispute and its ``change``."""
-    return store.read(STAGING).where("in_overages").select(*LOADED_COLUMNS, "change")
+    return store.read(MERGED).where("in_overages").select(*LOADED_COLUMNS, "change")
 
 
 def overages_with_is_new(store: SnapshotStore) -> DataFrame:

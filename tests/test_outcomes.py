@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-from overage_audit.operators import outcomes
+from overage_audit.operators import accounts, outcomes
 
 UPDATES = ("update_id bigint, overage_id string, updated_at timestamp, received_at timestamp, status_type string,"
            " negotiated_cred decimal(10,2), note string")
@@ -72,3 +72,16 @@ def test_month_ends_know_only_what_had_arrived(spark):
         (dt.date(2026, 4, 30), "INVALID", D(30), D(15), "50.00%"),
     ]
     assert outcomes.recovery_by_month_end(charges, claims, updates.limit(0)).count() == 0
+
+
+def test_two_bill_cycles_in_a_month_count_once(spark):
+    # Made-up charges without usage, so all dollars are overbilled: A in three
+    # months, one of them with two cycles; B in two months with three cycles.
+    rows = [("A", "2026-01-01"), ("A", "2026-02-01"), ("A", "2026-02-15"), ("A", "2026-03-01"),
+            ("B", "2026-01-01"), ("B", "2026-02-01"), ("B", "2026-02-15")]
+    charges = spark.createDataFrame(rows, "account_num string, cycle string").selectExpr(
+        "uuid() AS overage_id", "account_num", "date(cycle) AS bill_cycle", "15.00BD AS data_overage",
+        "5D AS allowance", "6D AS billed_usage", "1D AS true_usage")
+    (row,) = accounts.repeat_offender_accounts(charges).collect()
+    assert (row.account_num, row.run_length, str(row.run_start), str(row.run_end)) == ("A", 3, "2026-01-01", "2026-03-01")
+    assert row.overbilled_in_run == 60
