@@ -33,15 +33,20 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split())
 CONTAINERS = set("article body div main section td".split())
-# Never part of the main text: by tag, and by a word of a class, id or role.
-LEFT_OUT_TAGS = set(
-    "aside button dialog footer form head header iframe menu nav noscript object script select style svg template "
-    "textarea title".split())
+# Hold no text of the page.
+UNREAD_TAGS = set("button head iframe noscript object script select style svg template textarea title".split())
+# Usually not part of the main text: by tag, and by a word of a class, id or role.
+LEFT_OUT_TAGS = set("aside dialog footer form header menu nav".split())
 LEFT_OUT_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus footer header login menu modal nav navbar navigation newsletter notice notices pager pagination "
     "popup promo promoted related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
+# Readers' words can outweigh an article, unless the name only says whether there are any.
+READERS_WORDS = set("comment comments disqus replies reply".split())
+STATES = set("closed has no open with without".split())
+# Add nothing to the name of a part, as in "promo-box".
+PART_WORDS = set("area block box inner item list section".split())
 # Elements an opening tag closes when they are open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -75,26 +80,91 @@ def tokens(html: str) -> Iterator[tuple[str, str, str]]:
             at = start + 1
 
 
+def name_words(names: str) -> list[str]:
+    return re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
+
+
+def names_left_out(names: str) -> bool:
+    """Whether one of the ``names`` of an element calls it a part to leave out,
+    as "sidebar" does and "has-sidebar", a layout, does not."""
+    for name in names.split():
+        words = {w for w in name_words(name) if len(w) > 1}
+        if not words.isdisjoint(LEFT_OUT_WORDS) and (
+                words <= LEFT_OUT_WORDS | PART_WORDS or not words.isdisjoint(READERS_WORDS) and words.isdisjoint(STATES)):
+            return True
+    return False
+
+
+def wrongly_marked(found: list[tuple[int, tuple[int, ...], tuple[int, ...]]], certain: list[bool], titled: set[int],
+                   article_marks: list[tuple[int, ...]]) -> set[int]:
+    """The marked elements that hold the main text after all.
+
+    ``found`` has the running text of each block, in characters, with the marked
+    elements and the articles around it. An element is kept when it holds the
+    page's article or most of the running text; one that is ``certain`` to be
+    something else by its name must hold the title along with most text.
+    """
+    kept: set[int] = set()
+    sizes = [0.0] * len(article_marks)
+    for size, _, articles in found:
+        for article in articles:
+            sizes[article] += size
+    if any(sizes):
+        # Teasers and comments can be articles too: in parts to leave out they
+        # count a tenth, and must outweigh the text outside such parts.
+        weights = [size * 0.1 ** sum(certain[m] for m in marks) for size, marks in zip(sizes, article_marks)]
+        best = weights.index(max(weights))
+        outside = sum(size for size, marks, _ in found if not any(certain[m] for m in marks))
+        if weights[best] > outside or not any(certain[m] for m in article_marks[best]):
+            kept.update(article_marks[best])
+    while True:
+        total, held = 0, defaultdict(int)
+        for size, marks, _ in found:
+            left_out = [m for m in marks if certain[m] and m not in kept]
+            if not left_out:
+                total += size
+                for m in marks:
+                    held[m] += size
+            elif len(left_out) == 1:
+                held[left_out[0]] += size
+        more = {m for m, size in held.items() if m not in kept
+                and (m in titled and size > total if certain[m] else 2 * size > total)}
+        if not more:
+            return kept
+        kept |= more
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """The text blocks of a page outside menus, adverts and the like, each with
     the generalised path of the elements around it, in page order."""
-    stack: list[tuple[str, str, bool]] = []  # tag, generalised name, left out
+    # Tag, generalised name, unread, in a link, marked elements and articles around.
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...], tuple[int, ...]]] = []
     out: list[tuple[tuple[str, ...], str]] = []
+    found: list[tuple[int, tuple[int, ...], tuple[int, ...]]] = []
+    certain: list[bool] = []
+    titled: set[int] = set()
     text: list[str] = []
+    article_marks: list[tuple[int, ...]] = []
+    running = 0
 
     def flush() -> None:
+        nonlocal running
         words = " ".join(unescape("".join(text)).split())
         if words:
             out.append((tuple(s[1] for s in stack if s[0] in CONTAINERS), words))
+            found.append((running, *(stack[-1][4:] if stack else ((), ()))))
         text.clear()
+        running = 0
 
     for kind, name, attributes in tokens(html):
-        hidden = bool(stack) and stack[-1][2]
+        unread = bool(stack) and stack[-1][2]
         if kind == "text":
-            if not hidden:
+            if not unread:
                 text.append(name)
+                if not stack or not stack[-1][3]:
+                    running += len(name.strip())
             continue
-        if name == "br" and not hidden:
+        if name == "br" and not unread:
             text.append(" ")
         if name in BLOCKS:
             flush()
@@ -112,15 +182,25 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
                 break
             if stack[depth][0] in CONTAINERS or stack[depth][0] in ("ul", "ol", "table", "dl"):
                 break
-        hidden = bool(stack) and stack[-1][2]
-        marks = " ".join(m[2].strip("\"'") for m in ATTRIBUTE.finditer(attributes)) if attributes else ""
-        words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", marks).lower()) if marks else []
+        unread, link, marks, articles = stack[-1][2:] if stack else (False, False, (), ())
+        names = " ".join(m[2].strip("\"'") for m in ATTRIBUTE.finditer(attributes)) if attributes else ""
+        words = name_words(names) if names else []
         generalised = name + "".join(f".{w}" for w in dict.fromkeys(words))
-        content = name in ("html", "body", "main", "article")
-        stack.append((name, generalised, hidden or name in LEFT_OUT_TAGS
-                      or not content and not LEFT_OUT_WORDS.isdisjoint(words)))
+        if name in ("main", "article"):
+            articles += (len(article_marks),)
+            article_marks.append(marks)
+        elif name not in ("html", "body"):
+            by_word = not LEFT_OUT_WORDS.isdisjoint(words)
+            if name in LEFT_OUT_TAGS or by_word:
+                marks += (len(certain),)
+                certain.append(name in LEFT_OUT_TAGS and name != "form" or by_word and names_left_out(names))
+        if name == "h1":
+            titled.update(marks)
+        stack.append((name, generalised, unread or name in UNREAD_TAGS, link or name == "a" and "href" in attributes.lower(),
+                      marks, articles))
     flush()
-    return out
+    kept = wrongly_marked(found, certain, titled, article_marks) if certain else set()
+    return [block for block, (_, marks, _) in zip(out, found) if kept.issuperset(marks)]
 
 
 def best_container(page: list[tuple[tuple[str, ...], str]]) -> tuple[str, float]:

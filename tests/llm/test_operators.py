@@ -188,6 +188,17 @@ def test_main_text(spark):
     assert got[3].text == "" and got[5].text == "plain" and got[1].n_chars == len(got[1].text)
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='content has-sidebar'>{}</div>", "<div class='no-sidebar'>{}</div>", "<div id=page class=header-fixed>{}</div>",
+    "<form action=/>{}</form>", "<form><div class='post comments-open'>{}</div></form>"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+def test_layout_wrappers_keep_the_main_text(wrapper, article):
+    text = "<p>" + "word " * 40 + "</p>"
+    others = "<div class=sidebar><p>Latest</div><div id=comments><article>" + "liked it " * 60 + "</article></div>"
+    page = html_text.blocks("<nav><a href=/>Menu</a></nav>" + wrapper.format(article.format(text) + others) + "<footer>(c)</footer>")
+    assert [found for _, found in page] == [" ".join(["word"] * 40)]
+
+
 def test_toxicity_of_held_out_texts():
     """Made-up texts; 'blargh' and words starting with 'zork' stand for insults."""
     r = random.Random(1)
