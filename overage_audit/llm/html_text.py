@@ -5,7 +5,8 @@ all of them. Each page scores its containers by the running text they hold
 and names the best one by its generalised path: tags with their classes,
 digits removed. In Spark, the pages of a host vote on these paths; each page
 is then extracted again from the winning path. A page without it falls back
-on its own best container.
+on its own best container. The place found is widened to the whole article,
+so that a title or a lead beside the longest part stays with it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = set("article body div main section td".split())
 # Hold no text of the page.
 UNREAD_TAGS = set("button head iframe noscript object script select style svg template textarea title".split())
@@ -134,12 +136,13 @@ def wrongly_marked(found: list[tuple[int, tuple[int, ...], tuple[int, ...]]], ce
         kept |= more
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page outside menus, adverts and the like, each with
-    the generalised path of the elements around it, in page order."""
+def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
+    """The text blocks of a page outside menus, adverts and the like, in page
+    order: the generalised path of the elements around each, its text, and
+    whether it is only links, as in a menu without a name."""
     # Tag, generalised name, unread, in a link, marked elements and articles around.
     stack: list[tuple[str, str, bool, bool, tuple[int, ...], tuple[int, ...]]] = []
-    out: list[tuple[tuple[str, ...], str]] = []
+    out: list[tuple[tuple[str, ...], str, bool]] = []
     found: list[tuple[int, tuple[int, ...], tuple[int, ...]]] = []
     certain: list[bool] = []
     titled: set[int] = set()
@@ -151,7 +154,8 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         nonlocal running
         words = " ".join(unescape("".join(text)).split())
         if words:
-            out.append((tuple(s[1] for s in stack if s[0] in CONTAINERS), words))
+            out.append((tuple(s[1] for s in stack if s[0] in CONTAINERS), words,
+                        not running and not any(s[0] in HEADINGS for s in stack)))
             found.append((running, *(stack[-1][4:] if stack else ((), ()))))
         text.clear()
         running = 0
@@ -190,8 +194,10 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             articles += (len(article_marks),)
             article_marks.append(marks)
         elif name not in ("html", "body"):
-            by_word = not LEFT_OUT_WORDS.isdisjoint(words)
-            if name in LEFT_OUT_TAGS or by_word:
+            if articles:  # its header has the title
+                names = re.sub("header", "", names, flags=re.I)
+            by_word = not LEFT_OUT_WORDS.isdisjoint(name_words(names) if articles else words)
+            if name in LEFT_OUT_TAGS and not (articles and name == "header") or by_word:
                 marks += (len(certain),)
                 certain.append(name in LEFT_OUT_TAGS and name != "form" or by_word and names_left_out(names))
         if name == "h1":
@@ -203,12 +209,12 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return [block for block, (_, marks, _) in zip(out, found) if kept.issuperset(marks)]
 
 
-def best_container(page: list[tuple[tuple[str, ...], str]]) -> tuple[str, float]:
+def best_container(page: list[tuple[tuple[str, ...], str, bool]]) -> tuple[str, float]:
     """Path and score of the container with the most running text. Text counts
     in full where it stands and a tenth less with each step outwards, so a
     container wins over one inside it only by what else it holds."""
     scores: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, text in page:
+    for path, text, _ in page:
         for up in range(len(path)):
             scores[path[:len(path) - up]] += len(text) * 0.9 ** up
     if not scores:
@@ -217,15 +223,20 @@ def best_container(page: list[tuple[tuple[str, ...], str]]) -> tuple[str, float]
     return "/".join(best), scores[best]
 
 
-def text_at(page: list[tuple[tuple[str, ...], str]], path: str | None) -> str:
-    """Blocks inside ``path``, joined by empty lines; when the page has none,
-    those of its own best container."""
+def text_at(page: list[tuple[tuple[str, ...], str, bool]], path: str | None) -> str:
+    """Text of the article around ``path``, its blocks joined by empty lines;
+    when the page has no such path, around its own best container.
+
+    The article is the outermost article or main element there. Without one it
+    is all of the page but menus elsewhere, as other parts are left out already.
+    """
     for place in (path, best_container(page)[0]):
         steps = tuple(place.split("/")) if place else ()
-        found = [text for at, text in page if at[:len(steps)] == steps]
-        if found:
-            return "\n\n".join(found)
-    return ""
+        if any(at[:len(steps)] == steps for at, _, _ in page):
+            break
+    article = next((steps[:i + 1] for i, step in enumerate(steps) if step.split(".")[0] in ("article", "main")), ())
+    return "\n\n".join(text for at, text, only_links in page if at[:len(article)] == article
+                       and (article or not only_links or at[:len(steps)] == steps))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

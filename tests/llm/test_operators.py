@@ -196,7 +196,20 @@ def test_layout_wrappers_keep_the_main_text(wrapper, article):
     text = "<p>" + "word " * 40 + "</p>"
     others = "<div class=sidebar><p>Latest</div><div id=comments><article>" + "liked it " * 60 + "</article></div>"
     page = html_text.blocks("<nav><a href=/>Menu</a></nav>" + wrapper.format(article.format(text) + others) + "<footer>(c)</footer>")
-    assert [found for _, found in page] == [" ".join(["word"] * 40)]
+    assert [found for _, found, _ in page] == [" ".join(["word"] * 40)]
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><div class=lead>Lead</div><div class=body>{}</div></article>",
+    "<main><header class=entry-header><h1>Title</h1></header><p>Lead</p><article>{}</article></main>",
+    "<div class=post><h1><a href=/>Title</a></h1><div class=lead>Lead</div><div class=share>Share</div><div class=body>{}</div></div>",
+    "<h1>Title</h1><div class=lead>Lead</div><div class=body>{}</div><ul><li><a href=/>More</a></ul>"])
+def test_title_and_lead_stay_with_the_text(spark, page):
+    """Also on a short page whose host has much longer ones."""
+    texts = [" ".join(["word"] * n) for n in (20, 5000, 5000)]
+    pages = [(i, "http://h/", "<nav>Menu</nav>" + page.format(t) + "<footer>(c)</footer>") for i, t in enumerate(texts)]
+    got = html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "Title\n\nLead\n\n" + t for i, t in enumerate(texts)}
 
 
 def test_toxicity_of_held_out_texts():
