@@ -26,7 +26,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overage_audit.llm.common import materialize
@@ -116,23 +116,28 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _row_name(id_col: str, text_col: str) -> list[Column]:
+    """What tells rows apart: id, and a hash of the text as rows may share an id."""
+    return [F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version")]
+
+
 def _profiles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per text: id, size of its set, a hash that names the set, sketch and keys."""
+    """Per text: id, version, size of its set, a hash that names the set, sketch and keys."""
     numbers = pa.list_(pa.int64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                sets = shingle_sets(part.column(1).to_pylist())
+                sets = shingle_sets(part.column(2).to_pylist())
                 names = [int(np.bitwise_xor.reduce(mix(s + np.uint64(len(s)))).view(np.int64)) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(names, pa.int64()),
+                    [part.column(0), part.column(1), pa.array(map(len, sets), pa.int64()), pa.array(names, pa.int64()),
                      pa.array([parity_sketch(s) for s in sets], numbers),
                      pa.array([k.view(np.int64) for k in join_keys(sets)], numbers)],
-                    ["id", "n", "set", "sketch", "keys"])
+                    ["id", "version", "n", "set", "sketch", "keys"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id long, n long, set long, sketch array<long>, keys array<long>")
+    return docs.select(*_row_name(id_col, text_col), F.col(text_col).alias("text")).mapInArrow(
+        run, "id long, version long, n long, set long, sketch array<long>, keys array<long>")
 
 
 def _can_link(a: str, b: str) -> str:
@@ -145,10 +150,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, t
     """The ``pairs`` (``a``, ``b``) of sets that are similar, by their texts."""
     pairs = materialize(pairs, "candidates")
     wanted = materialize(
-        pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("id", "set"), "wanted")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+        pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("id", "version", "set"),
+        "wanted")
+    texts = docs.select(*_row_name(id_col, text_col), F.col(text_col).alias("text"))
     texts = materialize(
-        keep_possible(texts, "id", wanted.select("id")).join(wanted, "id").select("set", "text").dropDuplicates(["set"]),
+        keep_possible(texts, "id", wanted.select("id")).join(wanted, ["id", "version"]).select("set", "text")
+        .dropDuplicates(["set"]),
         "texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,18 +211,13 @@ def _cross_pairs(profiles: DataFrame, sets: DataFrame, families: DataFrame) -> D
     ).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, ``n_shingles`` and ``component_id``, the
-    smallest id it reaches over links of similarity 0.8 or more.
-
-    Null and empty texts have no shingles and are linked with nothing. Texts
-    with equal sets are one to the join and always end up together; repeated
-    ids keep a row each.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per row of ``docs``: id, version, size of its set and component."""
     profiles = materialize(_profiles(docs, id_col, text_col), "profiles")
     sets = materialize(
         profiles.filter("n > 0").groupBy("set").agg(
-            F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sets")
+            F.min(F.struct("id", "version")).alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
+        ).select("set", "first.id", "first.version", "n", "sketch"), "sets")
     family = _verified(_family_links(profiles, sets), sets, docs, id_col, text_col)
     families = connected_components(family)
     cross = _verified(_cross_pairs(profiles, sets, families), sets, docs, id_col, text_col)
@@ -226,11 +228,25 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lowest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     named = materialize(placed.join(lowest, "component").select("set", "component_id"), "components")
     return profiles.join(named, "set", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+        "id", "version", "n", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: id, ``n_shingles`` and ``component_id``, the
+    smallest id it reaches over links of similarity 0.8 or more.
+
+    Null and empty texts have no shingles and are linked with nothing. Texts
+    with equal sets are one to the join and always end up together; repeated
+    ids keep a row each, grouped by its own text.
+    """
+    return _grouped(docs, id_col, text_col).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
 
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without near-duplicates: of each group, the smallest id stays."""
-    groups = materialize(similar_groups(docs, id_col, text_col), "similar-groups")
-    others = groups.filter(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
-    return drop_members(docs, id_col, others)
+    """``docs`` without near-duplicates: of each group, the smallest id stays.
+    Rows that share an id are dropped or kept each by its own text."""
+    groups = materialize(_grouped(docs, id_col, text_col), "similar-groups")
+    others = groups.filter("component_id <> id").select(F.struct("id", "version").alias("name")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(*_row_name(id_col, text_col)).alias("name"))
+    return drop_members(rows, "name", others).select("doc.*")

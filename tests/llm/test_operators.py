@@ -245,3 +245,12 @@ def test_drop_similar_keeps_columns(spark):
     docs = documents(spark, [words(1, 80), words(1, 80) + " more", None, "", words(2, 80)])
     kept = ngram_join.drop_similar(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    texts = [words(i, 80) for i in range(16)]
+    rows = [(i // 2, t) for i, t in enumerate(texts)] + [(100 + i // 2, t + " more") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (100, words(99, 80))], "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in ngram_join.similar_groups(docs).collect())
+    assert got == sorted([(i, i % 100) for i, _ in rows] + [(100, 100)])
+    assert sorted(ngram_join.drop_similar(docs).collect()) == sorted([*rows[:16], (100, words(99, 80))])
