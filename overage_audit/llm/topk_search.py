@@ -32,7 +32,7 @@ DEPTHS = (0.1, 0.3, 0.6)
 # A query stops when at most this share of the candidates is left.
 FEW = 0.02
 
-RESULT = "query_id long, vec_id long, score long"
+RESULT = "query_id long, version long, vec_id long, score long"
 
 
 def _bounds(lists: np.ndarray, values: np.ndarray, depth: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +48,7 @@ def _bounds(lists: np.ndarray, values: np.ndarray, depth: int, queries: np.ndarr
 
 def block_top(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, ids: np.ndarray,
               k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query, the ids and scores of its ``k`` best candidates; ties go
+    """For each query, its place among ``queries`` and the ids and scores of its ``k`` best candidates; ties go
     to the smaller id and a query never finds its own id."""
     # Sums of whole numbers below 2**53 are exact in double precision.
     values, queries = values.astype(np.float64), queries.astype(np.float64)
@@ -71,7 +71,7 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, id
                 left = np.flatnonzero(can_qualify[:, column])
                 scores = values[left] @ step[open_queries[column]]
                 best = np.lexsort((ids[left], -scores))[:k]
-                yield step_ids[open_queries[column]], ids[left[best]], scores[best].astype(np.int64)
+                yield start + open_queries[column], ids[left[best]], scores[best].astype(np.int64)
             open_queries = open_queries[~done]
 
 
@@ -83,7 +83,9 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id",
     Components count as ``floor(scale * x)``. Vectors that are null or hold a
     null or non-finite component take no part. Vectors meet only others of
     their length; a query without such gets no rows. Ties go to the smaller
-    id. Rows that repeat an id count as candidates one by one.
+    id. Rows that repeat an id count as candidates one by one. Those that ask
+    count once for each distinct vector, and each of these gets its own ``k``
+    rows, ranked from 1.
     """
     whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("int"))
     finite = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
@@ -97,7 +99,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id",
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         return side.select(
-            "id", "v", F.size("v").alias("width"),
+            "id", "v", F.xxhash64("v").alias("version"), F.size("v").alias("width"),
             F.pmod(F.xxhash64("id"), F.lit(own_blocks).cast("long")).alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))).alias(other),
         ).groupBy("width", "block", "query_block")
@@ -109,18 +111,20 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id",
             return flat.reshape(len(ids), -1) if len(flat) else np.zeros((len(ids), 1)), ids
 
         if not asked.num_rows or not candidates.num_rows:
-            return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
+            return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "version", "vec_id", "score")})
         found = list(block_top(*matrix(asked), *matrix(candidates), k))
+        query = np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64)
         return pa.table({
-            "query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64),
+            "query_id": asked["id"].to_numpy()[query],
+            "version": asked["version"].to_numpy()[query],
             "vec_id": np.concatenate([f[1] for f in found]),
             "score": np.concatenate([f[2] for f in found]),
         })
 
-    found = dealt(rows.filter("asks"), "query_block", query_blocks, "block", blocks).cogroup(
+    found = dealt(rows.filter("asks").dropDuplicates(["id", "v"]), "query_block", query_blocks, "block", blocks).cogroup(
         dealt(rows, "block", blocks, "query_block", query_blocks)
     ).applyInArrow(search, RESULT)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

@@ -130,6 +130,13 @@ def test_top_k_is_exact(spark):
     assert topk_search.top_k(df.limit(0), "true").count() == 0
 
 
+def test_repeated_queries_find_all_their_matches(spark):
+    vectors = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), *((i, [float(i), float(-i)]) for i in range(1, 9))]
+    found = topk_search.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"), "vec_id = 0").collect()
+    want = [(n + 1, i, 256 * 256 * i * sign) for sign, best in ((1, (8, 7, 6, 5, 4)), (-1, (1, 2, 3, 4, 5))) for n, i in enumerate(best)]
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == sorted(want)
+
+
 def test_bpe_equals_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
