@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from overage_audit.llm import bpe_codec, exact_dedup, html_text, ngram_join, site_quality, source_mix, token_counts, topk_search, toxicity, warc
+from overage_audit.llm import bpe_codec, exact_dedup, html_text, ngram_join, simhash, site_quality, source_mix, token_counts, topk_search, toxicity, warc
 from overage_audit.llm.common import table
 
 
@@ -65,3 +65,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to."""
     return ngram_join.similar_groups(table(spark, folder, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash and the group of documents with similar ones."""
+    return simhash.similar_groups(table(spark, folder, "documents"))
