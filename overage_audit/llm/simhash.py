@@ -79,14 +79,30 @@ def meetings(heads: np.ndarray, prints: np.ndarray, head_bits: int) -> np.ndarra
     owners, meeting = owners[order], variants[chosen][order]
     starts = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1]]))
     smallest = np.repeat(owners[starts], np.diff(np.append(starts, len(owners))))
-    return np.unique(np.stack([smallest, owners], axis=1)[smallest != owners], axis=0)
+    pairs = np.unique(np.stack([smallest, owners], axis=1)[smallest != owners], axis=0)
+    return pairs[np.bitwise_count(pairs[:, 0] ^ pairs[:, 1]) <= 2 * HALF_RADIUS]
+
+
+def contracted(pairs: np.ndarray) -> np.ndarray:
+    """Pairs (smallest, other) that connect the same numbers as ``pairs``, one for each other."""
+    numbers, ends = np.unique(pairs, return_inverse=True)
+    ends, label, before = ends.reshape(-1, 2), np.arange(len(numbers)), None
+    while before is None or (label != before).any():
+        before, label = label, label.copy()
+        for side in (0, 1):
+            np.minimum.at(label, before[ends[:, side]], before[ends].min(axis=1))
+            np.minimum.at(label, ends[:, side], before[ends].min(axis=1))
+        label = label[label]
+    others = label != np.arange(len(numbers))
+    return np.stack([numbers[label], numbers], axis=1)[others]
 
 
 def similar_prints(prints: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between the distinct numbers in ``prints``' only
-    column: any two that differ in at most four bits are connected by links,
-    and a link joins only such. Of those that share a variant, each is linked
-    to the smallest, so a large family has no link for each of its pairs."""
+    """Links (``a``, ``b``) that connect the distinct numbers in ``prints``'
+    only column exactly as far as steps of at most four differing bits do.
+    Where many meet, each is linked to the smallest it reaches there. Families
+    meet again and again, mostly with the same links, so these stay about as
+    many as their members."""
     name = prints.columns[0]
     head_bits = min(32, max(1, prints.count().bit_length() - 6))
     masks = F.array(*[F.lit(int(m)) for m in flips(head_bits, HALF_RADIUS)])
@@ -98,7 +114,7 @@ def similar_prints(prints: DataFrame) -> DataFrame:
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(rows: np.ndarray) -> pa.RecordBatch:
-            a, b = meetings(rows[0], rows[1], head_bits).T.view(np.int64)
+            a, b = contracted(meetings(rows[0], rows[1], head_bits)).T.view(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
         held = np.empty((2, 0), np.uint64)
@@ -111,8 +127,7 @@ def similar_prints(prints: DataFrame) -> DataFrame:
         if held.size:
             yield links(held)
 
-    found = emitted.mapInArrow(meet, "a long, b long").distinct()
-    return found.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2 * HALF_RADIUS)
+    return emitted.mapInArrow(meet, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

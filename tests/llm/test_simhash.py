@@ -66,7 +66,7 @@ def test_links_connect_all_close_numbers(spark):
     prints = sorted(prints)
     signed = spark.createDataFrame([(p - 2**64 if p >> 63 else p,) for p in prints], "p long")
     links = [(a % 2**64, b % 2**64) for a, b in simhash.similar_prints(signed).collect()]
-    assert all(0 < (a ^ b).bit_count() <= 4 for a, b in links)
+    assert len(links) < 3 * len(prints)
     place, low = {p: i for i, p in enumerate(prints)}, list(range(len(prints)))
     for _ in prints:
         for a, b in links:
@@ -74,6 +74,19 @@ def test_links_connect_all_close_numbers(spark):
     assert low == lowest_reachable(prints)
 
 
+def test_meetings_are_close():
+    """Every pair met differs in one to four bits, and contraction keeps what is connected."""
+    r = np.random.default_rng(6)
+    flips = (np.uint64(1) << r.integers(0, 56, (300, 3)).astype(np.uint64)).sum(axis=1)
+    prints = np.unique(np.uint64(0xABCD << 48) ^ flips)
+    pairs = simhash.meetings(np.full(len(prints), 0xAB, np.uint64), prints, 8)
+    assert len(pairs) > len(prints) and (np.bitwise_count(pairs[:, 0] ^ pairs[:, 1]) <= 4).all() and (pairs[:, 0] < pairs[:, 1]).all()
+    few = simhash.contracted(pairs)
+    assert len(few) < len(prints) and set(few.ravel().tolist()) == set(pairs.ravel().tolist())
+    chain = np.array([[i + 1, i] for i in range(50)], np.uint64)
+    assert simhash.contracted(chain).tolist() == [[0, i] for i in range(1, 51)]
+
+
 def test_a_common_key_is_joined_apart(spark):
     from overage_audit.llm.common import join_split
     rows = spark.range(6000).selectExpr("id", "if(id < 4000, 0, id) as k")
