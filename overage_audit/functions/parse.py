@@ -10,9 +10,8 @@ from overage_audit.functions.text import is_blank
 # A usage cell, after removing surrounding spaces, must be a signed decimal
 # numeral with an optional exponent; 'NaN', 'Infinity' and commas fail.
 NUMBER_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Accepted date texts: ISO 'yyyy-mm-dd' and month-first 'm/d/yyyy'.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+# Accepted date texts: ISO 'yyyy-mm-dd' and month-first 'm/d/yyyy', from year 1 on.
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z|^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def number_value(c: Column) -> Column:
@@ -31,15 +30,9 @@ def date_value(c: Column) -> Column:
     The text must name a real calendar date (no 2/30); anything else,
     including 'yyyy-mm' or 'TBD', gives NULL.
     """
-    iso = c.rlike(ISO_DATE)
-    us = c.rlike(US_DATE)
-    y = F.when(iso, F.regexp_extract(c, ISO_DATE, 1)).when(us, F.regexp_extract(c, US_DATE, 3)).cast("int")
-    m = F.when(iso, F.regexp_extract(c, ISO_DATE, 2)).when(us, F.regexp_extract(c, US_DATE, 1)).cast("int")
-    d = F.when(iso, F.regexp_extract(c, ISO_DATE, 3)).when(us, F.regexp_extract(c, US_DATE, 2)).cast("int")
-    month_ok = (y >= 1) & m.between(1, 12) & (d >= 1)
-    first = F.when(month_ok, F.make_date(y, m, F.lit(1)))
-    day_ok = d <= F.dayofmonth(F.last_day(first))
-    return F.when(month_ok & day_ok, F.make_date(y, m, d))
+    month, day, year = (F.split_part(c, F.lit("/"), F.lit(i)) for i in (1, 2, 3))
+    iso = F.when(F.contains(c, F.lit("/")), F.concat_ws("-", year, month, day)).otherwise(c)
+    return F.when(c.rlike(DATE_TEXT), iso.try_cast("date"))
 
 
 def is_bad_date(c: Column) -> Column:

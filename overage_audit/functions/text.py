@@ -18,5 +18,6 @@ def is_blank(c: Column) -> Column:
 
 
 def too_long(c: Column, width: int) -> Column:
-    """More than ``width`` characters (Unicode code points, nothing trimmed)."""
-    return F.char_length(c) > width
+    """More than ``width`` characters (Unicode code points, nothing trimmed),
+    not all of them spaces."""
+    return (F.char_length(c) > width) & ~is_blank(c)

@@ -54,9 +54,8 @@ def classify_by_claim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_cte(spark: SparkSession, folder: str) -> DataFrame:
-    """The usage-rule listing reached through Spark SQL, for teams that query
-    the labels in SQL; the rule itself stays in one place."""
-    return spark.sql("SELECT * FROM {labels}", labels=classify_charges(spark, folder))
+    """Disputed charges per usage label, by the rule written in SQL over the two tables."""
+    return spark.sql(classify.CLASSIFY_SQL, overages=tables.charges(spark, folder), credits=tables.claims(spark, folder))
 
 
 def flag_invalid(spark: SparkSession, folder: str) -> DataFrame:

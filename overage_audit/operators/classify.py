@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overage_audit.config import INVALID, OVERCHARGE, RATE
+from overage_audit.config import INVALID, OVERCHARGE, RATE, VALID
 from overage_audit.functions import rules
 
 LISTING_COLUMNS = (
@@ -34,6 +34,21 @@ FLAG_COLUMNS = (
     "negotiated_cred",
 )
 
+# The usage rule as an analyst writes it, over the two tables; counts per label.
+CLASSIFY_SQL = f"""
+WITH measured AS (
+  SELECT o.allowance, o.true_usage, o.data_overage, ceil(o.data_overage / {RATE}) AS billed_gb,
+         CASE WHEN o.true_usage <= o.allowance THEN 0 ELSE ceil(o.true_usage - o.allowance) END AS true_gb
+  FROM {{overages}} o JOIN {{credits}} c ON c.overage_id = o.overage_id
+),
+labelled AS (
+  SELECT CASE WHEN allowance >= true_usage AND true_gb = 0 THEN '{INVALID}'
+              WHEN true_gb < billed_gb AND true_gb > 0 THEN '{OVERCHARGE}'
+              WHEN true_gb >= billed_gb AND try_multiply(true_gb, {RATE}L) >= data_overage THEN '{VALID}' END AS category
+  FROM measured
+)
+SELECT category, count(*) AS category_count FROM labelled GROUP BY category"""
+
 
 def with_measures(charges: DataFrame, rate: int = RATE) -> DataFrame:
     """Add billed_gb, true_gb, true_charge and the usage label to charges.

@@ -318,15 +318,15 @@ _VIOLATIONS = f"""
 violations AS (
   SELECT source_file, row_num, column_name, reason FROM (
     SELECT source_file, row_num, 'overage_id' AS column_name,
-           CASE WHEN {_f(_BLANK, 'overage_id')} THEN 'missing' WHEN length(overage_id) > 10 THEN 'too_long' END AS reason
+           CASE WHEN coalesce(overage_id, '') = '' THEN 'missing' WHEN length(overage_id) > 10 THEN 'too_long' END AS reason
     FROM overage_export
-    UNION ALL SELECT source_file, row_num, 'account_num', CASE WHEN length(account_num) > 50 THEN 'too_long' END
+    UNION ALL SELECT source_file, row_num, 'account_num', CASE WHEN length(account_num) > 50 AND trim(account_num) <> '' THEN 'too_long' END
     FROM overage_export
-    UNION ALL SELECT source_file, row_num, 'status_type', CASE WHEN length(status_type) > 50 THEN 'too_long' END
+    UNION ALL SELECT source_file, row_num, 'status_type', CASE WHEN length(status_type) > 50 AND trim(status_type) <> '' THEN 'too_long' END
     FROM overage_export
-    UNION ALL SELECT source_file, row_num, 'category', CASE WHEN length(category) > 50 THEN 'too_long' END
+    UNION ALL SELECT source_file, row_num, 'category', CASE WHEN length(category) > 50 AND trim(category) <> '' THEN 'too_long' END
     FROM overage_export
-    UNION ALL SELECT source_file, row_num, 'notes', CASE WHEN length(notes) > 500 THEN 'too_long' END
+    UNION ALL SELECT source_file, row_num, 'notes', CASE WHEN length(notes) > 500 AND trim(notes) <> '' THEN 'too_long' END
     FROM overage_export
     UNION ALL SELECT source_file, row_num, 'bill_cycle', CASE WHEN {_f(_BAD_DATE, 'bill_cycle')} THEN 'not_date' END
     FROM overage_export

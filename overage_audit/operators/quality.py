@@ -40,7 +40,7 @@ def _cell_rules() -> list[tuple[str, Column]]:
         ("account_num", F.when(too_long(c("account_num"), SHORT_TEXT_WIDTH), REASON_TOO_LONG)),
         (
             "overage_id",
-            F.when(key.isNull() | (key == ""), REASON_MISSING).when(too_long(key, KEY_WIDTH), REASON_TOO_LONG),
+            F.when(key.isNull() | (key == ""), REASON_MISSING).when(F.char_length(key) > KEY_WIDTH, REASON_TOO_LONG),
         ),
         ("status_type", F.when(too_long(c("status_type"), SHORT_TEXT_WIDTH), REASON_TOO_LONG)),
         ("bill_cycle", F.when(is_bad_date(c("bill_cycle")), REASON_NOT_DATE)),

@@ -17,7 +17,7 @@ PAIRS = {
     "usage_difference": (jobs.usage_difference, sql.USAGE_DIFFERENCE_SQL),
     "classify_charges": (jobs.classify_charges, sql.CLASSIFY_CHARGES_SQL),
     "classify_by_claim": (jobs.classify_by_claim, sql.CLASSIFY_BY_CLAIM_SQL),
-    "classify_cte": (jobs.classify_cte, sql.CLASSIFY_CHARGES_SQL),
+    "classify_cte": (jobs.classify_cte, sql.CATEGORY_COUNTS_SQL),
     "flag_invalid": (jobs.flag_invalid, sql.FLAG_INVALID_SQL),
     "category_counts": (jobs.category_counts, sql.CATEGORY_COUNTS_SQL),
     "claim_category_counts": (jobs.claim_category_counts, sql.CLAIM_CATEGORY_COUNTS_SQL),

@@ -8,13 +8,15 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from overage_audit.functions import rules
 from overage_audit.functions.money import money_value
 from overage_audit.functions.parse import date_value
 from overage_audit.operators import classify, reports
-from overage_audit.schemas import CREDITS_SCHEMA, OVERAGES_SCHEMA
+from overage_audit.operators.quality import check_column_types
+from overage_audit.schemas import CELL_COLUMNS, CREDITS_SCHEMA, OVERAGES_SCHEMA
 
 # key, account, status, charge, allowance, billed GB, true GB, asked, stored label, obtained
 EDGE = [
@@ -184,3 +186,25 @@ def test_cells_may_not_end_in_a_line_break(spark):
     got = df.select(money_value(F.col("m")), date_value(F.col("d"))).collect()
     assert tuple(got[0]) == (None, None) and None not in tuple(got[1])
 
+
+
+def test_cells_of_spaces_break_no_rule(spark):
+    """Only the key may not be blank. Rows made up for the test."""
+    blank = {c: " " * (600 if c == "notes" else 60) for c in CELL_COLUMNS if c != "overage_id"}
+    rows = spark.createDataFrame([
+        Row(source_file="f", row_num=2, overage_id="K1", **blank),
+        Row(source_file="f", row_num=3, overage_id=" " * 11, **blank),
+        Row(source_file="f", row_num=4, overage_id="", **{**blank, "status_type": "x" + " " * 50}),
+    ])
+    found = sorted((r["row_num"], r["column_name"], r["reason"]) for r in check_column_types(rows).collect())
+    assert found == [(3, "overage_id", "too_long"), (4, "overage_id", "missing"), (4, "status_type", "too_long")]
+
+
+@pytest.mark.parametrize("text, value", [
+    ("2026-03-01", "2026-03-01"), ("3/1/2026", "2026-03-01"), ("03/01/2026", "2026-03-01"), ("12/31/0001", "0001-12-31"),
+    ("2024-02-29", "2024-02-29"), *((bad, None) for bad in (
+        "2026-02-29", "2/30/2026", "13/1/2026", "0/1/2026", "2026-3-1", "2026-03", "3/1/26", "3/2026", "0000-01-01", "1/1/0000",
+        " 2026-03-01", "2026-03-01 ", "2026-03-01\n", "2026-03-01T00:00", "1/2/2026/3", "TBD", "", None))])
+def test_dates(spark, text, value):
+    got = spark.createDataFrame([(text,)], "c string").select(date_value(F.col("c")).cast("string")).first()[0]
+    assert got == value
