@@ -376,6 +376,12 @@ def csv_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFram
     return load.loaded_with_files(load.csv_load(spark, folder, _root(spark, "csv_load", folder), strict))
 
 
+def csv_whole_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of export CSV files in order of arrival; one bad row or a
+    key already stored refuses its whole file. Returns the loaded rows."""
+    return _loaded(load.whole_file_load(spark, folder, _root(spark, "csv_whole_file_load", folder)))
+
+
 def export_reload(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Rebuild both tables from the full export, replacing any earlier load."""
     store = load.reload(spark, tables.export(spark, folder), _root(spark, "export_reload", folder), strict)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overage_audit.operators import ingest
+from overage_audit.operators.whole_files import file_verdicts
 from overage_audit.schemas import CREDIT_COLUMNS, LOADED_COLUMNS, OVERAGE_COLUMNS
 from overage_audit.sources.csv_export import read_export_csv
 from overage_audit.sources.store import APPEND, OVERWRITE, SnapshotStore
@@ -23,6 +24,7 @@ QUARANTINE = "quarantine"
 STAGING = "staging"
 APPLIED_FILES = "applied_files"
 MERGED = "merged"
+REFUSED_FILES = "refused_files"
 
 
 class RejectedRows(ValueError):
@@ -77,6 +79,30 @@ def csv_load(spark: SparkSession, csv_root: str, root: str, strict: bool = False
         rows.unpersist()
 
 
+def whole_file_load(spark: SparkSession, csv_root: str, root: str) -> SnapshotStore:
+    """Load the CSV files under ``csv_root`` in order of arrival, each whole or not at all.
+
+    One bad row, a key twice in the file or a key that an earlier file stored
+    refuses a file; later files are still loaded. Both tables and the list of
+    refused files with their reasons are committed in one version.
+    """
+    store = SnapshotStore(spark, root)
+    staged = _stage(store, ingest.assess_cells(read_export_csv(spark, csv_root, row_numbers=False)))
+    store.commit({REFUSED_FILES: file_verdicts(staged)}, {REFUSED_FILES: OVERWRITE}, {"step": "verdicts"})
+    verdicts = store.read(REFUSED_FILES)
+    accepted = ingest.accepted_rows(staged.join(verdicts.where(F.size("reasons") == 0), "source_file", "left_semi"))
+    store.commit(
+        {
+            OVERAGES: accepted.select(*OVERAGE_COLUMNS),
+            CREDITS: accepted.select(*CREDIT_COLUMNS),
+            REFUSED_FILES: verdicts.where(F.size("reasons") > 0),
+        },
+        {OVERAGES: OVERWRITE, CREDITS: OVERWRITE, REFUSED_FILES: OVERWRITE},
+        {"step": "whole_file_load"},
+    )
+    return store
+
+
 def loaded_with_files(store: SnapshotStore) -> DataFrame:
     """The rows of the last full load, each with the file it came from."""
     return ingest.accepted_rows(store.read(STAGING), "source_file")

@@ -5,6 +5,7 @@ position. The file content is made up for the test."""
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -86,3 +87,33 @@ def test_strict_folder_load(spark, tmp_path):
     with pytest.raises(load.RejectedRows):
         load.csv_load(spark, str(files), str(tmp_path / "refused"), strict=True)
     assert SnapshotStore(spark, str(tmp_path / "refused")).commits() == []
+
+
+def _plain_whole_file_load(files):
+    """Names and keys of accepted files, taking ``files`` (name, keys, sound) one by one."""
+    stored, accepted = set(), []
+    for name, keys, sound in files:
+        if sound and len(set(keys)) == len(keys) and not stored & set(keys):
+            stored |= set(keys)
+            accepted.append(name)
+    return accepted, stored
+
+
+def test_files_load_whole_in_order_of_arrival(spark, tmp_path):
+    """A chain of conflicts, where each second file is refused, and many files with few keys."""
+    r = random.Random(2)
+    files = [(f"chain-{i:02}.csv", [f"C{i}", f"C{i + 1}"], True) for i in range(9)]
+    files += [(f"f{r.randrange(1000):03}-{i}.csv", [f"K{r.randrange(60)}" for _ in range(r.randint(1, 4))], r.random() < 0.8) for i in range(50)]
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i, (name, keys, sound) in enumerate(files):
+        _write(folder / name, *[_row(k) for k in keys[:-1]], _row(keys[-1], **({} if sound else {"allowance": "ten"})))
+        os.utime(folder / name, (1_700_000_000 + i, 1_700_000_000 + i))
+    accepted, stored = _plain_whole_file_load(files)
+    store = load.whole_file_load(spark, str(folder), str(tmp_path / "out"))
+    assert sorted(x["overage_id"] for x in store.read(load.OVERAGES).collect()) == sorted(stored)
+    assert store.read(load.CREDITS).count() == len(stored)
+    refused = {x["source_file"]: x["reasons"] for x in store.read(load.REFUSED_FILES).collect()}
+    assert sorted(refused) == sorted(name for name, _, _ in files if name not in accepted)
+    assert refused["chain-01.csv"] == ["stored_key"] and "chain-02.csv" in accepted
+    assert all(("not_number" in refused[name]) != sound for name, _, sound in files if name in refused)
