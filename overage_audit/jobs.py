@@ -15,9 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from overage_audit.config import input_tag, job_root
-from overage_audit.operators import accounts, approx, classify, feed, ingest, model, outcomes, quality, reports
-from overage_audit.plans import audit, load
-from overage_audit.sources import tables
+from overage_audit.operators import accounts, approx, classify, feed, ingest, matching, model, outcomes, quality, reports, trends
+from overage_audit.plans import audit, load, periods
+from overage_audit.sources import catalog, tables
 from overage_audit.streaming import feed_stream
 
 
@@ -344,6 +344,31 @@ def recovery_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
         tables.charges(spark, folder), tables.claims(spark, folder), tables.updates(spark, folder))
 
 
+def over_reporting_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: the bill cycle from which on the carrier's usage differs most from before."""
+    return trends.over_reporting_onset(tables.charges(spark, folder))
+
+
+def dispute_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per usage label and day: the share of disputes not yet completed, open ones counted too."""
+    return trends.dispute_time_curve(tables.charges(spark, folder), tables.claims(spark, folder), tables.updates(spark, folder))
+
+
+def mistyped_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored charges that exported or fed keys without a charge may mean, at most one typo away."""
+    return matching.mistyped_keys(tables.export(spark, folder), tables.updates(spark, folder), tables.charges(spark, folder))
+
+
+def decision_basis(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dispute change with the charge as it read then, and its label then and now."""
+    return matching.decision_basis(tables.updates(spark, folder), tables.charges(spark, folder), tables.export(spark, folder))
+
+
+def attempt_credits_received(spark: SparkSession, folder: str) -> DataFrame:
+    """Per negotiation attempt: credit gained, how much of it invoices carried, and since when."""
+    return matching.attempt_credits_received(tables.updates(spark, folder), tables.postings(spark, folder))
+
+
 def merged_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Disputes with the change feed applied (lazy, not persisted)."""
     return feed.merge_updates(tables.claims(spark, folder), tables.updates(spark, folder))
@@ -412,6 +437,19 @@ def export_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.upserted_charges(store)
 
 
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish charges and disputes as the SQL tables overages and credits; returns their columns with types and counts."""
+    catalog.publish_tables(
+        spark, tables.charges(spark, folder), tables.claims(spark, folder), _root(spark, "create_tables", folder))
+    return catalog.described_tables(spark)
+
+
+def overbilling_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Overbilled accounts and dollars for every span of bill cycles, from stored summaries that new cycles only add to."""
+    root = job_root(spark, "overbilling_by_period", input_tag(folder, tables.modified_at(spark, folder, tables.CHARGES)))
+    return periods.overbilling_by_period(spark, tables.charges(spark, folder), root)
+
+
 def category_write_back(spark: SparkSession, folder: str) -> DataFrame:
     """Write usage labels back to the disputes as a new snapshot."""
     return audit.write_back(

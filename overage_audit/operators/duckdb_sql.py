@@ -764,3 +764,130 @@ per AS (
   GROUP BY 1, 2
 )
 SELECT *, {_rate('credits_by_cat', 'overages_by_cat')} AS success_rate_by_cat FROM per"""
+
+
+def _described(table: str, source: str, columns: tuple[tuple[str, str], ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, CAST({i} AS INT) AS position, '{c}' AS column_name, '{t}' AS data_type, "
+        f"count(*) AS row_count, count({c}) AS filled FROM {source}" for i, (c, t) in enumerate(columns, 1))
+
+
+CREATE_TABLES_SQL = _described("overages", "overage_charges", (
+    ("overage_id", "varchar(10)"), ("account_num", "varchar(50)"), ("bill_cycle", "date"), ("data_overage", "decimal(10,2)"),
+    ("allowance", "double"), ("billed_usage", "double"), ("true_usage", "double"),
+)) + " UNION ALL " + _described("credits", "credit_claims", (
+    ("overage_id", "varchar(10)"), ("status_type", "varchar(50)"), ("asking_cred", "decimal(10,2)"), ("category", "varchar(50)"),
+    ("negotiated_cred", "decimal(10,2)"), ("notes", "varchar(500)"),
+))
+
+
+# Every split of every account, each with the squared deviations of its two parts.
+OVER_REPORTING_ONSET_SQL = """
+WITH g AS (
+  SELECT account_num, bill_cycle, round(billed_usage - true_usage, 2) AS gap FROM overage_charges
+  WHERE account_num IS NOT NULL AND bill_cycle IS NOT NULL AND billed_usage IS NOT NULL AND true_usage IS NOT NULL
+),
+whole AS (SELECT account_num, var_pop(gap) * count(*) AS cost FROM g GROUP BY 1 HAVING min(gap) < max(gap)),
+splits AS (
+  SELECT c.account_num, c.bill_cycle,
+         var_pop(gap) FILTER (WHERE g.bill_cycle < c.bill_cycle) * count(*) FILTER (WHERE g.bill_cycle < c.bill_cycle)
+         + var_pop(gap) FILTER (WHERE g.bill_cycle >= c.bill_cycle) * count(*) FILTER (WHERE g.bill_cycle >= c.bill_cycle) AS cost,
+         avg(gap) FILTER (WHERE g.bill_cycle < c.bill_cycle) AS gap_before,
+         avg(gap) FILTER (WHERE g.bill_cycle >= c.bill_cycle) AS gap_after
+  FROM (SELECT DISTINCT account_num, bill_cycle FROM g) c JOIN g ON g.account_num = c.account_num
+  GROUP BY 1, 2 HAVING min(g.bill_cycle) < c.bill_cycle
+),
+best AS (SELECT account_num, min(cost) AS least FROM splits GROUP BY 1)
+SELECT s.account_num, s.bill_cycle AS onset, gap_before, gap_after, 1 - s.cost / w.cost AS explained
+FROM splits s JOIN whole w ON w.account_num = s.account_num JOIN best b ON b.account_num = s.account_num
+WHERE s.cost - b.least <= 1e-9 * w.cost
+QUALIFY row_number() OVER (PARTITION BY s.account_num ORDER BY s.bill_cycle) = 1"""
+
+DISPUTE_TIME_CURVE_SQL = _JOINED + """
+, t AS (
+  SELECT overage_id, min(epoch_us(updated_at)) AS first,
+         min(epoch_us(updated_at)) FILTER (WHERE upper(rtrim(status_type)) = 'COMPLETED') AS done
+  FROM dispute_updates GROUP BY 1
+),
+d AS (
+  SELECT usage_category AS category, done IS NOT NULL AS completed,
+         CAST((coalesce(done, (SELECT max(epoch_us(updated_at)) FROM dispute_updates)) - first) // 86400000000 AS INT) AS day
+  FROM joined JOIN t ON t.overage_id = joined.overage_id
+),
+r AS (
+  SELECT e.category, e.day, (SELECT count(*) FROM d WHERE d.category IS NOT DISTINCT FROM e.category AND d.day >= e.day) AS at_risk,
+         count(*) AS completed
+  FROM d e WHERE completed GROUP BY 1, 2
+)
+SELECT category, day, at_risk, completed,
+       product(1 - completed / at_risk) OVER (PARTITION BY category ORDER BY day ROWS UNBOUNDED PRECEDING) AS not_completed
+FROM r"""
+
+# Keys within one insertion, deletion, replacement or swap of neighbours.
+MISTYPED_KEYS_SQL = f"""
+WITH k AS (
+  SELECT 'export' AS source, overage_id, account_num, {_f(_DATE, 'bill_cycle')} AS bill_cycle FROM overage_export
+  UNION SELECT 'feed', overage_id, NULL, NULL FROM dispute_updates
+),
+pairs AS (
+  SELECT DISTINCT k.source, k.overage_id, o.overage_id AS candidate_id, upper(trim(k.overage_id)) AS a, upper(trim(o.overage_id)) AS b
+  FROM k JOIN overage_charges o ON k.source = 'feed' OR (k.account_num = o.account_num AND k.bill_cycle = o.bill_cycle)
+  WHERE k.overage_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM overage_charges s WHERE s.overage_id = k.overage_id)
+    AND abs(length(upper(trim(k.overage_id))) - length(upper(trim(o.overage_id)))) <= 1
+)
+SELECT source, overage_id, candidate_id, CAST(CASE WHEN a = b THEN 0 ELSE 1 END AS INT) AS edits
+FROM pairs WHERE damerau_levenshtein(a, b) <= 1"""
+
+_LABEL = (
+    "CASE WHEN {a} >= {t} THEN 'INVALID' "
+    "WHEN ceil({t} - {a}) < ceil(CAST({d} AS DOUBLE) / 15) AND {t} > {a} THEN 'OVERCHARGE' "
+    "WHEN ceil({t} - {a}) >= ceil(CAST({d} AS DOUBLE) / 15) AND ceil({t} - {a}) * 15 >= {d} THEN 'VALID' END"
+)
+
+DECISION_BASIS_SQL = "WITH" + _VIOLATIONS + "," + _TYPED + f""",
+valid AS (
+  SELECT *, {{'d': data_overage, 'a': allowance, 't': true_usage, 'f': source_file, 'r': row_num}} AS v,
+         (exported_at, source_file, row_num) AS place
+  FROM typed t WHERE category_ok AND NOT EXISTS (SELECT 1 FROM violations v WHERE v.source_file = t.source_file AND v.row_num = t.row_num)
+),
+u AS (SELECT DISTINCT update_id, overage_id, updated_at FROM dispute_updates),
+seen AS (
+  SELECT u.update_id, u.overage_id, u.updated_at, arg_max(v, place) AS now,
+         arg_max(v, place) FILTER (WHERE epoch_us(exported_at) <= epoch_us(updated_at)) AS before
+  FROM u LEFT JOIN valid ON valid.overage_id = u.overage_id GROUP BY 1, 2, 3
+),
+r AS (
+  SELECT s.*, coalesce(before.d, data_overage) AS d1, coalesce(before.a, allowance) AS a1, coalesce(before.t, true_usage) AS t1,
+         coalesce(now.d, data_overage) AS d2, coalesce(now.a, allowance) AS a2, coalesce(now.t, true_usage) AS t2
+  FROM seen s LEFT JOIN overage_charges o ON o.overage_id = s.overage_id
+)
+SELECT update_id, overage_id, updated_at, before.f AS source_file, before.r AS row_num, d1 AS data_overage, a1 AS allowance,
+       t1 AS true_usage, {_LABEL.format(a='a1', t='t1', d='d1')} AS category_then, {_LABEL.format(a='a2', t='t2', d='d2')} AS category_now
+FROM r"""
+
+ATTEMPT_CREDITS_RECEIVED_SQL = f"""
+WITH attempts AS ({NEGOTIATION_ATTEMPTS_SQL}),
+w AS (
+  SELECT overage_id, attempt, CAST(greatest(coalesce(max(credit) OVER (
+    PARTITION BY overage_id ORDER BY attempt ROWS UNBOUNDED PRECEDING), 0), 0) AS DECIMAL(20,2)) AS won FROM attempts
+),
+g AS (SELECT *, won - coalesce(lag(won) OVER (PARTITION BY overage_id ORDER BY attempt), 0) AS gained FROM w),
+p AS (SELECT overage_id, sum(coalesce(amount, 0)) AS posted FROM invoice_credits GROUP BY 1),
+days AS (
+  SELECT DISTINCT i.overage_id, i.invoice_date, (SELECT sum(coalesce(j.amount, 0)) FROM invoice_credits j
+    WHERE j.overage_id = i.overage_id AND j.invoice_date <= i.invoice_date) AS balance
+  FROM invoice_credits i
+),
+r AS (
+  SELECT g.overage_id, attempt, gained, greatest(0, least(gained, greatest(coalesce(posted, 0), 0) - (won - gained))) AS received,
+         CASE WHEN gained > 0 THEN (
+           SELECT min(d.invoice_date) FROM days d WHERE d.overage_id = g.overage_id AND NOT EXISTS (
+             SELECT 1 FROM days later WHERE later.overage_id = d.overage_id AND later.invoice_date >= d.invoice_date AND later.balance < won)
+         ) END AS received_on
+  FROM g LEFT JOIN p ON p.overage_id = g.overage_id
+),
+rest AS (
+  SELECT p.overage_id, posted - coalesce((SELECT sum(received) FROM r WHERE r.overage_id = p.overage_id), 0) AS received FROM p
+)
+SELECT overage_id, attempt, CAST(gained AS DECIMAL(10,2)) AS gained, CAST(received AS DECIMAL(20,2)) AS received, received_on FROM r
+UNION ALL SELECT overage_id, NULL, 0.00, CAST(received AS DECIMAL(20,2)), NULL FROM rest WHERE received <> 0"""

@@ -68,6 +68,12 @@ PAIRS = {
     "negotiation_attempts": (jobs.negotiation_attempts, sql.NEGOTIATION_ATTEMPTS_SQL),
     "note_word_outcomes": (jobs.note_word_outcomes, sql.NOTE_WORD_OUTCOMES_SQL),
     "posted_credit_reconciliation": (jobs.posted_credit_reconciliation, sql.POSTED_CREDIT_RECONCILIATION_SQL),
+    "create_tables": (jobs.create_tables, sql.CREATE_TABLES_SQL),
+    "over_reporting_onset": (jobs.over_reporting_onset, sql.OVER_REPORTING_ONSET_SQL),
+    "dispute_time_curve": (jobs.dispute_time_curve, sql.DISPUTE_TIME_CURVE_SQL),
+    "mistyped_keys": (jobs.mistyped_keys, sql.MISTYPED_KEYS_SQL),
+    "decision_basis": (jobs.decision_basis, sql.DECISION_BASIS_SQL),
+    "attempt_credits_received": (jobs.attempt_credits_received, sql.ATTEMPT_CREDITS_RECEIVED_SQL),
     "recovery_by_month_end": (jobs.recovery_by_month_end, sql.RECOVERY_BY_MONTH_END_SQL),
 }
 
