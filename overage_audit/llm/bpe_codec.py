@@ -15,21 +15,26 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overage_audit.llm.common import resident
 from overage_audit.llm.suffixes import SuffixMatcher, shared_prefix
 
 # Ends every word inside the automaton's input; control characters are mapped
 # to printable ones before, so it stands for nothing else.
 END = "\0"
-# Words each worker remembers; a full memory starts afresh.
-MEMORY = 250_000
+# Bytes of encoded words and chunks of text that a task remembers; past that it
+# starts afresh. ENTRY is what an entry takes besides its letters.
+MEMORY, ENTRY = 64 << 20, 200
+# Pairs of tokens and automaton moves remembered, about 100 bytes each.
+MOST_PAIRS, MOST_MOVES = 200_000, 100_000
+# Texts encoded together.
+STEP = 256
 # Python's str.split() also cuts at these, the vocabulary's pattern doesn't.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
@@ -68,6 +73,7 @@ class WordBpe:
         self.letters = {b: c for b, c in enumerate(byte_letters())}
         self.known: dict[str, str] = {}
         self.chunks: dict[str, str] = {}
+        self.held = 0
 
     def _stands(self, token: int) -> bool:
         """Whether BPE ever yields ``token``: its two parts must be able to meet."""
@@ -140,15 +146,22 @@ class WordBpe:
 
     def encode(self, texts: list[str]) -> list[str]:
         """The decimal ids of each text, joined by blanks."""
-        for memory, most in ((self.known, 2 * MEMORY), (self.chunks, MEMORY), (self.fits, 4 * MEMORY), (self.matcher.moves, MEMORY)):
+        if self.held > MEMORY:
+            self.known.clear()
+            self.chunks.clear()
+            self.held = 0
+        for memory, most in ((self.fits, MOST_PAIRS), (self.matcher.moves, MOST_MOVES)):
             if len(memory) > most:
                 memory.clear()
         cut = [self._chunks(t) for t in texts]
         known, chunks = self.known, self.chunks
         new = {c: self.word.findall(c) for c in dict.fromkeys(chain.from_iterable(cut)) if c not in chunks}
-        self.learn([w for w in dict.fromkeys(chain.from_iterable(new.values())) if w not in known])
+        unknown = [w for w in dict.fromkeys(chain.from_iterable(new.values())) if w not in known]
+        self.learn(unknown)
         for chunk, words in new.items():
             chunks[chunk] = " ".join([known[w] for w in words])
+        for memory, added in ((known, unknown), (chunks, new)):
+            self.held += sum(ENTRY + len(text) + len(memory[text]) for text in added)
         return [" ".join([chunks[c] for c in own]) for own in cut]
 
     def decode(self, ids: str) -> str:
@@ -169,16 +182,19 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     digest = lambda s: hashlib.sha256(s.encode("utf-8")).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = resident(("bpe", vocabulary), lambda: WordBpe(vocabulary))
+        # Read anew by each task, so that a worker holds no memory between tasks.
+        bpe = WordBpe(vocabulary)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, STEP):
+                part = batch.slice(start, STEP)
                 ids = bpe.encode([t or "" for t in part.column(1).to_pylist()])
-                columns = [part.column(0), pa.array([i.count(" ") + bool(i) for i in ids], pa.int64()),
+                sizes = [i.count(" ") + bool(i) for i in ids]
+                columns = [part.column(0), pa.array(sizes, pa.int64()),
                            pa.array(map(digest, ids), pa.string()),
                            pa.array([digest(bpe.decode(i)) for i in ids], pa.string())]
                 if with_ids:
-                    columns.append(pa.array([[int(x) for x in i.split()] for i in ids], pa.list_(pa.int32())))
+                    flat = np.fromstring(" ".join(ids), np.int32, sep=" ")
+                    columns.append(pa.ListArray.from_arrays(pa.array([0, *accumulate(sizes)], pa.int32()), pa.array(flat)))
                 yield pa.RecordBatch.from_arrays(columns, [id_col, *names])
 
     names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * with_ids

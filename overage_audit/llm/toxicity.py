@@ -12,9 +12,8 @@ the window the network finds most toxic so far, along with random ones.
 
 from __future__ import annotations
 
-import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -22,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overage_audit.llm.common import resident
-
 WINDOW, STRIDE = 32, 16
 BUCKETS, WORD_SIZE, CHAR_SIZE, HIDDEN = 1 << 14, 8, 12, 8
-# Words each worker remembers; a full memory starts afresh.
-MEMORY = 300_000
-# Bounds of the training sample: labelled texts of each kind, and windows a text.
-TOXIC_TEXTS, CLEAN_TEXTS, WINDOWS_PER_TEXT = 2000, 4000, 12
+# Words a task remembers, about 400 bytes each; a full memory starts afresh.
+MEMORY = 100_000
+# Bounds of the training sample: labelled texts of each kind.
+TOXIC_TEXTS, CLEAN_TEXTS = 2000, 4000
+# Stands for a text without words; a dash is never a word.
+NO_WORDS = ["-"]
+
+Scored = Iterator[tuple[pa.RecordBatch, np.ndarray]]
 
 # White space, digits and ASCII punctuation part words.
 PARTS = {c: " " for c in range(128) if not chr(c).isalpha()}
@@ -170,9 +171,10 @@ def window_rows(lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         starts += [at + s for s in own]
         ends += [at + n] * len(own)
         at += n
-    rows = np.array(starts)[:, None] + np.arange(WINDOW)
-    there = rows < np.array(ends)[:, None]
-    return np.where(there, rows, 0), there, np.array(first)
+    rows = np.array(starts, np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    there = rows < np.array(ends, np.int32)[:, None]
+    rows[~there] = 0
+    return rows, there, np.array(first)
 
 
 class Scorer:
@@ -196,11 +198,10 @@ class Scorer:
         self.known.update(zip(words, range(len(self.known), end)))
 
     def score(self, texts: list[str]) -> np.ndarray:
-        """Logit of each text's most toxic window. A text without words is read
-        as a dash, which is never a word."""
+        """Logit of each text's most toxic window."""
         if len(self.known) > MEMORY:
             self.forget()
-        cut = [split_words(t) or ["-"] for t in texts]
+        cut = [split_words(t) or NO_WORDS for t in texts]
         if new := [w for w in dict.fromkeys(chain.from_iterable(cut)) if w not in self.known]:
             self.learn(new)
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64)
@@ -210,37 +211,42 @@ class Scorer:
         return np.maximum.reduceat(logits, first)
 
 
-def train(windows: list[list[list[str]]], toxic: np.ndarray, rounds: int = 10, steps: int = 60, batch: int = 128,
+def train(texts: list[str], toxic: np.ndarray, rounds: int = 10, steps: int = 60, batch: int = 128,
           seed: int = 1) -> Network:
-    """A network from texts given as windows of words, and their labels. Each
-    round starts by choosing the windows that stand for the texts."""
+    """A network from whole texts and their labels. Every other round all windows
+    of all texts are scored, to choose those that stand for them."""
     network, r = Network(seed), np.random.default_rng(seed)
-    words = list(dict.fromkeys(w for text in windows for window in text for w in window))
-    number = {w: i for i, w in enumerate(words)}
+    number: dict[str, int] = {}
+    cut = [np.array([number.setdefault(w, len(number)) for w in split_words(t) or NO_WORDS], np.int32) for t in texts]
+    words = list(number)
     whole, grams, starts = spellings(words)
     ends = np.append(starts[1:], len(grams))
-    flat = [window for text in windows for window in text]
-    rows, there = np.zeros((len(flat), WINDOW), np.int64), np.zeros((len(flat), WINDOW), bool)
-    for i, window in enumerate(flat):
-        rows[i, :len(window)], there[i, :len(window)] = [number[w] for w in window], True
-    first = np.cumsum([0, *map(len, windows)])
+
+    def spelled_by(used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The spellings of some of the words."""
+        lengths = ends[used] - starts[used]
+        own = np.repeat(starts[used] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return whole[used], grams[own], np.cumsum(lengths) - lengths
+
+    rows, there, first = window_rows(list(map(len, cut)))
+    rows = np.concatenate(cut)[rows]
+    first, worst = np.append(first, len(rows)), None
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}
     for turn in range(rounds):
-        chosen = first[:-1] + (r.random(len(windows)) * np.diff(first)).astype(int)
-        texts = np.arange(len(windows))
+        chosen = first[:-1] + (r.random(len(texts)) * np.diff(first)).astype(int)
+        owners = np.arange(len(texts))
         if turn > 1:
-            gates = network.gates(network.word_inputs((whole, grams, starts)))
-            logits = np.concatenate([network.forward(gates[rows[i:i + 2048]], there[i:i + 2048]) for i in range(0, len(rows), 2048)])
-            worst = np.array([a + logits[a:b].argmax() for a, b in zip(first[:-1], first[1:])])
+            if turn % 2 == 0:
+                logits = np.concatenate([
+                    network.forward(network.gates(network.word_inputs(spelled_by(used)))[local.reshape(-1, WINDOW)], there[i:i + 2048])
+                    for i in range(0, len(rows), 2048) for used, local in [np.unique(rows[i:i + 2048], return_inverse=True)]])
+                worst = np.array([a + logits[a:b].argmax() for a, b in zip(first[:-1], first[1:])])
             clean = np.flatnonzero(toxic == 0)
-            chosen, texts = np.concatenate([worst, chosen[clean]]), np.concatenate([texts, clean])
+            chosen, owners = np.concatenate([worst, chosen[clean]]), np.concatenate([owners, clean])
         for step in range(turn * steps + 1, (turn + 1) * steps + 1):
             part = r.integers(0, len(chosen), batch)
             used, local = np.unique(rows[chosen[part]], return_inverse=True)
-            lengths = ends[used] - starts[used]
-            own = np.repeat(starts[used] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            spelled = whole[used], grams[own], np.cumsum(lengths) - lengths
-            found = network.gradients(spelled, local.reshape(len(part), WINDOW), there[chosen[part]], toxic[texts[part]])
+            found = network.gradients(spelled_by(used), local.reshape(len(part), WINDOW), there[chosen[part]], toxic[owners[part]])
             rate = 0.01 * min(1, 2 - 2 * step / (rounds * steps + 1))
             for k, g in found.items():
                 mean, square = moments[k]
@@ -255,29 +261,31 @@ def held_out(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
 
 
-def training_windows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> tuple[list, np.ndarray]:
-    """A bounded sample of labelled texts, each as a few of its windows."""
+def training_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> tuple[list[str], np.ndarray]:
+    """The whole texts of a bounded sample of labelled rows, and their labels."""
     known = labels.filter(~held_out(id_col)).select(F.col(id_col).alias("id"), "toxic")
     order = F.xxhash64("id")
     sample = known.filter("toxic = 1").orderBy(order).limit(TOXIC_TEXTS).unionByName(
         known.filter("toxic = 0").orderBy(order).limit(CLEAN_TEXTS))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id").toArrow()
+    rows = sorted(zip(texts["id"].to_pylist(), texts["text"].to_pylist(), texts["toxic"].to_pylist()), key=lambda row: (row[0], row[1] or ""))
+    return [text or "" for _, text, _ in rows], np.array([toxic for *_, toxic in rows], np.float32)
+
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scored(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Scored]:
+    """What scores batches of ``docs`` in a task, by a network trained on ``labels``."""
+    texts, toxic = training_texts(docs, labels, id_col, text_col)
+    network = train(texts, toxic) if 0 < toxic.sum() < len(toxic) else None
+    at = docs.columns.index(text_col)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Scored:
+        scorer = network and Scorer(network)
         for batch in batches:
-            windows = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = split_words(text or "")
-                starts = np.array(window_starts(len(words)))
-                picked = np.random.default_rng(key % 2**32).permutation(starts)[:WINDOWS_PER_TEXT]
-                windows.append([" ".join(words[s:s + WINDOW]) for s in sorted(picked)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(windows, pa.list_(pa.string()))], ["id", "toxic", "windows"])
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                texts = [t or "" for t in part.column(at).to_pylist()]
+                yield part, sigmoid(scorer.score(texts).astype(np.float64)) if scorer else np.zeros(len(texts))
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-    rows = texts.select(F.col("id").cast("long"), "text", F.col("toxic").cast("int")).mapInArrow(
-        cut, "id long, toxic int, windows array<string>").filter("windows[0] <> ''").collect()
-    rows.sort(key=lambda row: row.id)
-    return [[w.split() for w in row.windows] for row in rows], np.array([row.toxic for row in rows], np.float32)
+    return score
 
 
 def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -285,23 +293,31 @@ def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """``docs`` with ``toxic_score`` (0 to 1) and ``toxic_predicted`` (1 from
     ``threshold`` on), from a network trained on ``labels`` (``toxic`` 0 or 1).
 
-    Null and empty texts are scored like one unknown word. Without labels of
-    both kinds nothing can be learned and every score is 0.
+    Null and empty texts, and others without words, count as one word of their
+    own, in training too. Repeated rows get equal scores, an empty table gives
+    an empty result, and columns that have the two new names are replaced.
+    Without labels of both kinds nothing can be learned and every score is 0.
     """
-    windows, toxic = training_windows(docs, labels, id_col, text_col)
-    network = train(windows, toxic) if 0 < toxic.sum() < len(toxic) else None
-    run = uuid.uuid4().hex  # a worker's next task finds its scorer by it
-    at = docs.columns.index(text_col)
+    docs = docs.drop("toxic_score", "toxic_predicted")
+    scored = _scored(docs, labels, id_col, text_col)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = resident(("toxicity", run), lambda: Scorer(network))
-        for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                texts = [t or "" for t in part.column(at).to_pylist()]
-                scores = np.zeros(len(texts)) if network is None else sigmoid(scorer.score(texts).astype(np.float64))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
-                    [*part.schema.names, "toxic_score", "toxic_predicted"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in scored(batches):
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
+                [*part.schema.names, "toxic_score", "toxic_predicted"])
 
     schema = docs.select("*", F.lit(0.0).alias("toxic_score"), F.lit(0).alias("toxic_predicted")).schema
-    return docs.mapInArrow(score, schema)
+    return docs.mapInArrow(run, schema)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               threshold: float = 0.3) -> DataFrame:
+    """``docs`` without the rows that :func:`score_texts` predicts toxic, all columns as they are."""
+    scored = _scored(docs, labels, id_col, text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in scored(batches):
+            yield part.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(run, docs.schema)

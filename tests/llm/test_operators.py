@@ -230,9 +230,7 @@ def test_toxicity_of_held_out_texts():
         return " ".join(own)
 
     labels = np.array([i % 3 == 0 for i in range(900)], np.float32)
-    cut = [toxicity.split_words(text(label)) for label in labels]
-    windows = [[w[s:s + toxicity.WINDOW] for s in toxicity.window_starts(len(w))] for w in cut]
-    scorer = toxicity.Scorer(toxicity.train(windows, labels, rounds=6))
+    scorer = toxicity.Scorer(toxicity.train([text(label) for label in labels], labels, rounds=6))
     held_out = np.array([i % 2 for i in range(200)])
     found = toxicity.sigmoid(scorer.score([text(label) for label in held_out])) >= 0.3
     assert (found == held_out).mean() > 0.9
