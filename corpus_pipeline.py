@@ -19,8 +19,7 @@ from overage_audit.llm.common import materialize, table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity network, trained on the labels, lets pass."""
-    scored = toxicity.score_texts(docs, table(spark, sf_dir, "labels"))
-    return scored.filter("toxic_predicted = 0").select(docs.columns)
+    return toxicity.drop_toxic(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
