@@ -12,7 +12,7 @@ so that a title or a lead beside the longest part stays with it.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from overage_audit.llm.common import materialize
 
-TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""")
+# Quotes hold a value only right after "=" and when they are closed before the next attribute.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')(?=[\s/>])|[^>])*+)>""")
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,12 +49,44 @@ LEFT_OUT_WORDS = set(
 READERS_WORDS = set("comment comments disqus replies reply".split())
 STATES = set("closed has no open with without".split())
 # Add nothing to the name of a part, as in "promo-box".
-PART_WORDS = set("area block box inner item list section".split())
+PART_WORDS = set("area block bottom box container inner item left list right section slot top unit wrap wrapper".split())
 # Elements an opening tag closes when they are open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 
 
+class Place:
+    """A generalised path of containers: its last step, and the place around it."""
+
+    __slots__ = ("around", "step", "depth", "inner")
+
+    def __init__(self, around: Place | None = None, step: str = ""):
+        self.around, self.step, self.depth = around, step, around.depth + 1 if around else 0
+        self.inner: dict[str, Place] = {}
+
+    def enter(self, step: str) -> Place:
+        if step not in self.inner:
+            self.inner[step] = Place(self, step)
+        return self.inner[step]
+
+    def outermost(self) -> Place:
+        place = self
+        while place.around:
+            place = place.around
+        return place
+
+    def steps(self) -> list[str]:
+        place, steps = self, []
+        while place.around:
+            steps.append(place.step)
+            place = place.around
+        return steps[::-1]
+
+
+# Where a block of text stands, the text, and whether it is only links.
+Block = tuple[Place, str, bool]
+
+
 def tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """(kind, name or text, attributes) with kinds text, open, close."""
     at, n = 0, len(html)
@@ -77,6 +110,8 @@ def tokens(html: str) -> Iterator[tuple[str, str, str]]:
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
                 at = end.end() if end else n
                 yield "close", name, ""
+        elif re.match("/?[a-zA-Z]", html[start + 1:start + 3]):
+            return  # a tag that the page ends in
         else:
             yield "text", "<", ""
             at = start + 1
@@ -136,13 +171,14 @@ def wrongly_marked(found: list[tuple[int, tuple[int, ...], tuple[int, ...]]], ce
         kept |= more
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
+def blocks(html: str) -> list[Block]:
     """The text blocks of a page outside menus, adverts and the like, in page
     order: the generalised path of the elements around each, its text, and
     whether it is only links, as in a menu without a name."""
-    # Tag, generalised name, unread, in a link, marked elements and articles around.
-    stack: list[tuple[str, str, bool, bool, tuple[int, ...], tuple[int, ...]]] = []
-    out: list[tuple[tuple[str, ...], str, bool]] = []
+    # Tag, place, unread, in a link, marked elements and articles around.
+    stack: list[tuple[str, Place, bool, bool, tuple[int, ...], tuple[int, ...]]] = []
+    outermost, opened = Place(), Counter()
+    out: list[Block] = []
     found: list[tuple[int, tuple[int, ...], tuple[int, ...]]] = []
     certain: list[bool] = []
     titled: set[int] = set()
@@ -154,8 +190,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
         nonlocal running
         words = " ".join(unescape("".join(text)).split())
         if words:
-            out.append((tuple(s[1] for s in stack if s[0] in CONTAINERS), words,
-                        not running and not any(s[0] in HEADINGS for s in stack)))
+            out.append((stack[-1][1] if stack else outermost, words, not running and not any(opened[h] for h in HEADINGS)))
             found.append((running, *(stack[-1][4:] if stack else ((), ()))))
         text.clear()
         running = 0
@@ -173,15 +208,16 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
         if name in BLOCKS:
             flush()
         if kind == "close":
-            if any(s[0] == name for s in stack):
-                while stack.pop()[0] != name:
-                    pass
+            left = opened[name] - 1
+            while left >= 0 and opened[name] > left:
+                opened[stack.pop()[0]] -= 1
             continue
         if name in VOID:
             continue
         closes = CLOSES.get(name, {"p"} if name in BLOCKS else set())
         for depth in range(len(stack) - 1, -1, -1):
             if stack[depth][0] in closes:
+                opened.subtract(s[0] for s in stack[depth:])
                 del stack[depth:]
                 break
             if stack[depth][0] in CONTAINERS or stack[depth][0] in ("ul", "ol", "table", "dl"):
@@ -189,41 +225,70 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
         unread, link, marks, articles = stack[-1][2:] if stack else (False, False, (), ())
         names = " ".join(m[2].strip("\"'") for m in ATTRIBUTE.finditer(attributes)) if attributes else ""
         words = name_words(names) if names else []
-        generalised = name + "".join(f".{w}" for w in dict.fromkeys(words))
+        place = stack[-1][1] if stack else outermost
+        if name in CONTAINERS:
+            place = place.enter(name + "".join(f".{w}" for w in dict.fromkeys(words)))
         if name in ("main", "article"):
             articles += (len(article_marks),)
             article_marks.append(marks)
         elif name not in ("html", "body"):
             if articles:  # its header has the title
                 names = re.sub("header", "", names, flags=re.I)
-            by_word = not LEFT_OUT_WORDS.isdisjoint(name_words(names) if articles else words)
+            # In an article, only a sure name marks a part: "related-work" may be a chapter.
+            by_word = names_left_out(names) if articles else not LEFT_OUT_WORDS.isdisjoint(words)
             if name in LEFT_OUT_TAGS and not (articles and name == "header") or by_word:
                 marks += (len(certain),)
                 certain.append(name in LEFT_OUT_TAGS and name != "form" or by_word and names_left_out(names))
         if name == "h1":
             titled.update(marks)
-        stack.append((name, generalised, unread or name in UNREAD_TAGS, link or name == "a" and "href" in attributes.lower(),
+        opened[name] += 1
+        stack.append((name, place, unread or name in UNREAD_TAGS, link or name == "a" and "href" in attributes.lower(),
                       marks, articles))
     flush()
     kept = wrongly_marked(found, certain, titled, article_marks) if certain else set()
     return [block for block, (_, marks, _) in zip(out, found) if kept.issuperset(marks)]
 
 
-def best_container(page: list[tuple[tuple[str, ...], str, bool]]) -> tuple[str, float]:
+def best_container(page: list[Block]) -> tuple[str, float]:
     """Path and score of the container with the most running text. Text counts
     in full where it stands and a tenth less with each step outwards, so a
     container wins over one inside it only by what else it holds."""
-    scores: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, text, _ in page:
-        for up in range(len(path)):
-            scores[path[:len(path) - up]] += len(text) * 0.9 ** up
+    scores: dict[Place, float] = {}
+    for place, text, _ in page:
+        at = place
+        while at.depth and at not in scores:
+            scores[at] = 0.0
+            at = at.around
+        if place.depth:
+            scores[place] += len(text)
     if not scores:
         return "", 0.0
-    best = max(scores, key=lambda p: (scores[p], len(p), p))
-    return "/".join(best), scores[best]
-
-
-def text_at(page: list[tuple[tuple[str, ...], str, bool]], path: str | None) -> str:
+    for place in sorted(scores, key=lambda p: -p.depth):
+        if place.depth > 1:
+            scores[place.around] += 0.9 * scores[place]
+    most = max((score, place.depth) for place, score in scores.items())
+    return max("/".join(place.steps()) for place, score in scores.items() if (score, place.depth) == most), most[0]
+
+
+def inside(page: list[Block], steps: list[str]) -> list[bool]:
+    """Whether each block stands within the place at ``steps``."""
+    if not page:
+        return []
+    target = page[0][0].outermost()
+    for step in steps:
+        if (target := target.inner.get(step)) is None:
+            return [False] * len(page)
+    known = {target: True}
+    for place, _, _ in page:
+        climbed = []
+        while place not in known and place.depth > target.depth:
+            climbed.append(place)
+            place = place.around
+        known.update(dict.fromkeys(climbed, known.get(place, False)))
+    return [known.get(place, False) for place, _, _ in page]
+
+
+def text_at(page: list[Block], path: str | None) -> str:
     """Text of the article around ``path``, its blocks joined by empty lines;
     when the page has no such path, around its own best container.
 
@@ -231,12 +296,12 @@ def text_at(page: list[tuple[tuple[str, ...], str, bool]], path: str | None) ->
     is all of the page but menus elsewhere, as other parts are left out already.
     """
     for place in (path, best_container(page)[0]):
-        steps = tuple(place.split("/")) if place else ()
-        if any(at[:len(steps)] == steps for at, _, _ in page):
+        steps = place.split("/") if place else []
+        if any(here := inside(page, steps)):
             break
-    article = next((steps[:i + 1] for i, step in enumerate(steps) if step.split(".")[0] in ("article", "main")), ())
-    return "\n\n".join(text for at, text, only_links in page if at[:len(article)] == article
-                       and (article or not only_links or at[:len(steps)] == steps))
+    article = next((steps[:i + 1] for i, step in enumerate(steps) if step.split(".")[0] in ("article", "main")), None)
+    chosen = inside(page, article) if article else [not only_links or at for (_, _, only_links), at in zip(page, here)]
+    return "\n\n".join(text for (_, text, _), taken in zip(page, chosen) if taken)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -7,6 +7,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -259,3 +260,23 @@ def test_rows_that_share_an_id_keep_their_own_text(spark):
     got = sorted((r.doc_id, r.component_id) for r in ngram_join.similar_groups(docs).collect())
     assert got == sorted([(i, i % 100) for i, _ in rows] + [(100, 100)])
     assert sorted(ngram_join.drop_similar(docs).collect()) == sorted([*rows[:16], (100, words(99, 80))])
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p title=don't>One</p><p>Two</p><p title='x'>Three</p></article>", "One\n\nTwo\n\nThree"),
+    ('<article><p class="x>One</p><p>Two</p></article>', "One\n\nTwo"),
+    ('<article><p class="x>One</p><p class="y">Two</p></article>', "One\n\nTwo"),
+    ('<article><p title="a > b" data-x=\'<b>\'>One</p><p>Two</p></article>', "One\n\nTwo"),
+    ("<article><p>One two three</p><section class=related-work><p>Four</p></section><div class='social-issues'>Five</div></article>",
+     "One two three\n\nFour\n\nFive"),
+    ("<article><p>One two three</p><div class=ad-slot>Buy</div><div class=related>More</div></article>", "One two three"),
+    ("<p>One</p><p", "One"), ("1 < 2", "1 < 2")])
+def test_odd_markup(page, text):
+    assert html_text.text_at(html_text.blocks(page), None) == text
+
+
+def test_very_deep_pages_take_little_time():
+    page = "<div>a word " * 10_000
+    started = time.process_time()
+    assert html_text.text_at(html_text.blocks(page), None).count("a word") == 10_000
+    assert time.process_time() - started < 5
