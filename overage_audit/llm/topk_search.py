@@ -50,8 +50,12 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, id
               k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, its place among ``queries`` and the ids and scores of its ``k`` best candidates; ties go
     to the smaller id and a query never finds its own id."""
-    # Sums of whole numbers below 2**53 are exact in double precision.
+    whole, whole_queries = values.astype(np.int64), queries.astype(np.int64)
     values, queries = values.astype(np.float64), queries.astype(np.float64)
+    # Sums of whole numbers below 2**53 are exact in double precision. Bounds of
+    # larger ones are widened by what rounding may change.
+    largest = np.abs(queries) @ np.abs(values).max(axis=0)
+    slack = np.where(largest < 2**53, 0.0, largest * 2.0**-50 * values.shape[1])
     lists = np.sort(values, axis=0)
     n = len(ids)
     for start in range(0, len(queries), QUERIES_PER_STEP):
@@ -62,6 +66,8 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, id
                 break
             depth = max(1, int(n * share))
             lower, upper = _bounds(lists, values, depth, step[open_queries])
+            lower -= slack[start + open_queries]
+            upper += slack[start + open_queries]
             own = ids[:, None] == step_ids[open_queries][None, :]
             lower[own] = upper[own] = -np.inf
             kth = np.partition(lower, n - k, axis=0)[n - k] if n > k else np.full(lower.shape[1], -np.inf)
@@ -69,9 +75,10 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, id
             done = (can_qualify.sum(axis=0) <= max(4 * k, FEW * n)) | (depth == n)
             for column in np.flatnonzero(done):
                 left = np.flatnonzero(can_qualify[:, column])
-                scores = values[left] @ step[open_queries[column]]
+                query = start + open_queries[column]
+                scores = whole[left] @ whole_queries[query] if slack[query] else (values[left] @ queries[query]).astype(np.int64)
                 best = np.lexsort((ids[left], -scores))[:k]
-                yield start + open_queries[column], ids[left[best]], scores[best].astype(np.int64)
+                yield query, ids[left[best]], scores[best]
             open_queries = open_queries[~done]
 
 
@@ -80,14 +87,15 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id",
     """For each row that satisfies ``is_query``, its ``k`` best other rows by
     inner product: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
-    Components count as ``floor(scale * x)``. Vectors that are null or hold a
+    Components count as ``floor(scale * x)``; scores are exact while they and
+    their parts fit 64 bits. Vectors that are null or hold a
     null or non-finite component take no part. Vectors meet only others of
     their length; a query without such gets no rows. Ties go to the smaller
     id. Rows that repeat an id count as candidates one by one. Those that ask
     count once for each distinct vector, and each of these gets its own ``k``
     rows, ranked from 1.
     """
-    whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
     finite = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     rows = materialize(
         vectors.filter(finite).select(

@@ -280,3 +280,16 @@ def test_very_deep_pages_take_little_time():
     started = time.process_time()
     assert html_text.text_at(html_text.blocks(page), None).count("a word") == 10_000
     assert time.process_time() - started < 5
+
+
+def test_large_components_are_scored_exactly(spark):
+    """Up to 1e7, with scores that differ in their last digits only."""
+    r = np.random.default_rng(9)
+    vectors = [[1e7, float(x), 3.0] for x in r.integers(-3, 4, 60)] + [[-1e7, 1.0, 0.5], [0.25, 1e7, -1.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = [[int(256 * x // 1) for x in v] for v in vectors]
+    want = []
+    for q in range(0, 62, 10):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q)
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
+    assert sorted(map(tuple, topk_search.top_k(df, "vec_id % 10 = 0").collect())) == want
