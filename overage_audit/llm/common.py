@@ -41,8 +41,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_split(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """``rows`` joined to the one row of ``groups`` for their ``key``, without
+def join_split(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined (``how``: inner or left) to the one row of ``groups`` for their ``key``, without
     sending the rows of a very common key to one task. ``groups`` is read from
     storage and has the number of rows of each key in ``size``; those with more
     than a thousandth of all are fewer than a thousand and are broadcast."""
@@ -52,7 +52,7 @@ def join_split(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataF
         F.col(key).alias("_common"), F.struct(*columns).alias("_group"))
     marked = rows.join(F.broadcast(common), F.col(key) == F.col("_common"), "left")
     found = marked.filter("_common is not null").select(*rows.columns, *[F.col("_group")[c].alias(c) for c in columns])
-    others = marked.filter("_common is null").select(*rows.columns).join(groups.drop(size), key)
+    others = marked.filter("_common is null").select(*rows.columns).join(groups.drop(size), key, how)
     return found.unionByName(others)
 
 

@@ -4,6 +4,9 @@ Pass one hashes every text to two positions of a bit array and marks the
 positions that more than one row hits. Pass two looks each row up in the
 marked bits: a row with an unmarked position is certainly unique and passes
 straight through. Only the others are shuffled by digest and grouped.
+
+The bit array grows with the rows, up to a bound that every executor can hold.
+Beyond it more unique rows are shuffled; the result stays the same.
 """
 
 from __future__ import annotations
@@ -12,10 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overage_audit.llm.common import materialize
+from overage_audit.llm.membership import filter_size
 
-# Size of the bit array. Its marked words are broadcast: at most
-# FILTER_BITS / 64 rows of two numbers, whatever the corpus holds.
-FILTER_BITS = 1 << 26
 SEEDS = (17, 71)
 
 
@@ -53,7 +54,7 @@ def _digest(text: str) -> Column:
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     filter_bits: int = FILTER_BITS) -> DataFrame:
+                     filter_bits: int | None = None) -> DataFrame:
     """One row per row of ``docs``: its id, ``keep_id`` (the largest id with
     the same text), ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -64,6 +65,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     digests = materialize(
         docs.select(F.col(id_col).alias("_id"), _digest(text_col).alias("_digest")), "digests"
     )
+    filter_bits = filter_bits or filter_size(digests.count())
     rows = _look_up(digests, _repeated_bits(digests, filter_bits), filter_bits)
     groups = materialize(
         rows.filter("_maybe").groupBy("_digest").agg(
@@ -85,13 +87,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    filter_bits: int = FILTER_BITS) -> DataFrame:
+                    filter_bits: int | None = None) -> DataFrame:
     """``docs`` with one row for each distinct text: the one with the largest
     id. Rows whose text is certainly unique are never shuffled; columns stay
     as they are."""
     digests = materialize(
         docs.select(F.col(id_col).alias("_id"), _digest(text_col).alias("_digest")), "digests"
     )
+    filter_bits = filter_bits or filter_size(digests.count())
     marked = materialize(_repeated_bits(digests, filter_bits), "repeated-bits")
     groups = materialize(
         _look_up(digests, marked, filter_bits).filter("_maybe").groupBy("_digest").agg(F.max("_id").alias("_keep")),

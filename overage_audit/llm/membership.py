@@ -1,19 +1,26 @@
-"""A Bloom filter of bounded size, made and used with joins."""
+"""A Bloom filter that grows with its members, made and used with joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bits of a filter. Its words are broadcast: at most FILTER_BITS / 64 rows of
-# two numbers. A fuller filter lets more rows pass, never fewer.
-FILTER_BITS = 1 << 26
+BITS_PER_MEMBER = 16
+# Bound of a filter. Its words are broadcast: at most MOST_BITS / 64 rows of two
+# numbers. A fuller filter lets more rows pass, never fewer.
+MOST_BITS = 1 << 29
+
+
+def filter_size(members: int) -> int:
+    """Bits of a filter for so many members."""
+    return min(max(1 << (members * BITS_PER_MEMBER).bit_length(), 1 << 16), MOST_BITS)
 
 
 def _flagged(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """Each of ``rows``, whole, as ``_row``, with ``_maybe``: false where
     ``column`` is surely not a member."""
-    position = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    bits = filter_size(members.count())
+    position = lambda c: F.pmod(F.xxhash64(c), F.lit(bits))
     words = (
         members.select(position(F.col(members.columns[0])).alias("at"))
         .groupBy(F.expr("shiftright(at, 6)").alias("_word"))
@@ -27,10 +34,17 @@ def _flagged(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     )
 
 
+def split_possible(rows: DataFrame, column: str, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``column`` may be among the only column of ``members``,
+    and those where it surely isn't (nulls too)."""
+    flagged = _flagged(rows, column, members)
+    return flagged.filter("_maybe").select("_row.*"), flagged.filter("not _maybe").select("_row.*")
+
+
 def keep_possible(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """``rows`` whose ``column`` may be among the only column of ``members``.
     Spares a later join from shuffling the others."""
-    return _flagged(rows, column, members).filter("_maybe").select("_row.*")
+    return split_possible(rows, column, members)[0]
 
 
 def drop_members(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ Pigeonhole: two linked sets agree in all but D words. With the words of both
 ordered alike, the first D + 1 of each must therefore share one. Those words
 are the join keys; words with many shingles come first, as they say most. The
 number of words grows with the size band of the larger set, and a set that can
-be the smaller one of a pair across bands takes part in both.
+be the smaller one of a pair across bands takes part in both. Sets of less than
+eight shingles fill too few words to tell them apart; their keys are the set
+itself and the set without each one of its shingles.
 
 Large families of similar texts would meet in the same keys over and over. So
 a first pass links each text to one member of its family through a few keys
@@ -38,6 +40,8 @@ SHINGLE = 5
 FIRST_KEYS = 8
 # Bits of the small parity sketch that rules out most pairs before their texts are read.
 PARITY_BITS = 512
+# Sketches that the empty words of a small set are tied through, one after another.
+MOST_SKETCHES = 3
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -81,33 +85,54 @@ def most_different(n: np.ndarray | int) -> np.ndarray | int:
     return (n + n * 5 // 4) // 9
 
 
+def _tiny_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys of a set of less than eight shingles. A similar one of these sizes
+    lacks at most one of them, so the two share the hash of the smaller set.
+    Sets of four or less are similar only to their equals."""
+    whole = np.bitwise_xor.reduce(shingles)
+    return mix(np.append(whole, whole ^ shingles) if len(shingles) > 4 else np.array([whole]))
+
+
+def _sketch_keys(sets: list[np.ndarray], band: np.ndarray, depth: int = 0) -> list[np.ndarray]:
+    """The words of each sketch that a similar set of the same ``band`` must
+    share one of. An empty word says nothing about a set. Where too few others
+    are left, it is tied in turn to each key of a sketch dealt anew."""
+    n = np.array([len(s) for s in sets])
+    most = most_different(2 ** band - 1)
+    length = most + 1 + np.where(most > 0, (most * 3 + 19) // 20 + 1, 0)
+    first = np.cumsum(length) - length
+    flat = np.concatenate(sets)
+    dealt = mix(flat + np.uint64(depth)) if depth else flat
+    word = np.repeat(first, n) + ((dealt >> np.uint64(32)) % np.repeat(length, n).astype(np.uint64)).astype(np.int64)
+    order = np.argsort(word, kind="stable")
+    filled, start = np.unique(word[order], return_index=True)
+    value, count = np.zeros(length.sum(), np.uint64), np.bincount(word, minlength=length.sum())
+    value[filled] = np.bitwise_xor.reduceat(flat[order], start)
+    place = np.arange(length.sum()) - np.repeat(first, length)
+    value = mix(value + (np.repeat(band, length) * 2**40 + place).astype(np.uint64))
+    row = np.repeat(np.arange(len(sets)), length)
+    order = np.lexsort((value, -count, row))
+    chosen = order[place < np.repeat(most_different(n) + 1, length)]
+    ends = np.cumsum(np.minimum(most_different(n) + 1, length))[:-1]
+    keys, empty = np.split(value[chosen], ends), np.split(count[chosen] == 0, ends)
+    vague = [i for i, e in enumerate(empty) if e.any()] if depth < MOST_SKETCHES - 1 else []
+    if vague:
+        for i, further in zip(vague, _sketch_keys([sets[i] for i in vague], band[vague], depth + 1)):
+            tied = mix(keys[i][empty[i]][:, None] + further[None, :]).ravel()
+            keys[i] = np.concatenate([keys[i][~empty[i]], tied])
+    return keys
+
+
 def join_keys(sets: list[np.ndarray]) -> list[np.ndarray]:
     """The join keys of each set, those of its own band before others."""
     sizes = np.array([len(s) for s in sets])
-    keys: list[list[np.ndarray]] = [[] for _ in sets]
-    own_band = np.frexp(sizes)[1]
-    for band_of, wanted in ((own_band, sizes > 0), (np.frexp(sizes * 5 // 4)[1], np.frexp(sizes * 5 // 4)[1] != own_band)):
+    own_band, next_band = np.frexp(sizes)[1], np.frexp(sizes * 5 // 4)[1]
+    keys = [[_tiny_keys(s)] if 0 < len(s) < 8 else [] for s in sets]
+    for band, wanted in ((own_band, sizes >= 8), (next_band, (next_band != own_band) & (next_band > 3))):
         chosen = np.flatnonzero(wanted)
-        if not len(chosen):
-            continue
-        band, n = band_of[chosen].astype(np.int64), sizes[chosen]
-        most = most_different(2 ** band - 1)
-        length = most + 1 + np.where(most > 0, (most * 3 + 19) // 20 + 1, 0)
-        first = np.cumsum(length) - length
-        flat = np.concatenate([sets[i] for i in chosen])
-        word = np.repeat(first, n) + ((flat >> np.uint64(32)) % np.repeat(length, n).astype(np.uint64)).astype(np.int64)
-        order = np.argsort(word, kind="stable")
-        filled, start = np.unique(word[order], return_index=True)
-        value, count = np.zeros(length.sum(), np.uint64), np.bincount(word, minlength=length.sum())
-        value[filled] = np.bitwise_xor.reduceat(flat[order], start)
-        place = np.arange(length.sum()) - np.repeat(first, length)
-        value = mix(value + (np.repeat(band, length) * 2**40 + place).astype(np.uint64))
-        row = np.repeat(np.arange(len(chosen)), length)
-        order = np.lexsort((value, -count, row))
-        taken = place < np.repeat(most_different(n) + 1, length)
-        parts = np.split(value[order[taken]], np.cumsum(np.minimum(most_different(n) + 1, length))[:-1])
-        for i, part in zip(chosen, parts):
-            keys[i].append(part)
+        if len(chosen):
+            for i, found in zip(chosen, _sketch_keys([sets[i] for i in chosen], band[chosen].astype(np.int64))):
+                keys[i].append(found)
     return [np.concatenate(k) if k else np.empty(0, np.uint64) for k in keys]
 
 

@@ -25,7 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overage_audit.llm.common import materialize, scratch, shared_uri
+from overage_audit.llm.common import join_split, materialize, scratch, shared_uri
+from overage_audit.llm.membership import split_possible
 
 # Numbers of the public seekable format: the skippable frame that holds the
 # seek table, and the mark that ends a file which has one.
@@ -34,6 +35,8 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
+# Compressed bytes that one task reads back.
+READ_BYTES = 1 << 25
 INDEX = "page_id long, bundle string, frame long, frame_at long, frame_bytes long, record_at long, record_bytes long"
 RECORDS = "page_id long, record_type string, refers_to long, url string, payload_bytes long, payload_digest string, payload binary"
 
@@ -145,7 +148,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                         F.sha1(html).alias("digest"))
     stored = materialize(
         rows.filter(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
-        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first"),
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"),
         "stored-payloads",
     )
 
@@ -168,11 +171,19 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         if bundle is not None:
             yield _batches(bundle.close(), names, types)
 
-    return materialize(rows.join(stored, "digest", "left").mapInArrow(write, INDEX), "warc-index")
+    # Only pages that may repeat are joined; the others are written where they are read.
+    repeated, single = split_possible(rows, "digest", stored.select("digest"))
+    known = join_split(repeated, stored, "digest", "n", "left").unionByName(single.withColumn("first", F.lit(None).cast("long")))
+    return materialize(known.mapInArrow(write, INDEX), "warc-index")
 
 
 def _read_frames(frames: DataFrame, with_payload: bool) -> DataFrame:
-    """Records of ``frames`` (``bundle``, ``frame_at``, ``frame_bytes``)."""
+    """Records of ``frames`` (``bundle``, ``frame_at``, ``frame_bytes``), dealt
+    to tasks by the bytes they name, not by the size of their rows."""
+    frames = materialize(frames.select("bundle", "frame_at", "frame_bytes"), "frames")
+    total = frames.agg(F.coalesce(F.sum("frame_bytes"), F.lit(0)).alias("size"), F.count(F.lit(1)).alias("n")).first()
+    cores = frames.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-total["size"] // READ_BYTES), min(total["n"], cores), 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in RECORDS.split(", ")]
@@ -195,7 +206,7 @@ def _read_frames(frames: DataFrame, with_payload: bool) -> DataFrame:
                                 head.get("WARC-Target-URI"), size, digest, payload if with_payload else None))
                 yield _batches(out, names, types)
 
-    return frames.select("bundle", "frame_at", "frame_bytes").mapInArrow(read, RECORDS)
+    return frames.repartition(tasks, "bundle", "frame_at").mapInArrow(read, RECORDS)
 
 
 def read_archives(bundles: DataFrame, with_payload: bool = False) -> DataFrame:
@@ -208,7 +219,7 @@ def read_archives(bundles: DataFrame, with_payload: bool = False) -> DataFrame:
             yield _batches(rows, ["bundle", "frame_at", "frame_bytes"], [pa.string(), pa.int64(), pa.int64()])
 
     frames = bundles.select("bundle").distinct().mapInArrow(list_frames, "bundle string, frame_at long, frame_bytes long")
-    return _read_frames(frames.repartition("bundle", "frame_at"), with_payload)
+    return _read_frames(frames, with_payload)
 
 
 def fetch_records(index: DataFrame, page_ids: DataFrame) -> DataFrame:

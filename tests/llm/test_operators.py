@@ -111,6 +111,13 @@ def test_similar_sets_share_a_join_key():
                 assert len(np.intersect1d(ka, kb))
 
 
+@pytest.mark.parametrize("n", [1, 4, 5, 7, 8, 12, 16, 40])
+def test_unrelated_short_texts_share_no_key(n):
+    r = np.random.default_rng(n)
+    keys = ngram_join.join_keys([np.unique(r.integers(0, 2**63, n).astype(np.uint64)) for _ in range(20_000)])
+    assert np.unique(np.concatenate([np.unique(k) for k in keys]), return_counts=True)[1].max() <= 3
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id + 1 as a", "id as b").union(spark.range(1).selectExpr("100L", "101L"))
     got = {r.node: r.component for r in components.connected_components(links).collect()}
@@ -172,7 +179,7 @@ def test_unigram_counts_equal_a_plain_search():
     assert counter.count([""]) == [(0, 0)]
 
 
-def test_archives_round_trip(spark, tmp_path):
+def test_archives_round_trip(spark, tmp_path, monkeypatch):
     html = [None, "", "<p>a</p>", "<p>a</p>", "x\r\n\r\ny" * 400_000, "é"]
     pages = spark.createDataFrame([(i, f"http://h/ {i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     index = warc.write_archives(pages, f"file://{tmp_path}/warc")
@@ -183,6 +190,9 @@ def test_archives_round_trip(spark, tmp_path):
         assert rows[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert (rows[i].record_type, rows[i].refers_to) == (("response", None) if first == i else ("revisit", first))
         assert bytes(rows[i].payload) == (data if first == i else b"")
+    monkeypatch.setattr(warc, "READ_BYTES", 100)
+    assert warc.read_archives(index).rdd.getNumPartitions() > len(html)
+    assert warc.read_archives(index.limit(0)).count() == 0
     one = warc.fetch_records(index, spark.createDataFrame([(2,)], "page_id long")).collect()
     assert [bytes(r.payload) for r in one] == [b"<p>a</p>"]
 
