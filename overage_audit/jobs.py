@@ -437,6 +437,19 @@ def export_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.upserted_charges(store)
 
 
+def daily_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily run: update charges and disputes from exports and feed, relabel them, and report dollars billed, agreed and received."""
+    return audit.daily_audit(
+        spark,
+        tables.export(spark, folder),
+        tables.updates(spark, folder),
+        tables.postings(spark, folder),
+        tables.charges(spark, folder),
+        tables.claims(spark, folder),
+        _root(spark, "daily_audit", folder),
+    )
+
+
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish charges and disputes as the SQL tables overages and credits; returns their columns with types and counts."""
     catalog.publish_tables(

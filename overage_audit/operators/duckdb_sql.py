@@ -594,6 +594,31 @@ per AS (
 SELECT category, overages_by_cat, credits_by_cat, {_rate('credits_by_cat', 'overages_by_cat')} AS success_rate_by_cat
 FROM per"""
 
+# The updated tables take the names of the stored ones, so the merge and the
+# labels below read them.
+DAILY_AUDIT_SQL = f"""WITH updated AS ({EXPORT_UPSERT_LOAD_SQL}),
+stored_disputes AS (SELECT overage_id FROM credit_claims),
+overage_charges AS (
+  SELECT overage_id, {', '.join(_CHARGE_VALUES)} FROM updated
+),
+credit_claims AS (
+  SELECT overage_id, {', '.join(_DISPUTE_VALUES)} FROM updated
+  WHERE negotiated_cred IS NOT NULL OR overage_id IN (FROM stored_disputes)
+),""" + _MERGED + "," + _MEASURED + f""",
+posted AS (SELECT overage_id, sum(amount) AS received FROM invoice_credits GROUP BY 1),
+per AS (
+  SELECT l.usage_category AS category,
+         CAST(sum(l.data_overage) AS DECIMAL(20,2)) AS overages_by_cat,
+         CAST(sum(m.negotiated_cred) AS DECIMAL(20,2)) AS credits_by_cat,
+         CAST(coalesce(sum(p.received), 0) AS DECIMAL(20,2)) AS received_by_cat
+  FROM labelled_charges l JOIN merged m ON l.overage_id = m.overage_id LEFT JOIN posted p ON p.overage_id = l.overage_id
+  WHERE upper(rtrim(m.status_type)) <> 'PENDING'
+  GROUP BY 1
+)
+SELECT category, overages_by_cat, credits_by_cat, {_rate('credits_by_cat', 'overages_by_cat')} AS success_rate_by_cat,
+       received_by_cat, {_rate('received_by_cat', 'overages_by_cat')} AS received_rate_by_cat
+FROM per"""
+
 _DISTINCT_UPDATES = """
 distinct_updates AS (SELECT DISTINCT * FROM dispute_updates)"""
 

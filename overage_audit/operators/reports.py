@@ -62,6 +62,23 @@ def success_rate_by_category(charges: DataFrame, labelled_credits: DataFrame) ->
     )
 
 
+def received_by_category(charges: DataFrame, labelled_credits: DataFrame, postings: DataFrame) -> DataFrame:
+    """The success rate per stored label, and beside it the dollars that
+    invoices carried for the same charges and their share of those billed.
+    Postings are summed per charge first, so one with several counts once in
+    the other sums."""
+    posted = postings.groupBy("overage_id").agg(F.sum("amount").alias("received"))
+    j = settled(join_credits(charges.select("overage_id", "data_overage"), labelled_credits)).join(posted, "overage_id", "left")
+    sums = j.groupBy("category").agg(
+        F.sum("data_overage").alias("overages_by_cat"),
+        F.sum("negotiated_cred").alias("credits_by_cat"),
+        F.coalesce(F.sum("received"), F.lit(0)).cast("decimal(20,2)").alias("received_by_cat"),
+    )
+    share = lambda dollars: rate_text(F.col(dollars), F.col("overages_by_cat"))
+    return sums.select("category", "overages_by_cat", "credits_by_cat", share("credits_by_cat").alias("success_rate_by_cat"),
+                       "received_by_cat", share("received_by_cat").alias("received_rate_by_cat"))
+
+
 def success_rate_overall(charges: DataFrame, credits: DataFrame) -> DataFrame:
     """Totals and overall recovery rate over settled disputes; a global
     aggregate, so exactly one row even when nothing qualifies."""

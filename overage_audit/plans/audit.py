@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from overage_audit.operators import classify, feed, reports
-from overage_audit.plans.load import CREDITS, OVERAGES, full_load
+from overage_audit.operators import classify, feed, ingest, reports
+from overage_audit.plans.load import CREDITS, OVERAGES, QUARANTINE, full_load, stage_upsert
+from overage_audit.schemas import CREDIT_COLUMNS, OVERAGE_COLUMNS
 from overage_audit.sources.store import OVERWRITE, SnapshotStore
 
 ORPHAN_UPDATES = "orphan_updates"
@@ -52,3 +53,37 @@ def end_to_end_audit(spark: SparkSession, export: DataFrame, root: str) -> DataF
     overages = store.read(OVERAGES)
     labelled_credits = write_back(spark, overages, store.read(CREDITS), f"{root}/labelled")
     return reports.success_rate_by_category(overages, labelled_credits)
+
+
+def daily_update(spark: SparkSession, export: DataFrame, updates: DataFrame, charges: DataFrame,
+                 credits: DataFrame, root: str) -> SnapshotStore:
+    """Bring the stored tables up to date: the newest valid exports first, then
+    the change feed, which wins over them, then the usage labels.
+
+    Both tables, the rejected export rows and the changes that match no dispute
+    are committed in one version, so readers never see charges of today with
+    disputes of yesterday. Another run on the tables it wrote, with the same
+    exports and feed, writes the same tables.
+    """
+    store = SnapshotStore(spark, root)
+    assessed, merged = stage_upsert(store, export, charges, credits)
+    overages = merged.where("in_overages").select(*OVERAGE_COLUMNS)
+    disputes = merged.where("in_credits").select(*CREDIT_COLUMNS)
+    store.commit(
+        {
+            OVERAGES: overages,
+            CREDITS: classify.write_back_category(overages, feed.merge_updates(disputes, updates)),
+            QUARANTINE: ingest.quarantine_rows(assessed),
+            ORPHAN_UPDATES: feed.orphan_updates(updates, disputes),
+        },
+        {OVERAGES: OVERWRITE, CREDITS: OVERWRITE, QUARANTINE: OVERWRITE, ORPHAN_UPDATES: OVERWRITE},
+        {"step": "daily_update"},
+    )
+    return store
+
+
+def daily_audit(spark: SparkSession, export: DataFrame, updates: DataFrame, postings: DataFrame,
+                charges: DataFrame, credits: DataFrame, root: str) -> DataFrame:
+    """The daily update, then dollars billed, agreed and received per label."""
+    store = daily_update(spark, export, updates, charges, credits, root)
+    return reports.received_by_category(store.read(OVERAGES), store.read(CREDITS), postings)

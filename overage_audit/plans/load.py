@@ -164,20 +164,25 @@ def append_load(spark: SparkSession, export: DataFrame, root: str,
     return store
 
 
+def stage_upsert(store: SnapshotStore, export: DataFrame, charges: DataFrame, credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The checked ``export`` and the stored tables merged with its newest valid
+    rows, each written once to ``store`` and read back."""
+    assessed = _stage(store, ingest.assess_cells(export))
+    merged = ingest.upsert(ingest.newest_versions(assessed), charges, credits)
+    store.commit({MERGED: merged}, {MERGED: OVERWRITE}, {"step": "merge"})
+    return assessed, store.read(MERGED)
+
+
 def upsert_load(spark: SparkSession, export: DataFrame, root: str,
                 charges: DataFrame, credits: DataFrame) -> SnapshotStore:
     """Write ``charges`` and ``credits`` as the newest valid exports correct and
     extend them.
 
-    The checked export and the merged rows are each written once and read back;
-    both tables and the quarantine are committed in one version. Loading the
+    Both tables and the quarantine are committed in one version. Loading the
     same export onto the result changes nothing.
     """
     store = SnapshotStore(spark, root)
-    assessed = _stage(store, ingest.assess_cells(export))
-    merged = ingest.upsert(ingest.newest_versions(assessed), charges, credits)
-    store.commit({MERGED: merged}, {MERGED: OVERWRITE}, {"step": "merge"})
-    merged = store.read(MERGED)
+    assessed, merged = stage_upsert(store, export, charges, credits)
     store.commit(
         {
             OVERAGES: merged.where("in_overages").select(*OVERAGE_COLUMNS),

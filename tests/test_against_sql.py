@@ -74,6 +74,7 @@ PAIRS = {
     "mistyped_keys": (jobs.mistyped_keys, sql.MISTYPED_KEYS_SQL),
     "decision_basis": (jobs.decision_basis, sql.DECISION_BASIS_SQL),
     "attempt_credits_received": (jobs.attempt_credits_received, sql.ATTEMPT_CREDITS_RECEIVED_SQL),
+    "daily_audit": (jobs.daily_audit, sql.DAILY_AUDIT_SQL),
     "recovery_by_month_end": (jobs.recovery_by_month_end, sql.RECOVERY_BY_MONTH_END_SQL),
 }
 

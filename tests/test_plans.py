@@ -161,3 +161,17 @@ def test_upsert_keeps_stored_values_where_cells_are_blank(spark, tmp_path):
     assert (row.account_num, float(row.data_overage), row.true_usage, row.change) == ("A", 45.0, 2.0, "changed")
     assert (row.status_type, row.category, float(row.negotiated_cred)) == (" ", "VALID", 0.0)
     assert [r.source_file for r in store.read(load.QUARANTINE).collect()] == ["f3"]
+
+
+def test_daily_run_on_its_own_tables_changes_nothing(spark, odd, tmp_path):
+    export, updates, postings = (read(spark, odd) for read in (tables.export, tables.updates, tables.postings))
+    report = audit.daily_audit(spark, export, updates, postings, tables.charges(spark, odd), tables.claims(spark, odd),
+                               str(tmp_path / "first")).collect()
+    first = SnapshotStore(spark, str(tmp_path / "first"))
+    again = audit.daily_audit(spark, export, updates, postings, first.read(load.OVERAGES), first.read(load.CREDITS),
+                              str(tmp_path / "again")).collect()
+    assert_same_rows(report, again)
+    second = SnapshotStore(spark, str(tmp_path / "again"))
+    for name in (load.OVERAGES, load.CREDITS, load.QUARANTINE, audit.ORPHAN_UPDATES):
+        assert first.versions_of(name) == first.versions_of(load.OVERAGES)
+        assert_same_rows(first.read(name).collect(), second.read(name).collect())
