@@ -57,9 +57,15 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxic_predicted").alias("predicted"))
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of each document from its text, its source and its language there."""
-    return site_quality.score_sites(table(spark, folder, "documents"), table(spark, folder, "labels"))
+def page_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each page's main text, from the text, its host and the first
+    part of its path there, learned from labelled documents."""
+    path = F.regexp_extract("url", r"^[^:]*://[^/?#]*/([^/?#]*)", 1)
+    texts = html_text.extract(table(spark, folder, "pages")).select(
+        "page_id", "text", html_text.host_of("url").alias("host"), path.alias("path"))
+    return site_quality.score_sites(
+        texts, table(spark, folder, "labels"), id_col="page_id", site_col="host", section_col="path",
+        examples=table(spark, folder, "documents"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

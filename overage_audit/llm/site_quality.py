@@ -1,7 +1,7 @@
 """Text quality by hierarchical empirical Bayes.
 
-A classifier reads each text on its own; what it can't tell, the place a text
-comes from often can. Grouped aggregation gives every site and every section
+A classifier reads each text on its own, its shape and its words; what it can't
+tell, the place a text comes from often can. Grouped aggregation gives every site and every section
 of a site its mean evidence. A section with few texts is shrunk towards its
 site and a site towards the whole corpus, as strongly as the spread between
 them suggests. A text's final score joins its own evidence with the posterior
@@ -11,6 +11,7 @@ of its section.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from overage_audit.llm.common import materialize
 
 # Bound of the training sample, in labelled texts of each kind.
 TEXTS_OF_A_KIND = 4000
+# Numbers that words are hashed to.
+WORD_BUCKETS = 1 << 15
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
 DIGITS = bytes(range(48, 58))
@@ -66,20 +69,64 @@ class Logistic:
         return 1 / (1 + np.exp(-np.clip(_expand(self._standard(x)) @ self.weights, -30, 30)))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+def word_buckets(text: str) -> np.ndarray:
+    """The distinct words of a text, in small letters, hashed."""
+    words = set(text.lower().encode("utf-8", "replace").split())
+    return np.unique(np.fromiter((zlib.crc32(w) % WORD_BUCKETS for w in words), np.int64, len(words)))
+
+
+class WordWeights:
+    """How much more often good texts hold each hashed word than bad ones do.
+
+    The labelled texts are dealt to two halves. A training text is weighed by
+    the other half only, so the classifier learns what words tell about texts
+    they weren't counted on; any other text gets the mean of both."""
+
+    def __init__(self, counts: np.ndarray, texts: np.ndarray):
+        share = (counts + 1) / (texts[:, :, None] + 2)  # by half, kind, bucket
+        self.weights = np.log(share[:, 1] / share[:, 0])
+
+    def features(self, text: str, half: int | None = None) -> list[float]:
+        weights = self.weights.mean(axis=0) if half is None else self.weights[1 - half]
+        found = weights[word_buckets(text)]
+        return [found.sum() / math.sqrt(len(found)), found.mean()] if len(found) else [0.0, 0.0]
+
+
+def _train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> tuple[Logistic, WordWeights] | None:
+    """Classifier and word weights, or None without labels of both kinds."""
     known = labels.select(F.col(id_col).alias("id"), F.col("quality").cast("int").alias("good"))
     order = F.xxhash64("id")
     sample = known.filter("good = 1").orderBy(order).limit(TEXTS_OF_A_KIND).unionByName(
         known.filter("good = 0").orderBy(order).limit(TEXTS_OF_A_KIND))
+    texts = materialize(
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+        .select("text", "good", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)).cast("int").alias("half")), "labelled-texts")
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last bucket of each half and kind counts its texts.
+        counts = np.zeros((2, 2, WORD_BUCKETS + 1), np.int64)
+        for batch in batches:
+            for text, good, half in zip(*(c.to_pylist() for c in batch.columns)):
+                counts[half, good, word_buckets(text or "")] += 1
+                counts[half, good, -1] += 1
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], ["at", "n"])
+
+    rows = texts.mapInArrow(count_words, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros((2, 2, WORD_BUCKETS + 1))
+    counts.ravel()[[r["at"] for r in rows]] = [r["n"] for r in rows]
+    if not counts[:, :, -1].sum(axis=0).all():
+        return None
+    words = WordWeights(counts[:, :, :-1], counts[:, :, -1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(t or "") for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], ["x", "good"])
+            x = [features(t or "") + words.features(t or "", half)
+                 for t, half in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), batch.column(1)], ["x", "good"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id").select(
-        "text", "good").mapInArrow(run, "x array<double>, good int").collect()
-    return np.array([r.x for r in rows]), np.array([r.good for r in rows])
+    rows = texts.mapInArrow(run, "x array<double>, good int").collect()
+    return Logistic(np.array([r.x for r in rows]), np.array([r.good for r in rows])), words
 
 
 def _odds(p: Column) -> Column:
@@ -102,23 +149,28 @@ def _shrinkage(groups: DataFrame) -> float:
 
 
 def score_sites(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                site_col: str = "source", section_col: str = "lang", threshold: float = 0.5) -> DataFrame:
+                site_col: str = "source", section_col: str = "lang", threshold: float = 0.5,
+                examples: DataFrame | None = None, example_id: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: id, ``evidence`` (the classifier's own
     probability that the text is good), ``site_rate``, ``section_rate`` (the
     posteriors), ``quality`` (all joined) and ``keep``.
 
-    ``labels`` has ``quality`` 0 or 1 for some ids. Null sites and sections are
+    ``labels`` has ``quality`` 0 or 1 for some ids of ``examples``, a table with
+    the columns ``example_id`` and ``text``, or of ``docs`` itself. Repeated rows
+    count and are scored one by one; an empty table gives no rows. Null sites and sections are
     groups of their own; a null text counts as empty. Without labels of both
     kinds every text has evidence one half.
     """
-    x, y = _sample(docs, labels, id_col, text_col)
-    model = Logistic(x, y) if len(set(y)) == 2 else None
+    trained = _train(docs, labels, id_col, text_col) if examples is None else _train(examples, labels, example_id, "text")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                rows = np.array([features(t or "") for t in part.column(3).to_pylist()])
-                found = model.predict(rows) if model else np.full(len(rows), 0.5)
+                found = np.full(part.num_rows, 0.5)
+                if trained:
+                    model, words = trained
+                    found = model.predict(np.array(
+                        [features(t or "") + words.features(t or "") for t in part.column(3).to_pylist()]))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(np.clip(found, 0.001, 0.999))],
                                                  ["id", "site", "section", "evidence"])
 

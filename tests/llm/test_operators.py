@@ -257,6 +257,39 @@ def test_quality_uses_the_site(spark):
     assert all(r.keep == (r.doc_id < 60) for r in rows if r.doc_id < 120)
 
 
+def test_quality_of_held_out_texts(spark):
+    # Made-up texts of one shape: only the choice of words tells good from bad.
+    r = random.Random(3)
+    lists = [words(7, 150).split(), words(8, 150).split()]
+    texts = [" ".join(r.choices(lists[i % 2], k=25) + r.choices(lists[0] + lists[1], k=25)) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    rows = site_quality.score_sites(documents(spark, texts, ("a",)), labels).collect()
+    assert np.mean([(row.evidence > 0.5) == row.doc_id % 2 for row in rows if row.doc_id >= 400]) > 0.95
+
+
+def test_site_rates_equal_plain_sums(spark):
+    sites = ("a", "a", None, "b")
+    docs = documents(spark, [words(i, 5 + 40 * (i % 4 == 3)) for i in range(80)] + ["", None], sites)
+    docs = docs.unionByName(docs.limit(3))
+    labels = spark.createDataFrame([(i, int(i % 4 == 3)) for i in range(0, 80, 1)], "doc_id long, quality int")
+    rows = site_quality.score_sites(docs, labels).collect()
+    groups = defaultdict(list)
+    for row in rows:
+        groups[sites[row.doc_id % 4]].append(row.evidence)
+    everything = [e for g in groups.values() for e in g]
+    mean = sum(everything) / len(everything)
+    within = sum((e - sum(g) / len(g)) ** 2 for g in groups.values() for e in g) / (len(everything) - len(groups))
+    between = sum(len(g) * (sum(g) / len(g) - mean) ** 2 for g in groups.values())
+    prior = min(max(within / max((between - (len(groups) - 1) * within) / len(everything), 1e-6), 1), 1e6)
+    for row in rows:
+        g = groups[sites[row.doc_id % 4]]
+        assert row.site_rate == pytest.approx((sum(g) + prior * mean) / (len(g) + prior))
+        # Every site has one section, so both levels shrink alike.
+        assert row.section_rate == pytest.approx((sum(g) + prior * row.site_rate) / (len(g) + prior))
+    assert len(rows) == 85
+    assert site_quality.score_sites(docs.limit(0), labels).count() == 0
+
+
 def test_drop_similar_keeps_columns(spark):
     docs = documents(spark, [words(1, 80), words(1, 80) + " more", None, "", words(2, 80)])
     kept = ngram_join.drop_similar(docs)
