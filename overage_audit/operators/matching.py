@@ -14,15 +14,20 @@ from overage_audit.operators.outcomes import negotiation_attempts
 from overage_audit.operators.quality import typed_cells
 
 
+def _core(key: str) -> Column:
+    """The key without case and surrounding spaces."""
+    return F.upper(F.trim(key))
+
+
 def _with_shortened(keys: DataFrame, key: str) -> DataFrame:
-    """``keys`` with ``core`` (the key without case and surrounding spaces),
-    once for itself and once for each ``variant`` with a character left out.
-    Two cores one typo apart always share a variant."""
-    core = F.upper(F.trim(key))
-    cut = lambda i: F.concat(F.substring("core", 1, i - 1), F.substring("core", i + 1, F.length("core")))
-    shortened = F.when(F.length("core") > 0, F.transform(F.sequence(F.lit(1), F.length("core")), cut))
-    variants = F.array_distinct(F.concat(F.array("core"), F.coalesce(shortened, F.array().cast("array<string>"))))
-    return keys.withColumn("core", core).withColumn("variant", F.explode(variants))
+    """``keys`` once for the core of ``key`` and once for each form of it with a
+    character left out; ``variant`` is the form's hash. Two cores one typo apart
+    always share a variant."""
+    core = _core(key)
+    cut = lambda i: F.concat(F.substring(core, 1, i - 1), F.substring(core, i + 1, F.length(core)))
+    shortened = F.when(F.length(core) > 0, F.transform(F.sequence(F.lit(1), F.length(core)), cut))
+    variants = F.array_distinct(F.concat(F.array(core), F.coalesce(shortened, F.array().cast("array<string>"))))
+    return keys.withColumn("variant", F.explode(variants)).withColumn("variant", F.xxhash64("variant"))
 
 
 def _swapped(a: str, b: str) -> Column:
@@ -39,24 +44,27 @@ def mistyped_keys(export: DataFrame, updates: DataFrame, charges: DataFrame) ->
     A typo is a character added, missing or replaced, or two neighbours swapped.
     Exported keys must also agree with the stored account and bill cycle.
     Candidates meet on a shared shortened form and are then compared, so no
-    key is compared with all others.
+    key is compared with all others. Both sides grow with the tables, the
+    shortened forms several times over, so the joins sort and never broadcast.
     """
-    missing = lambda rows: rows.where("overage_id IS NOT NULL").join(charges.select("overage_id"), "overage_id", "left_anti")
+    known = charges.select("overage_id").hint("merge")
+    missing = lambda rows: rows.where("overage_id IS NOT NULL").join(known, "overage_id", "left_anti")
     exported = missing(export).select("overage_id", "account_num", date_value(F.col("bill_cycle")).alias("bill_cycle")).dropna().distinct()
     fed = missing(updates).select("overage_id").distinct()
     stored = charges.select(F.col("overage_id").alias("candidate_id"), "account_num", "bill_cycle")
     # Longer keys than any stored one and a typo have no candidate.
-    longest = stored.agg(F.max(F.length(F.upper(F.trim("candidate_id"))))).first()[0] or 0
-    short = F.length(F.upper(F.trim("overage_id"))) <= longest + 1
-    stored = _with_shortened(stored, "candidate_id").withColumnRenamed("core", "stored_core")
+    longest = stored.agg(F.max(F.length(_core("candidate_id")))).first()[0] or 0
+    short = F.length(_core("overage_id")) <= longest + 1
     found = [
-        _with_shortened(rows.where(short), "overage_id").join(stored.select("candidate_id", "stored_core", "variant", *on), ["variant", *on])
-        .select(F.lit(source).alias("source"), "overage_id", "candidate_id", "core", "stored_core")
+        _with_shortened(rows.where(short), "overage_id")
+        .join(_with_shortened(stored.select("candidate_id", *on), "candidate_id").hint("merge"), ["variant", *on])
+        .select(F.lit(source).alias("source"), "overage_id", "candidate_id")
         for source, rows, on in (("export", exported, ["account_num", "bill_cycle"]), ("feed", fed, []))
     ]
+    pairs = found[0].unionByName(found[1]).distinct().withColumns({"core": _core("overage_id"), "stored_core": _core("candidate_id")})
     typo = (F.levenshtein("core", "stored_core") == 1) | _swapped("core", "stored_core")
     edits = F.when(F.col("core") == F.col("stored_core"), 0).when(typo, 1)
-    return found[0].unionByName(found[1]).distinct().select("source", "overage_id", "candidate_id", edits.alias("edits")).where("edits IS NOT NULL")
+    return pairs.select("source", "overage_id", "candidate_id", edits.alias("edits")).where("edits IS NOT NULL")
 
 
 def decision_basis(updates: DataFrame, charges: DataFrame, export: DataFrame) -> DataFrame:

@@ -52,3 +52,9 @@ def test_scans_read_only_needed_columns(spark):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(billed_usage), IsNotNull(true_usage)]" in plan
     assert "data_overage" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_key_search_never_broadcasts(spark):
+    """Its tables grow with the charges, and Spark takes the exploded ones for small."""
+    plan = plan_text(jobs.mistyped_keys(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
