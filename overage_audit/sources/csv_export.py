@@ -33,17 +33,23 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# CSV text that one micro-batch takes. Each batch has a fixed cost, so their
+# number follows the amount of text and not the number of files.
+BYTES_PER_BATCH = 1 << 30
 
-def _qualified_root(root: str) -> str:
-    root = root.rstrip("/")
-    return root if ":" in root.split("/")[0] else "file:" + root
+
+def _qualified_root(spark: SparkSession, root: str) -> str:
+    """``root`` as the scan writes it, whichever way it was given ('/a',
+    'file:/a' and 'file:///a' are one folder)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
 
 def with_file_columns(raw: DataFrame, root: str, record_ids: bool = True) -> DataFrame:
     """Add ``source_file`` (path relative to ``root``), ``file_modified_at``
     and, with ``record_ids``, a per-scan record id ``_rid``. Must sit directly
     on the scan."""
-    prefix = _qualified_root(root) + "/"
+    prefix = _qualified_root(raw.sparkSession, root) + "/"
     path = F.col("_metadata.file_path")
     rel = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     out = raw.select(
@@ -59,6 +65,13 @@ def with_record_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("_rid", F.monotonically_increasing_id())
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out evenly. A file is parsed in one task however
+    large it is; what follows then no longer waits for that task."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    return df.withColumn("_place", F.monotonically_increasing_id()).repartition(tasks, "_place").drop("_place")
+
+
 # Most files for which the per-file first-id table is broadcast; it has one
 # row per input file, a count the driver knows from the scan's file list.
 BROADCAST_MAX_FILES = 100_000
@@ -90,14 +103,14 @@ def read_export_csv(spark: SparkSession, root: str, row_numbers: bool = True) ->
     return with_row_numbers(rows) if row_numbers else rows
 
 
-def stream_export_csv(spark: SparkSession, root: str, files_per_batch: int = 64) -> DataFrame:
+def stream_export_csv(spark: SparkSession, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Streaming staging rows of CSV files landing under ``root``; files are
-    picked up in order of modification time. Record ids (for row numbers) are
+    picked up in order of modification time, as many as fit in a batch. Record ids (for row numbers) are
     added per micro-batch with :func:`with_record_ids`."""
     raw = (
         spark.readStream.schema(CSV_CELLS_SCHEMA)
         .options(**CSV_OPTIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         # Exports can land with old modification times; never skip them.
         .option("maxFileAge", "36500d")
         .csv(root)

@@ -33,7 +33,7 @@ from overage_audit.operators import ingest
 from overage_audit.operators.quality import REASON_BAD_CATEGORY, REASON_DUPLICATE_KEY, category_ok, with_violations
 from overage_audit.plans.load import CREDITS, OVERAGES, QUARANTINE
 from overage_audit.schemas import CELL_COLUMNS, CREDIT_COLUMNS, OVERAGE_COLUMNS
-from overage_audit.sources.csv_export import stream_export_csv, with_record_ids, with_row_numbers
+from overage_audit.sources.csv_export import BYTES_PER_BATCH, spread_rows, stream_export_csv, with_record_ids, with_row_numbers
 from overage_audit.sources.store import APPEND, SnapshotStore
 from overage_audit.streaming.publish import publish_file
 from overage_audit.streaming.runner import prefer_rocksdb_state, run_available
@@ -86,20 +86,22 @@ def candidates(assessed: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def stage_exports(spark: SparkSession, csv_root: str, root: str, files_per_batch: int = 64) -> SnapshotStore:
+def stage_exports(spark: SparkSession, csv_root: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> SnapshotStore:
     """Stage 1: assess every CSV file available under ``csv_root``."""
     staged = SnapshotStore(spark, f"{root}/staged")
     done = _committed_batches(staged)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done:
-            return
-        assessed = assess_rows(with_row_numbers(with_record_ids(batch)), batch_id).persist()
-        publish_file(spark, candidates(assessed, batch_id), f"{root}/candidates", batch_id, f"{root}/attempts")
-        staged.commit({STAGED: assessed}, {STAGED: APPEND}, {"batch_id": batch_id})
-        assessed.unpersist()
-
-    run_available(stream_export_csv(spark, csv_root, files_per_batch), f"{root}/_checkpoint_stage", apply)
+        if batch_id not in done:
+            # Parsed once: the row numbers take a second pass over the rows.
+            rows = spread_rows(with_record_ids(batch)).persist()
+            staged.commit({STAGED: assess_rows(with_row_numbers(rows), batch_id)}, {STAGED: APPEND}, {"batch_id": batch_id})
+            rows.unpersist()
+        # Also after a stop between the two writes; a published batch stays as it is.
+        written = staged.read_committed(STAGED, batch_id=batch_id)
+        publish_file(spark, candidates(written, batch_id), f"{root}/candidates", batch_id, f"{root}/attempts")
+
+    run_available(stream_export_csv(spark, csv_root, bytes_per_batch), f"{root}/_checkpoint_stage", apply)
     return staged
 
 
@@ -165,9 +167,9 @@ def decide_exports(spark: SparkSession, root: str) -> SnapshotStore:
     return store
 
 
-def export_stream_load(spark: SparkSession, csv_root: str, root: str, files_per_batch: int = 64) -> SnapshotStore:
+def export_stream_load(spark: SparkSession, csv_root: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> SnapshotStore:
     """Run both stages over every file available under ``csv_root``."""
-    stage_exports(spark, csv_root, root, files_per_batch)
+    stage_exports(spark, csv_root, root, bytes_per_batch)
     return decide_exports(spark, root)
 
 

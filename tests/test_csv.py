@@ -8,10 +8,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from overage_audit.operators.ingest import stage_typed
 from overage_audit.plans import load
-from overage_audit.sources.csv_export import read_export_csv
+from overage_audit.sources.csv_export import read_export_csv, spread_rows
 from overage_audit.sources.store import SnapshotStore
 
 HEADER = (
@@ -78,6 +79,20 @@ def test_folder_of_files_loads_as_one_batch(spark, tmp_path):
     ]
 
 
+def test_rows_of_one_file_are_dealt_out(spark, tmp_path):
+    _write(tmp_path / "a.csv", *[_row(f"K{i}") for i in range(400)])
+    rows = read_export_csv(spark, str(tmp_path), row_numbers=False)
+    held = lambda df: [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert held(rows) == [400]
+    assert sum(held(spread_rows(rows))) == 400 and max(held(spread_rows(rows))) < 200
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_file_names_are_relative_however_the_folder_is_given(spark, tmp_path, prefix):
+    _write(tmp_path / "a.csv", _row("K1"))
+    assert [r["source_file"] for r in read_export_csv(spark, f"{prefix}{tmp_path}").collect()] == ["a.csv"]
+
+
 def test_strict_folder_load(spark, tmp_path):
     files = tmp_path / "in"
     files.mkdir()

@@ -125,6 +125,18 @@ def test_export_file_without_any_key_reaches_the_quarantine(spark, tmp_path):
     assert store.read(OVERAGES).count() == 0
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    csv_root = tmp_path / "landing"
+    csv_root.mkdir()
+    header = FILE_A.split("\n", 1)[0]
+    for i in range(150):  # made-up rows; each key comes in two files
+        (csv_root / f"{i:03}.csv").write_text(f"{header}\nA{i},K{i // 2},,,,,,,,,,\n")
+        os.utime(csv_root / f"{i:03}.csv", (1_000_000 + i, 1_000_000 + i))
+    store = export_stream.export_stream_load(spark, str(csv_root), str(tmp_path / "state"))
+    assert len(store.commits()) == 1
+    assert sorted(r["account_num"] for r in store.read(OVERAGES).collect()) == sorted(f"A{i}" for i in range(0, 150, 2))
+
+
 def test_activity_days_are_utc_days(spark):
     # Made-up changes one minute either side of midnight UTC.
     rows = spark.createDataFrame(
