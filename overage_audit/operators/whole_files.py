@@ -16,22 +16,21 @@ from pyspark.sql import functions as F
 from overage_audit.operators.quality import REASON_DUPLICATE_KEY, REASON_STORED_KEY
 
 
-def _reasons(column: str) -> F.Column:
-    """All different reasons in arrays of a group; there are few of either."""
-    return F.array_distinct(F.flatten(F.collect_set(column)))
-
-
 def file_verdicts(assessed: DataFrame) -> DataFrame:
     """One row per ``source_file`` of ``assessed`` rows (``reasons``,
     ``file_modified_at``): the file's ``reasons``, none if it is accepted. Files
     that arrived together are taken by name."""
-    keys = assessed.groupBy("source_file", "overage_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("file_modified_at").alias("at"), _reasons("reasons").alias("reasons"))
-    shared = F.when(F.col("rows") > 1, F.array(F.lit(REASON_DUPLICATE_KEY))).otherwise(F.array().cast("array<string>"))
-    held = keys.select(F.struct("at", "source_file").alias("file"), "overage_id", F.array_union("reasons", shared).alias("reasons"))
-    files = held.groupBy("file").agg(_reasons("reasons").alias("reasons")).checkpoint()
-
-    sound = held.join(files.where(F.size("reasons") == 0).select("file"), "file", "left_semi").select("file", "overage_id")
+    # Rows are first counted down to one per file and reason; only those are collected.
+    repeated = assessed.groupBy("source_file", "overage_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    found = assessed.select("source_file", F.explode("reasons").alias("reason")).unionByName(
+        repeated.select("source_file", F.lit(REASON_DUPLICATE_KEY).alias("reason"))).distinct()
+    arrived = assessed.groupBy("source_file").agg(F.max("file_modified_at").alias("at"))
+    reasons = found.groupBy("source_file").agg(F.collect_set("reason").alias("reasons"))
+    files = arrived.join(reasons, "source_file", "left").select(
+        F.struct("at", "source_file").alias("file"), F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons")).checkpoint()
+
+    # A sound file holds each of its keys once.
+    sound = assessed.join(files.where(F.size("reasons") == 0).select("file.source_file", "file"), "source_file").select("file", "overage_id")
     contested = sound.groupBy("overage_id").agg(F.count(F.lit(1)).alias("files")).where("files > 1").select("overage_id")
     open_keys = sound.join(contested, "overage_id", "left_semi").checkpoint()
     late = None

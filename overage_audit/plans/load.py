@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from overage_audit.operators import ingest
 from overage_audit.operators.whole_files import file_verdicts
 from overage_audit.schemas import CREDIT_COLUMNS, LOADED_COLUMNS, OVERAGE_COLUMNS
-from overage_audit.sources.csv_export import read_export_csv
+from overage_audit.sources.csv_export import read_export_csv, spread_rows
 from overage_audit.sources.store import APPEND, OVERWRITE, SnapshotStore
 
 OVERAGES = "overages"
@@ -87,7 +87,7 @@ def whole_file_load(spark: SparkSession, csv_root: str, root: str) -> SnapshotSt
     refused files with their reasons are committed in one version.
     """
     store = SnapshotStore(spark, root)
-    staged = _stage(store, ingest.assess_cells(read_export_csv(spark, csv_root, row_numbers=False)))
+    staged = _stage(store, ingest.assess_cells(spread_rows(read_export_csv(spark, csv_root, row_numbers=False))))
     store.commit({REFUSED_FILES: file_verdicts(staged)}, {REFUSED_FILES: OVERWRITE}, {"step": "verdicts"})
     verdicts = store.read(REFUSED_FILES)
     accepted = ingest.accepted_rows(staged.join(verdicts.where(F.size("reasons") == 0), "source_file", "left_semi"))
