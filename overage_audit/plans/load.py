@@ -72,7 +72,7 @@ def csv_load(spark: SparkSession, csv_root: str, root: str, strict: bool = False
     The files' rows are kept for the length of the load, so that each file is
     parsed once although the checks pass over its rows more than once.
     """
-    rows = read_export_csv(spark, csv_root, row_numbers=False).drop("file_modified_at").persist()
+    rows = spread_rows(read_export_csv(spark, csv_root, row_numbers=False).drop("file_modified_at")).persist()
     try:
         return full_load(spark, rows, root, strict)
     finally:
